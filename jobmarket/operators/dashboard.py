@@ -161,18 +161,22 @@ def _tagger(idx: int):
     return lambda x: F.struct(F.lit(idx).alias("f"), x.alias("item"))
 
 
-def facet_items(df: DataFrame, facets=FACETS, keys: tuple = ()) -> DataFrame:
+def facet_items(df: DataFrame, facets=FACETS, keys: tuple = (), values=None) -> DataFrame:
     """One row per (facet index, item) occurrence over every facet, from a single scan.
 
     Each facet becomes an array of (f, item) structs: list facets map their items, scalar
-    facets contribute one element. NULL lists and structs contribute nothing.
+    facets contribute one element. NULL lists and structs contribute nothing. ``values``
+    optionally gives each facet's items as a ready array column instead of its path.
     """
     parts = []
     for idx, (_, _, path) in enumerate(facets):
-        resolved = item_column(df, path)
-        if resolved is None:
-            continue
-        col, listy = resolved
+        if values is not None:
+            col, listy = values[idx], True
+        else:
+            resolved = item_column(df, path)
+            if resolved is None:
+                continue
+            col, listy = resolved
         if listy:
             tagged = F.transform(
                 F.coalesce(col, F.array().cast("array<string>")), _tagger(idx))
@@ -215,10 +219,11 @@ def rank_facets(counts: DataFrame, facets=FACETS, keys: tuple = ()) -> DataFrame
     )
 
 
-def facet_report(enriched: DataFrame, facets=FACETS, keys: tuple = ()) -> DataFrame:
+def facet_report(enriched: DataFrame, facets=FACETS, keys: tuple = (),
+                 values=None) -> DataFrame:
     """The ranked facet lists over enriched rows, optionally per grouping key (e.g. a day)."""
     counts = (
-        facet_items(enriched, facets, keys)
+        facet_items(enriched, facets, keys, values)
         .groupBy(*keys, "f", "item")
         .agg(F.count(F.lit(1)).alias("frequency"))
     )
