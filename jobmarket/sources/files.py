@@ -53,10 +53,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when the path does not exist; other errors raise."""
+def read_parquet_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None when the path does not exist; other errors raise.
+    With ``schema`` a folder that exists but holds no data file reads as empty."""
     try:
-        return spark.read.parquet(path)
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             return None

@@ -21,6 +21,7 @@ from jobmarket.schemas import (
     SNAPSHOT_PREFIX,
     SNAPSHOT_SUFFIX,
     STAGING_COLUMNS,
+    STAGING_SCHEMA,
 )
 from jobmarket.sources.files import read_parquet_or_none, snapshot_location, write_staging
 
@@ -77,7 +78,7 @@ def batch_loader(staging_path: str, skipped_path: str, also_stored: DataFrame |
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            current = read_parquet_or_none(spark, staging_path)
+            current = read_parquet_or_none(spark, staging_path, STAGING_SCHEMA)
             stored = [] if current is None else [L.stored_keys(current)]
             if also_stored is not None:
                 stored.append(also_stored.select(*L.KEY))
