@@ -1,0 +1,59 @@
+"""Every query with reference SQL returns the same rows and columns as that SQL run on DuckDB,
+on the regular tables and on the small table set full of NULLs, repeats and repeated keys."""
+
+import os
+
+import pytest
+
+from jobmarket.plans import (
+    cleaning,
+    cleaning_sql,
+    dashboard,
+    dashboard_sql,
+    ingest,
+    ingest_sql,
+    labeling,
+    labeling_sql,
+    pages,
+    pages_sql,
+)
+from tests.conftest import duck, rows_of, sql_rows
+
+CASES = [
+    (dashboard.top_languages_latest, dashboard_sql.TOP_LANGUAGES_LATEST_SQL),
+    (dashboard.kpi_summary, dashboard_sql.KPI_SUMMARY_SQL),
+    (dashboard.latest_ingestion_date, dashboard_sql.LATEST_INGESTION_DATE_SQL),
+    (dashboard.kpi_total_jobs, dashboard_sql.KPI_TOTAL_JOBS_SQL),
+    (dashboard.kpi_unique_companies, dashboard_sql.KPI_UNIQUE_COMPANIES_SQL),
+    (dashboard.job_list_view, dashboard_sql.JOB_LIST_VIEW_SQL),
+    (dashboard.latest_partition, dashboard_sql.LATEST_PARTITION_SQL),
+    (ingest.date_from_filename, ingest_sql.DATE_FROM_FILENAME_SQL),
+    (ingest.latest_snapshot_file, ingest_sql.LATEST_SNAPSHOT_FILE_SQL),
+    (ingest.distinct_load_keys, ingest_sql.DISTINCT_LOAD_KEYS_SQL),
+    (ingest.existing_keys, ingest_sql.EXISTING_KEYS_SQL),
+    (ingest.drop_loaded_rows, ingest_sql.DROP_LOADED_ROWS_SQL),
+    (ingest.incremental_load_job, ingest_sql.INCREMENTAL_LOAD_SQL),
+    (ingest.load_audit, ingest_sql.LOAD_AUDIT_SQL),
+    (ingest.union_batches, ingest_sql.UNION_BATCHES_SQL),
+    (ingest.staging_duplicate_keys, ingest_sql.STAGING_DUPLICATE_KEYS_SQL),
+    (ingest.posting_presence, ingest_sql.POSTING_PRESENCE_SQL),
+    (ingest.label_coverage_by_date, ingest_sql.LABEL_COVERAGE_BY_DATE_SQL),
+    (ingest.repair_legacy_nulls, ingest_sql.REPAIR_LEGACY_NULLS_SQL),
+    (labeling.pending_job_ids, labeling_sql.PENDING_JOB_IDS_SQL),
+    (labeling.fetch_pending_descriptions, labeling_sql.FETCH_PENDING_DESCRIPTIONS_SQL),
+    (pages.first_seen_jobs, pages_sql.FIRST_SEEN_JOBS_SQL),
+    (pages.crawl_summary, pages_sql.CRAWL_SUMMARY_SQL),
+    (cleaning.validate_vocabularies, cleaning_sql.VALIDATE_VOCABULARIES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_matches_reference_sql(spark, sf_small, odd_dir, folder_name, query, sql):
+    folder = sf_small if folder_name == "sf0.01" else odd_dir
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} missing")
+    df = query(spark, folder)
+    cols, want = sql_rows(duck(folder), sql)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
+    assert rows_of(df) == want
