@@ -174,19 +174,29 @@ def parsed_label(raw: Column) -> Column:
 
 
 def accepted_labels(responses: DataFrame) -> DataFrame:
-    """One conformed label record per id: its latest usable answer (job_id from the row)."""
-    usable = classified(responses).where(F.col("outcome") == "ok")
-    latest = usable.groupBy("job_id").agg(F.max_by("raw", "responded_at").alias("raw"))
+    """One conformed label record per id: its latest usable answer (job_id from the row).
+
+    The latest usable answer is chosen by ``max_by`` over answers masked to the usable ones,
+    an aggregate that Spark combines map-side. Filtering on the outcome instead would let
+    the optimizer push the filter below the parse and repeat the parse in every type check.
+    """
+    ok = F.col("outcome") == F.lit("ok")
+    latest = (
+        classified(responses)
+        .groupBy("job_id")
+        .agg(F.max_by(F.when(ok, F.col("raw")), F.when(ok, F.col("responded_at"))).alias("raw"))
+        .where(F.col("raw").isNotNull())
+    )
     return (
         latest.select("job_id", parsed_label(F.col("raw")).alias("_l"))
         .select(*conformed_label_columns(prefix="_l."), "job_id")
     )
 
 
-def rejected_responses(responses: DataFrame) -> DataFrame:
-    """Answers that give no label, with their outcome and recorded error."""
+def rejected_responses(classified_answers: DataFrame) -> DataFrame:
+    """Answers that give no label, from stored answers that already carry their outcome."""
     return (
-        classified(responses).where(F.col("outcome") != "ok")
+        classified_answers.where(F.col("outcome") != "ok")
         .select("job_id", "responded_at", "outcome", "error", "raw")
     )
 

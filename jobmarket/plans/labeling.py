@@ -114,9 +114,10 @@ def run_incremental_label(spark: SparkSession, root: str, backend_factory=Templa
     answers.write.parquet(f"{run_dir}/responses")
     stored = spark.read.parquet(f"{run_dir}/responses")
     stored.write.mode("append").parquet(table_path(root, "model_responses"))
-    accepted = LB.accepted_labels(stored)
-    accepted.write.parquet(f"{run_dir}/labels")
-    LB.rejected_responses(stored).write.parquet(f"{run_dir}/rejects")
+    LB.classified(stored).write.parquet(f"{run_dir}/classified")
+    judged = spark.read.parquet(f"{run_dir}/classified")
+    LB.accepted_labels(stored).write.parquet(f"{run_dir}/labels")
+    LB.rejected_responses(judged).write.parquet(f"{run_dir}/rejects")
     new_labels = spark.read.parquet(f"{run_dir}/labels")
     new_labels.write.mode("append").parquet(table_path(root, "job_labels"))
     spark.read.parquet(f"{run_dir}/rejects").write.mode("append").parquet(
