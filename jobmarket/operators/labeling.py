@@ -214,19 +214,22 @@ def conform_labels(labels: DataFrame) -> DataFrame:
 def duplicate_label_report(labels: DataFrame) -> DataFrame:
     """Ids labelled two or more times, with how many rows and how many distinct labels.
 
-    Equal labels have equal text forms (field by field, NULL equal to NULL, lists in
-    order), so grouping by (job_id, text) first collapses exact copies map-side.
+    Ids are counted first; only labels of ids with two or more rows are then grouped by
+    their text form (equal labels have equal text: field by field, NULL equal to NULL, lists
+    in order), so full labels cross the shuffle only for repeated ids.
     """
-    copies = (
-        labels.where(F.col("job_id").isNotNull())
-        .groupBy("job_id", label_text().alias("_label")).agg(F.count(F.lit(1)).alias("_n"))
-    )
-    return (
-        copies.groupBy("job_id")
-        .agg(F.sum("_n").cast("bigint").alias("label_rows"),
-             F.count(F.lit(1)).cast("bigint").alias("distinct_labels"))
+    with_id = labels.where(F.col("job_id").isNotNull())
+    repeated = (
+        with_id.groupBy("job_id").agg(F.count(F.lit(1)).alias("label_rows"))
         .where(F.col("label_rows") >= 2)
     )
+    distinct = (
+        with_id.join(repeated.select("job_id"), "job_id", "left_semi")
+        .groupBy("job_id", label_text().alias("_label")).agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("job_id").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_labels"))
+    )
+    return repeated.join(distinct, "job_id").select(
+        "job_id", F.col("label_rows").cast("bigint").alias("label_rows"), "distinct_labels")
 
 
 def label_json_lines(labels: DataFrame) -> DataFrame:

@@ -157,7 +157,14 @@ def incremental_load(snapshots: DataFrame, staging: DataFrame, path=None) -> Dat
     """The rows the incremental load appends: those of the newest snapshot file (or ``path``)
     that pass ``load_batch``. A file without a valid date loads nothing."""
     target = latest_snapshot_file(snapshots).scalar() if path is None else path
-    return load_batch(rows_of_file(snapshots, target), staging)
+    return load_batch(rows_of_file(snapshots, target), stored_on_date(staging, target))
+
+
+def stored_on_date(staging: DataFrame, path) -> DataFrame:
+    """Staging rows of the day a snapshot file names: the only partition its keys can hit,
+    so on a table partitioned by ingestionDate the probe reads one day."""
+    target = path if isinstance(path, Column) else F.lit(path)
+    return staging.where(F.col("ingestionDate") == date_from_filename(target))
 
 
 def load_audit(snapshots: DataFrame, staging: DataFrame, path=None) -> DataFrame:
@@ -245,16 +252,21 @@ def days_with_legacy_nulls(staging: DataFrame) -> DataFrame:
 def staging_duplicate_keys(staging: DataFrame) -> DataFrame:
     """Keys stored two or more times, with how many copies and how many distinct rows.
 
-    Grouping by all 16 columns first (NULL equal to NULL) collapses exact copies map-side,
-    so a key stored many times shuffles one row per distinct copy.
+    Keys are counted first from the key columns alone; only rows of keys stored more than
+    once are then grouped by all 16 columns (NULL equal to NULL), so full rows, descriptions
+    included, cross the shuffle only for the repeated keys.
     """
-    copies = staging.groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        copies.groupBy(*KEY)
-        .agg(F.sum("_n").cast("bigint").alias("row_count"),
-             F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
+    repeated = (
+        staging.groupBy(*KEY).agg(F.count(F.lit(1)).alias("row_count"))
         .where(F.col("row_count") >= 2)
     )
+    copies = (
+        staging.join(repeated.select(*KEY), KEY, "left_semi")
+        .groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*KEY).agg(F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
+    )
+    return repeated.join(copies, KEY).select(
+        *KEY, F.col("row_count").cast("bigint").alias("row_count"), "distinct_rows")
 
 
 def posting_presence(staging: DataFrame) -> DataFrame:
