@@ -3,9 +3,15 @@
 The tokenizer is built once per Python worker and encodes each Arrow batch in one call.
 """
 
+import sys
+
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
 
+from jobmarket.session import ship_with_tasks
+
+ship_with_tasks(sys.modules[__name__])
+
 CHAT_SPECIAL_TOKENS = ["<|im_start|>", "<|im_end|>"]
 
 _ENCODER = {}

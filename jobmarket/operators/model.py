@@ -12,12 +12,16 @@ and gives a ``skipped`` row. Each action re-runs the calls, so callers write the
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.schemas import LABEL_BODY_SCHEMA
+from jobmarket.session import ship_with_tasks
+
+ship_with_tasks(sys.modules[__name__])
 
 RESPONSE_SCHEMA = "job_id string, raw string, status string, error string, responded_at timestamp"
 

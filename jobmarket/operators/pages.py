@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmarket.functions import html as html_reader
 from jobmarket.functions.html import LINES, TEXT
 from jobmarket.operators.load import base_name
 from jobmarket.schemas import POSTING_COLUMNS
+from jobmarket.session import ship_with_tasks
+
+ship_with_tasks(html_reader)
 
 # Where each posting field sits in a captured page: (CSS selector, how it is read). The
 # selectors are those of the job board's page layout; job_link and job_id come from the
@@ -110,8 +114,7 @@ FIELD_NAMES = [c for c in POSTING_COLUMNS if c not in ("job_id", "source_file")]
 def _extractor(fields: dict):
     import pyarrow as pa
 
-    from jobmarket.functions.html import compile_fields, extract_fields
-
+    compile_fields, extract_fields = html_reader.compile_fields, html_reader.extract_fields
     names = [c for c in FIELD_NAMES if c in fields]
 
     def run(batches):

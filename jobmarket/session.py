@@ -26,6 +26,18 @@ DEFAULT_CONF = {
 }
 
 
+def ship_with_tasks(*modules) -> None:
+    """Serialize these modules' functions by value into Python tasks.
+
+    Functions that run on executors (page extraction, model calls, token counts) then travel
+    with the task, so executors need not have this package installed.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
+
+
 def build_session(app_name: str = "jobmarket", master: str | None = None,
                   conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the package defaults; ``conf`` overrides them."""
