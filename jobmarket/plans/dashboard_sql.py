@@ -75,3 +75,143 @@ LATEST_PARTITION_SQL = """
 SELECT * FROM staging_postings
 WHERE ingestionDate = (SELECT max(ingestionDate) FROM staging_postings)
 """
+
+_ALL_ENRICHED = """
+WITH e AS (
+  SELECT l.*, j.job_summary, j.company_information, j.location_and_work_model,
+         j.required_qualifications, j.preferred_qualifications, j.role_context, j.benefits
+  FROM staging_postings l JOIN job_labels j ON l.job_id = j.job_id
+)
+"""
+
+KPI_AVG_MIN_EXPERIENCE_SQL = _LATEST_ENRICHED + """
+SELECT round_even(avg(required_qualifications.experience_years_min) * 10, 0) / 10
+  AS avg_min_experience FROM e
+"""
+
+KPI_COMMON_ROLE_SQL = _LATEST_ENRICHED + """
+SELECT (SELECT role FROM (
+  SELECT job_summary.role_title AS role, count(*) AS c FROM e
+  WHERE job_summary.role_title IS NOT NULL GROUP BY 1 ORDER BY c DESC, role ASC LIMIT 1))
+  AS common_role
+"""
+
+KPI_COMMON_LOCATION_SQL = _LATEST_ENRICHED + """
+SELECT (SELECT location FROM (
+  SELECT location, count(*) AS c FROM e
+  WHERE location IS NOT NULL GROUP BY 1 ORDER BY c DESC, location ASC LIMIT 1))
+  AS common_location
+"""
+
+KPI_REMOTE_PERCENTAGE_SQL = _LATEST_ENRICHED + """
+SELECT CASE WHEN count(*) > 0 THEN round_even(
+  100.0 * count(*) FILTER (WHERE lower(workplace_type) LIKE '%remote%') / count(*) * 10, 0
+) / 10 END AS remote_percentage FROM e
+"""
+
+SCALAR_FREQUENCIES_SQL = _LATEST_ENRICHED + """
+SELECT job_summary.role_seniority AS item, count(*)::BIGINT AS frequency FROM e
+WHERE job_summary.role_seniority IS NOT NULL GROUP BY 1
+"""
+
+ARRAY_FREQUENCIES_SQL = _LATEST_ENRICHED + """
+, items AS (
+  SELECT unnest(required_qualifications.technical_skills.cloud_platforms) AS item FROM e
+)
+SELECT item, count(*)::BIGINT AS frequency FROM items WHERE item IS NOT NULL GROUP BY item
+"""
+
+TOP_N_ITEMS_SQL = TOP_LANGUAGES_LATEST_SQL
+
+KPI_BY_INGESTION_DATE_SQL = _ALL_ENRICHED + """
+, days AS (SELECT DISTINCT ingestionDate FROM staging_postings),
+agg AS (
+  SELECT ingestionDate, count(*) AS n, count(DISTINCT company_name) AS uc,
+         round_even(avg(required_qualifications.experience_years_min) * 10, 0) / 10 AS am,
+         round_even(100.0 * count(*) FILTER (WHERE lower(workplace_type) LIKE '%remote%')
+                    / count(*) * 10, 0) / 10 AS rp
+  FROM e GROUP BY 1
+),
+roles AS (
+  SELECT ingestionDate, role,
+         row_number() OVER (PARTITION BY ingestionDate ORDER BY c DESC, role ASC) AS rn
+  FROM (SELECT ingestionDate, job_summary.role_title AS role, count(*) AS c FROM e
+        WHERE job_summary.role_title IS NOT NULL GROUP BY 1, 2)
+),
+locs AS (
+  SELECT ingestionDate, location,
+         row_number() OVER (PARTITION BY ingestionDate ORDER BY c DESC, location ASC) AS rn
+  FROM (SELECT ingestionDate, location, count(*) AS c FROM e
+        WHERE location IS NOT NULL GROUP BY 1, 2)
+)
+SELECT d.ingestionDate, coalesce(a.n, 0)::BIGINT AS total_jobs,
+       coalesce(a.uc, 0)::BIGINT AS unique_companies, a.am AS avg_min_experience,
+       r.role AS common_role, l.location AS common_location, a.rp AS remote_percentage
+FROM days d
+LEFT JOIN agg a ON a.ingestionDate = d.ingestionDate
+LEFT JOIN roles r ON r.ingestionDate = d.ingestionDate AND r.rn = 1
+LEFT JOIN locs l ON l.ingestionDate = d.ingestionDate AND l.rn = 1
+"""
+
+# The dashboard's facets, stated plainly: (tab, n, path). Scalar facets are the staged
+# company name and three label strings; the rest are lists.
+_TS = "required_qualifications.technical_skills"
+_FACET_ROWS = (
+    [("General", 15, p, False) for p in (
+        "company_name", "job_summary.role_title", "company_information.company_type",
+        "job_summary.role_seniority")]
+    + [("General", 15, p, True) for p in (
+        "company_information.company_values_keywords", "location_and_work_model.locations")]
+    + [("Core Technical Skills", 10, f"{_TS}.{f}", True) for f in (
+        "cloud_platforms", "database_technologies", "data_visualization_bi_tools",
+        "cloud_services_tools", "etl_integration_tools", "devops_mlops_ci_cd_tools",
+        "orchestration_workflow_tools", "other_tools")]
+    + [("Programming Languages", 10, f"{_TS}.programming_languages.{f}", True) for f in (
+        "general_purpose", "scripting_frontend", "query", "data_ml_libs", "platform_runtime",
+        "configuration", "other_specialized")]
+    + [("Data Architecture Concepts", 10, f"{_TS}.data_architecture_concepts.{f}", True)
+       for f in ("data_modeling", "data_storage_paradigms", "etl_elt_pipelines",
+                 "data_governance_quality", "architecture_patterns", "big_data_concepts",
+                 "cloud_data_architecture", "ml_ai_data_concepts",
+                 "core_principles_optimization")]
+    + [("Other Qualifications", 10, f"required_qualifications.{f}", True) for f in (
+        "methodologies_practices", "soft_skills_keywords")]
+)
+
+
+def _title(n, path):
+    return f"Top {n} " + " ".join(w.capitalize() for w in path.split(".")[-1].split("_"))
+
+
+def _facet_sql(keys: str) -> str:
+    items = "\nUNION ALL\n".join(
+        (f"SELECT {keys}{i} AS f, unnest({p}) AS item FROM e" if listy
+         else f"SELECT {keys}{i} AS f, CAST({p} AS VARCHAR) AS item FROM e")
+        for i, (_, _, p, listy) in enumerate(_FACET_ROWS)
+    )
+    catalogue = ", ".join(
+        f"({i}, '{t}', '{p.split('.')[-1]}', '{_title(n, p)}', {n})"
+        for i, (t, n, p, _) in enumerate(_FACET_ROWS)
+    )
+    part = f"{keys}f"
+    return f"""
+, items AS ({items}),
+counts AS (
+  SELECT {keys}f, item, count(*) AS frequency FROM items WHERE item IS NOT NULL
+  GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY frequency DESC, item ASC) AS rank
+  FROM counts
+),
+catalogue(f, tab, facet, title, n) AS (VALUES {catalogue})
+SELECT {keys}c.tab, c.facet, c.title, r.rank::INTEGER AS rank, r.item,
+       r.frequency::BIGINT AS frequency
+FROM ranked r JOIN catalogue c ON r.f = c.f
+WHERE r.rank <= c.n
+"""
+
+
+FACET_REPORT_SQL = _LATEST_ENRICHED + _facet_sql("")
+
+FACET_REPORT_BY_INGESTION_DATE_SQL = _ALL_ENRICHED + _facet_sql("ingestionDate, ")

@@ -98,35 +98,49 @@ def model_inputs(staging: DataFrame, labels: DataFrame, prompt: str | None = Non
 
 def run_incremental_label(spark: SparkSession, root: str, backend_factory=TemplateBackend,
                           concurrency: int = 4, delay_seconds: float = 0.0,
-                          prompt: str | None = None) -> dict:
+                          prompt: str | None = None, out_root: str | None = None,
+                          run_dir: str | None = None) -> dict:
     """Label every pending posting once and append the accepted labels.
 
     Steps: pending ids and prompts, model calls written once to ``model_responses`` (the
     stored answers), classification, conformed labels appended to ``job_labels`` and the
-    rest written to ``label_rejects``. Failed ids stay unlabelled, so the next run retries
-    them and only them. Returns the run's counts.
+    rest written to ``label_rejects``, all under ``out_root`` (default: ``root``). Failed
+    ids stay unlabelled, so the next run retries them and only them. Returns the run's
+    counts; the run's accepted labels stay readable under ``<run_dir>/labels``.
     """
+    out_root = out_root or root
     staging = tables.staging_postings(spark, root)
     labels = _labels(spark, root)
-    run_dir = new_run_dir(spark, "label-run")
+    run_dir = run_dir or new_run_dir(spark, "label-run")
     answers = call_model(model_inputs(staging, labels, prompt), backend_factory,
                          concurrency, delay_seconds)
     answers.write.parquet(f"{run_dir}/responses")
     stored = spark.read.parquet(f"{run_dir}/responses")
-    stored.write.mode("append").parquet(table_path(root, "model_responses"))
+    stored.write.mode("append").parquet(table_path(out_root, "model_responses"))
     LB.classified(stored).write.parquet(f"{run_dir}/classified")
     judged = spark.read.parquet(f"{run_dir}/classified")
     LB.accepted_labels(stored).write.parquet(f"{run_dir}/labels")
     LB.rejected_responses(judged).write.parquet(f"{run_dir}/rejects")
     new_labels = spark.read.parquet(f"{run_dir}/labels")
-    new_labels.write.mode("append").parquet(table_path(root, "job_labels"))
+    new_labels.write.mode("append").parquet(table_path(out_root, "job_labels"))
     spark.read.parquet(f"{run_dir}/rejects").write.mode("append").parquet(
-        table_path(root, "label_rejects"))
+        table_path(out_root, "label_rejects"))
     counts = LB.outcome_counts(stored).first().asDict()
     counts["labelled"] = new_labels.count()
     return counts
 
 
+def incremental_label_job(spark: SparkSession, root: str) -> DataFrame:
+    """One labelling run with the stand-in template model over the tables of ``root``,
+    its outputs written to a fresh run folder; returns the labels it appended, in text
+    form."""
+    run_dir = new_run_dir(spark, "label-run")
+    run_incremental_label(spark, root, TemplateBackend,
+                          concurrency=spark.sparkContext.defaultParallelism,
+                          out_root=f"{run_dir}/tables", run_dir=run_dir)
+    return LB.with_text(spark.read.parquet(f"{run_dir}/labels"))
+
+
 # --- the offline labeller ----------------------------------------------------------------
 
 def _array_paths(schema: T.StructType, prefix: str = ""):

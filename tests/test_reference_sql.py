@@ -27,6 +27,16 @@ CASES = [
     (dashboard.kpi_unique_companies, dashboard_sql.KPI_UNIQUE_COMPANIES_SQL),
     (dashboard.job_list_view, dashboard_sql.JOB_LIST_VIEW_SQL),
     (dashboard.latest_partition, dashboard_sql.LATEST_PARTITION_SQL),
+    (dashboard.kpi_avg_min_experience, dashboard_sql.KPI_AVG_MIN_EXPERIENCE_SQL),
+    (dashboard.kpi_common_role, dashboard_sql.KPI_COMMON_ROLE_SQL),
+    (dashboard.kpi_common_location, dashboard_sql.KPI_COMMON_LOCATION_SQL),
+    (dashboard.kpi_remote_percentage, dashboard_sql.KPI_REMOTE_PERCENTAGE_SQL),
+    (dashboard.scalar_frequencies, dashboard_sql.SCALAR_FREQUENCIES_SQL),
+    (dashboard.array_frequencies, dashboard_sql.ARRAY_FREQUENCIES_SQL),
+    (dashboard.top_n_items, dashboard_sql.TOP_N_ITEMS_SQL),
+    (dashboard.kpi_by_ingestion_date, dashboard_sql.KPI_BY_INGESTION_DATE_SQL),
+    (dashboard.facet_report, dashboard_sql.FACET_REPORT_SQL),
+    (dashboard.facet_report_by_ingestion_date, dashboard_sql.FACET_REPORT_BY_INGESTION_DATE_SQL),
     (ingest.date_from_filename, ingest_sql.DATE_FROM_FILENAME_SQL),
     (ingest.latest_snapshot_file, ingest_sql.LATEST_SNAPSHOT_FILE_SQL),
     (ingest.distinct_load_keys, ingest_sql.DISTINCT_LOAD_KEYS_SQL),
