@@ -3,7 +3,8 @@
 Files are read as a stream with the fixed posting schema; each micro-batch dates its files by
 name, skips and records the files whose name is not exactly ``jobboard_scrap_<date>.parquet``
 with a real date, keeps one row per (job_id, date) and appends only keys that staging does
-not hold yet. Progress lives in the checkpoint; because every batch anti-joins against the
+not hold yet. The key probe reads only the days the batch's files name, so on a
+day-partitioned staging table a batch touches a few partitions, not the whole history. Progress lives in the checkpoint; because every batch anti-joins against the
 table as it is when the batch runs, a batch replayed after a failure, a restart, or the same
 file landing twice appends nothing new. Late files simply load under their own date.
 """
@@ -78,10 +79,14 @@ def batch_loader(staging_path: str, skipped_path: str, also_stored: DataFrame |
         spark = batch.sparkSession
         batch = batch.persist()
         try:
+            # The days this batch's files name: at most one per file, so a small list.
+            days = [r.d for r in batch.select(exact_file_date(F.col("snapshot_path")).alias("d"))
+                    .where(F.col("d").isNotNull()).distinct().collect()]
+            on_days = F.col("ingestionDate").isin(*days) if days else F.lit(False)
             current = read_parquet_or_none(spark, staging_path, STAGING_SCHEMA)
-            stored = [] if current is None else [L.stored_keys(current)]
+            stored = [] if current is None else [L.stored_keys(current.where(on_days))]
             if also_stored is not None:
-                stored.append(also_stored.select(*L.KEY))
+                stored.append(also_stored.where(on_days).select(*L.KEY))
             if stored:
                 keys = stored[0]
                 for more in stored[1:]:
