@@ -54,32 +54,45 @@ def token_snippets(docs: DataFrame, text_col: str, width: int) -> DataFrame:
         .alias("snippet"))
 
 
+def _form_key(form: Column, flen: Column) -> Column:
+    """Join key of a form: its first three characters lower-cased (tag L), or for forms
+    matched with exact case, its first character as written (tag S)."""
+    return F.when(flen >= KEY_LEN, F.concat(F.lit("L"), _match_key(form, F.lit(KEY_LEN)))) \
+        .otherwise(F.concat(F.lit("S"), F.substring(form, 1, 1)))
+
+
 def tag_terms(docs: DataFrame, vocabulary: DataFrame, text_col: str = "job_description",
-              max_form_len: int = 80) -> DataFrame:
+              max_form_len: int = 200) -> DataFrame:
     """(job_id, path, term) for each skill term whose term or alias occurs in the text as a
     whole token. Forms of three or more characters match in any letter case, shorter ones
-    exactly. Forms longer than ``max_form_len`` are rejected with an error."""
+    exactly.
+
+    The texts are cut into snippets once; each snippet offers two keys (its lower-cased
+    three-character prefix and its first character), so one equi-join to the forms finds
+    every candidate, which is then confirmed by comparing the snippet's prefix with the
+    form and checking the character after it. Snippets are as long as the longest form plus
+    one character; forms longer than ``max_form_len`` are refused.
+    """
     forms = skill_vocabulary(vocabulary).select(
         "path", "term", "form", F.length("form").alias("flen"))
-    too_long = forms.where(F.col("flen") > max_form_len).limit(1).count()
-    if too_long:
+    longest = forms.agg(F.max("flen")).first()[0] or 1
+    if longest > max_form_len:
         raise ValueError(f"vocabulary form longer than {max_form_len} characters")
-    snippets = token_snippets(docs, text_col, max_form_len + 1)
-    long_forms = forms.where(F.col("flen") >= KEY_LEN).withColumn(
-        "key", _match_key(F.col("form"), F.lit(KEY_LEN)))
-    short_forms = forms.where(F.col("flen") < KEY_LEN).withColumn(
-        "key", F.substring(F.col("form"), 1, 1))
-    by_long = snippets.withColumn("key", _match_key(F.col("snippet"), F.lit(KEY_LEN))).join(
-        long_forms, "key")
-    by_short = snippets.withColumn("key", F.substring(F.col("snippet"), 1, 1)).join(
-        short_forms, "key")
-    candidates = by_long.unionByName(by_short)
-    head = F.substring(F.col("snippet"), 1, F.col("flen"))
-    after = F.substring(F.col("snippet"), F.col("flen") + 1, 1)
+    keyed_forms = forms.withColumn("key", _form_key(F.col("form"), F.col("flen")))
+    snippet = F.col("snippet")
+    keys = F.array(F.concat(F.lit("L"), _match_key(snippet, F.lit(KEY_LEN))),
+                   F.concat(F.lit("S"), F.substring(snippet, 1, 1)))
+    candidates = (
+        token_snippets(docs, text_col, longest + 1)
+        .select("job_id", "snippet", F.explode(keys).alias("key"))
+        .join(keyed_forms, "key")
+    )
+    head = F.substring(snippet, 1, F.col("flen"))
+    after = F.substring(snippet, F.col("flen") + 1, 1)
     same = F.when(
         F.col("flen") >= CASE_EXACT_BELOW, F.lower(head) == F.lower(F.col("form"))
     ).otherwise(head == F.col("form"))
-    bounded = (F.length("snippet") == F.col("flen")) | ~after.rlike(f"^{WORD_CHAR}$")
+    bounded = (F.length(snippet) == F.col("flen")) | ~after.rlike(f"^{WORD_CHAR}$")
     return (
         candidates.where(same & bounded)
         .select("job_id", "path", "term")
@@ -107,7 +120,6 @@ EXPERIENCE_FORMS = [
     f"al{_S}menos{_S}{_N}{_S}años",
 ]
 EXPERIENCE_PATTERN = "(?iU)" + "|".join(f"(?:{f})" for f in EXPERIENCE_FORMS)
-RANGE_FORMS = 4
 
 
 def experience_years(text: Column):
