@@ -58,7 +58,9 @@ def _round_tenth(x: Column) -> Column:
 
 
 def kpi_aggregates() -> list[Column]:
-    """The six dashboard KPIs as aggregate expressions over enriched rows."""
+    """The four KPIs that are plain aggregates: rows, distinct companies, mean minimum years
+    and the remote share. Counting distinct companies is planned by Spark as a two-phase
+    aggregation keyed by company, so no task holds all names."""
     n = F.count(F.lit(1))
     remote = F.count_if(F.lower(F.col("workplace_type")).contains("remote"))
     return [
@@ -66,8 +68,6 @@ def kpi_aggregates() -> list[Column]:
         F.count_distinct("company_name").alias("unique_companies"),
         _round_tenth(F.avg("required_qualifications.experience_years_min")).alias(
             "avg_min_experience"),
-        F.mode("job_summary.role_title", deterministic=True).alias("common_role"),
-        F.mode("location", deterministic=True).alias("common_location"),
         F.when(n > 0, _round_tenth(F.lit(100.0) * remote / n)).alias("remote_percentage"),
     ]
 
@@ -75,10 +75,32 @@ def kpi_aggregates() -> list[Column]:
 KPI_COLUMNS = ["total_jobs", "unique_companies", "avg_min_experience", "common_role",
                "common_location", "remote_percentage"]
 
+# The two "most common" KPIs: (output column, value it ranks).
+MODE_KPIS = [("common_role", "job_summary.role_title"), ("common_location", "location")]
+
+
+def most_frequent(df: DataFrame, value: str, keys: tuple = ()) -> DataFrame:
+    """(keys..., value): the most frequent non-NULL value per key, ties to the smallest.
+
+    Values are counted by a grouped aggregation and the winner is picked by a window
+    limited to one row, which Spark applies inside each task before the final shuffle; so
+    no task gathers all distinct values, however many there are.
+    """
+    counts = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    )
+    w = Window.partitionBy(*keys).orderBy(F.desc("_c"), F.asc("_v"))
+    return counts.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
+        *keys, F.col("_v").alias("value"))
+
 
 def kpis(enriched: DataFrame) -> DataFrame:
     """One row of the six KPIs; empty input gives 0, 0 and NULL for the rest."""
-    return enriched.agg(*kpi_aggregates())
+    modes = {name: most_frequent(enriched, value).select("value").scalar()
+             for name, value in MODE_KPIS}
+    return enriched.agg(*kpi_aggregates()).select(
+        *[(modes[c].alias(c) if c in modes else F.col(c)) for c in KPI_COLUMNS])
 
 
 def latest_date_text(staging: DataFrame) -> DataFrame:
@@ -94,22 +116,24 @@ def kpi_summary(staging: DataFrame, labels: DataFrame) -> DataFrame:
     """
     enriched = latest_enriched(staging, labels)
     date_text = latest_date_text(staging).scalar()
-    return enriched.agg(*kpi_aggregates()).select(
-        date_text.alias("latest_date"), *KPI_COLUMNS)
+    return kpis(enriched).select(date_text.alias("latest_date"), *KPI_COLUMNS)
 
 
 def kpis_by_date(staging: DataFrame, labels: DataFrame) -> DataFrame:
     """The KPI record for every staged day; a day with no labelled posting gives 0, 0, NULLs."""
-    per_day = enrich(staging, labels).groupBy("ingestionDate").agg(*kpi_aggregates())
+    enriched = enrich(staging, labels)
+    per_day = enriched.groupBy("ingestionDate").agg(*kpi_aggregates())
     days = staging.select("ingestionDate").distinct()
-    return (
-        days.join(per_day, "ingestionDate", "left")
-        .select(
-            "ingestionDate",
-            F.coalesce("total_jobs", F.lit(0)).cast("bigint").alias("total_jobs"),
-            F.coalesce("unique_companies", F.lit(0)).cast("bigint").alias("unique_companies"),
-            "avg_min_experience", "common_role", "common_location", "remote_percentage",
-        )
+    out = days.join(per_day, "ingestionDate", "left")
+    for name, value in MODE_KPIS:
+        winners = most_frequent(enriched, value, ("ingestionDate",)).withColumnRenamed(
+            "value", name)
+        out = out.join(winners, "ingestionDate", "left")
+    return out.select(
+        "ingestionDate",
+        F.coalesce("total_jobs", F.lit(0)).cast("bigint").alias("total_jobs"),
+        F.coalesce("unique_companies", F.lit(0)).cast("bigint").alias("unique_companies"),
+        "avg_min_experience", "common_role", "common_location", "remote_percentage",
     )
 
 

@@ -76,7 +76,7 @@ def run_dashboard_refresh(spark: SparkSession, root: str, out_root: str | None =
     staging = tables.staging_postings(spark, root)
     enriched = D.latest_enriched(staging, tables.job_labels(spark, root)).checkpoint(eager=True)
     date_text = D.latest_date_text(staging).first()["latest_date"]
-    kpis = enriched.agg(*D.kpi_aggregates())
+    kpis = D.kpis(enriched)
     kpis.select(F.lit(date_text).cast("string").alias("latest_date"), *D.KPI_COLUMNS).write.mode(
         "overwrite").parquet(f"{out}/kpi_summary")
     D.facet_report(enriched).write.mode("overwrite").parquet(f"{out}/facet_report")
