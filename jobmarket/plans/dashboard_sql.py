@@ -215,3 +215,25 @@ WHERE r.rank <= c.n
 FACET_REPORT_SQL = _LATEST_ENRICHED + _facet_sql("")
 
 FACET_REPORT_BY_INGESTION_DATE_SQL = _ALL_ENRICHED + _facet_sql("ingestionDate, ")
+
+_STAGING_COLS = (
+    "job_id, job_title, company_name, location, employment_type, experience_level, "
+    "workplace_type, applicant_count, reposted_info, skills_summary, application_type, "
+    "job_description, job_link, company_logo_url, source_file, ingestionDate"
+)
+
+_LABEL_TEXT = (
+    "to_json({'job_summary': job_summary, 'company_information': company_information, "
+    "'location_and_work_model': location_and_work_model, "
+    "'required_qualifications': required_qualifications, "
+    "'preferred_qualifications': preferred_qualifications, 'role_context': role_context, "
+    "'benefits': benefits})::VARCHAR"
+)
+
+LATEST_ENRICHED_JOBS_SQL = _LATEST_ENRICHED + f"SELECT {_STAGING_COLS}, {_LABEL_TEXT} AS label FROM e"
+
+JOB_LOOKUP_SQL = _LATEST_ENRICHED + f"""
+SELECT {_STAGING_COLS}, {_LABEL_TEXT} AS label FROM e
+WHERE job_id = '3900000078'
+ORDER BY source_file ASC NULLS LAST LIMIT 1
+"""

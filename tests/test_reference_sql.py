@@ -27,6 +27,8 @@ CASES = [
     (dashboard.kpi_unique_companies, dashboard_sql.KPI_UNIQUE_COMPANIES_SQL),
     (dashboard.job_list_view, dashboard_sql.JOB_LIST_VIEW_SQL),
     (dashboard.latest_partition, dashboard_sql.LATEST_PARTITION_SQL),
+    (dashboard.latest_enriched_jobs, dashboard_sql.LATEST_ENRICHED_JOBS_SQL),
+    (dashboard.job_lookup, dashboard_sql.JOB_LOOKUP_SQL),
     (dashboard.kpi_avg_min_experience, dashboard_sql.KPI_AVG_MIN_EXPERIENCE_SQL),
     (dashboard.kpi_common_role, dashboard_sql.KPI_COMMON_ROLE_SQL),
     (dashboard.kpi_common_location, dashboard_sql.KPI_COMMON_LOCATION_SQL),
@@ -53,6 +55,11 @@ CASES = [
     (labeling.fetch_pending_descriptions, labeling_sql.FETCH_PENDING_DESCRIPTIONS_SQL),
     (pages.first_seen_jobs, pages_sql.FIRST_SEEN_JOBS_SQL),
     (pages.crawl_summary, pages_sql.CRAWL_SUMMARY_SQL),
+    (pages.extract_job_id, pages_sql.EXTRACT_JOB_ID_SQL),
+    (pages.scan_html_pages, pages_sql.SCAN_HTML_PAGES_SQL),
+    (pages.archive_pages_job, pages_sql.ARCHIVE_PAGES_SQL),
+    (pages.page_file_name, pages_sql.PAGE_FILE_NAME_SQL),
+    (pages.crawl_capture_job, pages_sql.CRAWL_CAPTURE_SQL),
     (cleaning.validate_vocabularies, cleaning_sql.VALIDATE_VOCABULARIES_SQL),
 ]
 
