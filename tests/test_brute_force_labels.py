@@ -183,3 +183,78 @@ def test_normalized_facet_report(spark, sf_small):
     got = {tuple(r) for r in cleaning.normalized_facet_report(spark, sf_small).collect()}
     assert got == want
     assert datetime.date(2025, 1, 1) < latest
+
+
+DETAIL = [
+    ("Job Overview", "Company", "company_name"), ("Job Overview", "Role", "job_summary.role_title"),
+    ("Job Overview", "Seniority", "job_summary.role_seniority"),
+    ("Job Overview", "Employment Type", "employment_type"),
+    ("Job Overview", "Experience Level", "experience_level"),
+    ("Job Overview", "Workplace", "workplace_type"),
+    ("Job Overview", "Locations", "location_and_work_model.locations"),
+    ("Job Overview", "Visa Sponsorship", "job_summary.visa_sponsorship"),
+    ("Company Details", "Company Type", "company_information.company_type"),
+    ("Company Details", "Company Values", "company_information.company_values_keywords"),
+    ("Qualifications Summary", "Experience Min (Yrs)", "required_qualifications.experience_years_min"),
+    ("Qualifications Summary", "Experience Max (Yrs)", "required_qualifications.experience_years_max"),
+    ("Qualifications Summary", "Education", "required_qualifications.education_requirements"),
+    ("Qualifications Summary", "Key Tech Platforms",
+     "required_qualifications.technical_skills.cloud_platforms"),
+    ("Qualifications Summary", "Key Languages",
+     "required_qualifications.technical_skills.programming_languages.general_purpose"),
+    ("Qualifications Summary", "Key Databases",
+     "required_qualifications.technical_skills.database_technologies"),
+    ("Qualifications Summary", "Methodologies", "required_qualifications.methodologies_practices"),
+    ("Qualifications Summary", "Soft Skills", "required_qualifications.soft_skills_keywords"),
+    ("Qualifications Summary", "Preferred Skills", "preferred_qualifications.skills_keywords"),
+]
+
+
+def facts(row):
+    out = []
+    for no, (section, fact, path) in enumerate(DETAIL, start=1):
+        value = get(row, path)
+        if isinstance(value, list):
+            kept = [x for x in value if x is not None and x.strip()]
+            out += [(section, no, fact, i, x) for i, x in enumerate(kept)]
+        elif value is not None:
+            text = ("Yes" if value else "No") if isinstance(value, bool) else str(value)
+            if text.strip():
+                out.append((section, no, fact, 0, text))
+    return sorted(out)
+
+
+def test_job_detail_view(spark, sf_small):
+    staging = table(sf_small, "staging_postings")
+    latest = max(r["ingestionDate"] for r in staging)
+    labels = defaultdict(list)
+    for r in table(sf_small, "job_labels"):
+        if r["job_id"] is not None:
+            labels[r["job_id"]].append(r)
+    rows = defaultdict(list)
+    for s in staging:
+        if s["ingestionDate"] == latest:
+            for lab in labels[s["job_id"]]:
+                rows[s["job_id"]].append({**s, **body(lab)})
+    got = defaultdict(list)
+    for r in detail_rows(spark, sf_small):
+        got[r.job_id].append((r.section, r.fact_no, r.fact, r.item_no, r.value))
+    for jid, candidates in rows.items():
+        first = min(c["source_file"] or "￿" for c in candidates)
+        tied = [c for c in candidates if (c["source_file"] or "￿") == first]
+        assert sorted(got.get(jid, [])) in [facts(c) for c in tied]
+    assert set(got) <= set(rows)
+
+
+def detail_rows(spark, folder):
+    from jobmarket.plans import dashboard
+    return dashboard.job_detail_view(spark, folder).collect()
+
+
+def test_job_lookup_opens_an_existing_posting(spark, sf_small):
+    from jobmarket.plans import dashboard
+    some = dashboard.job_list_view(spark, sf_small).orderBy("job_id").first()
+    row = dashboard.job_lookup(spark, sf_small, some.link + "/extra").collect()
+    assert len(row) == 1 and row[0].job_id == some.job_id
+    assert dashboard.job_lookup(spark, sf_small, "/job/123").count() == 0
+    assert dashboard.job_lookup(spark, sf_small, "/jobs/").count() == 0
