@@ -10,9 +10,30 @@ one-element test of the array form rejects.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
+
+
+@contextmanager
+def duplicate_keys_allowed(spark: SparkSession):
+    """Within the block, JSON parsed into variants keeps the last of repeated keys instead
+    of failing, as JSON readers commonly do. The choice is fixed into each DataFrame built
+    inside the block; the session's own setting is restored afterwards."""
+    previous = spark.conf.get(DUPLICATE_KEYS_CONF, None)
+    spark.conf.set(DUPLICATE_KEYS_CONF, "true")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(DUPLICATE_KEYS_CONF)
+        else:
+            spark.conf.set(DUPLICATE_KEYS_CONF, previous)
+
+
 # Characters JSON treats as white space around a value.
 JSON_SPACE = "[ \\t\\n\\r]"
 
@@ -32,8 +53,9 @@ def variant_type(v: Column) -> Column:
 
 
 def single_object(text: Column) -> Column:
-    """The parsed variant when ``text`` is exactly one JSON object with unique top-level
-    keys and nothing after it; NULL otherwise."""
+    """The parsed variant when ``text`` is exactly one JSON object with nothing after it;
+    NULL otherwise. Repeated keys make the parse fail unless the DataFrame is built under
+    ``duplicate_keys_allowed``."""
     v = F.try_parse_json(text)
     as_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     as_field = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
@@ -46,6 +68,6 @@ def single_object(text: Column) -> Column:
     return F.when(ok, v)
 
 
-def object_key_count(v: Column) -> Column:
-    """Number of top-level keys of a variant object."""
-    return F.size(F.json_object_keys(F.to_json(v)))
+def top_level_keys(text: Column) -> Column:
+    """The top-level keys of a JSON object text, repeats included."""
+    return F.json_object_keys(text)

@@ -11,24 +11,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobmarket.functions.json import single_object, strip_bom, strip_json_space
+from jobmarket.functions.json import (
+    duplicate_keys_allowed,
+    single_object,
+    strip_bom,
+    strip_json_space,
+    top_level_keys,
+)
 
 
 def with_object(records: DataFrame) -> DataFrame:
-    """Records with ``_obj``: the parsed object, or NULL when the text is not exactly one
-    JSON object (after one optional byte-order mark and surrounding white space)."""
+    """Records with ``_obj``, the parsed object, and ``_n``, its number of top-level keys.
+    ``_obj`` is NULL unless the text (after one optional byte-order mark and surrounding
+    white space) is exactly one JSON object whose top-level keys are all different; keys
+    repeated inside nested objects are allowed."""
     text = strip_json_space(strip_bom(F.col("json")))
-    return records.withColumn("_obj", single_object(text))
+    with duplicate_keys_allowed(records.sparkSession):
+        parsed = records.withColumn("_obj", single_object(text))
+    keys = top_level_keys(text)
+    unique = F.size(keys) == F.size(F.array_distinct(keys))
+    return (
+        parsed.withColumn("_obj", F.when(F.col("_obj").isNotNull() & unique, F.col("_obj")))
+        .withColumn("_n", F.when(F.col("_obj").isNotNull(), F.size(keys)))
+    )
 
 
 def scan_json_records(records: DataFrame) -> DataFrame:
     """(source_file, accepted, n_keys) for every file."""
-    checked = with_object(records)
-    keys = F.size(F.json_object_keys(F.to_json(F.col("_obj"))))
-    return checked.select(
+    return with_object(records).select(
         "source_file",
         F.col("_obj").isNotNull().alias("accepted"),
-        F.when(F.col("_obj").isNotNull(), keys).cast("int").alias("n_keys"),
+        F.col("_n").cast("int").alias("n_keys"),
     )
 
 

@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobmarket.functions.json import single_object, strip_json_space, variant_type
+from jobmarket.functions.json import (
+    duplicate_keys_allowed,
+    single_object,
+    strip_json_space,
+    variant_type,
+)
 from jobmarket.functions.labels import conformed_label_columns, label_text
 from jobmarket.schemas import LABEL_BODY_SCHEMA, LABEL_STRUCTS, LEGACY_NULL_TEXTS
 
@@ -149,9 +154,11 @@ def classified(responses: DataFrame) -> DataFrame:
     value has the wrong type; else ok.
 
     The text is parsed once into a column, and the type checks read that column, so each
-    answer is parsed once however many fields are checked.
+    answer is parsed once however many fields are checked. A repeated key is valid JSON;
+    its last value counts, as when the label is read.
     """
-    parsed = responses.withColumn("_obj", single_object(strip_json_space(F.col("raw"))))
+    with duplicate_keys_allowed(responses.sparkSession):
+        parsed = responses.withColumn("_obj", single_object(strip_json_space(F.col("raw"))))
     status, obj = F.col("status"), F.col("_obj")
     outcome = (
         F.when(status == F.lit("skipped"), F.lit("skipped"))

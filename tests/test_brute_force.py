@@ -120,14 +120,8 @@ def outcome_of(status, raw):
         return status
     text = (raw or "").strip(" \t\n\r")
 
-    def no_dupes(pairs):
-        keys = [k for k, _ in pairs]
-        if len(keys) != len(set(keys)):
-            raise ValueError("duplicate key")
-        return dict(pairs)
-
     try:
-        value = json.loads(text, object_pairs_hook=no_dupes)
+        value = json.loads(text)
     except ValueError:
         return "invalid_json"
     if not isinstance(value, dict):

@@ -130,7 +130,7 @@ def test_json_object_test(spark):
         '{"b":1}': 1, '  {"a":2, "c": [1]}\n': 2, '﻿{"a":1}': 1,
         '[1]': None, '{oops': None, '': None, 'null': None, '42': None, '"t"': None,
         '{"a":1} trailing': None, '{"a":1}]': None, '{"a":1}}': None, '{"a":1},{"b":2}': None,
-        '{"a":1,"a":2}': None, "{'a':1}": None,
+        '{"a":1,"a":2}': None, "{'a':1}": None, '{"a":{"b":1,"b":2},"c":1}': 2, '{}': 0,
     }
     df = spark.createDataFrame([(str(i), t) for i, t in enumerate(cases)],
                                "source_file string, json string")
