@@ -57,50 +57,68 @@ def _round_tenth(x: Column) -> Column:
     return F.rint(x * 10) / 10
 
 
-def kpi_aggregates() -> list[Column]:
-    """The four KPIs that are plain aggregates: rows, distinct companies, mean minimum years
-    and the remote share. Counting distinct companies is planned by Spark as a two-phase
-    aggregation keyed by company, so no task holds all names."""
-    n = F.count(F.lit(1))
-    remote = F.count_if(F.lower(F.col("workplace_type")).contains("remote"))
-    return [
-        n.alias("total_jobs"),
-        F.count_distinct("company_name").alias("unique_companies"),
-        _round_tenth(F.avg("required_qualifications.experience_years_min")).alias(
-            "avg_min_experience"),
-        F.when(n > 0, _round_tenth(F.lit(100.0) * remote / n)).alias("remote_percentage"),
-    ]
-
-
 KPI_COLUMNS = ["total_jobs", "unique_companies", "avg_min_experience", "common_role",
                "common_location", "remote_percentage"]
 
-# The two "most common" KPIs: (output column, value it ranks).
-MODE_KPIS = [("common_role", "job_summary.role_title"), ("common_location", "location")]
-
 
-def most_frequent(df: DataFrame, value: str, keys: tuple = ()) -> DataFrame:
-    """(keys..., value): the most frequent non-NULL value per key, ties to the smallest.
+def kpi_table(enriched: DataFrame, keys: tuple = ()) -> DataFrame:
+    """The six KPIs per key (or once for all rows), from a single pass over the rows.
 
-    Values are counted by a grouped aggregation and the winner is picked by a window
-    limited to one row, which Spark applies inside each task before the final shuffle; so
-    no task gathers all distinct values, however many there are.
+    Each row contributes four (kind, value) entries: the row itself (with its minimum
+    years and remote flag), its company, its role title and its location. One grouped
+    aggregation by (keys, kind, value), combined map-side, yields everything: rows and sums
+    from the row entries, distinct companies as the number of company groups, and the most
+    frequent role and location (ties to the smallest value) as the group with the largest
+    count. No task holds all distinct values, and the join behind ``enriched`` runs once.
     """
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    null_text = F.lit(None).cast("string")
+    null_long = F.lit(None).cast("bigint")
+    remote = F.lower(F.col("workplace_type")).contains("remote")
+
+    def entry(kind, value, years=null_long, flag=null_long):
+        return F.struct(F.lit(kind).alias("kind"), value.alias("value"), years.alias("years"),
+                        flag.alias("remote"))
+
+    entries = F.array(
+        entry("row", null_text, F.col("required_qualifications.experience_years_min"),
+              F.when(remote, F.lit(1)).otherwise(F.lit(0)).cast("bigint")),
+        entry("company", F.col("company_name")),
+        entry("role", F.col("job_summary.role_title")),
+        entry("location", F.col("location")),
+    )
+    kind = F.col("kind")
+    groups = (
+        enriched.select(*keys, F.inline(entries))
+        .where((kind == "row") | F.col("value").isNotNull())
+        .groupBy(*keys, "kind", "value")
+        .agg(F.count(F.lit(1)).alias("c"), F.sum("years").alias("years_sum"),
+             F.count("years").alias("years_n"), F.sum("remote").alias("remote_n"))
+    )
+    is_row = kind == "row"
+
+    def most_frequent(which):
+        pick = kind == which
+        return F.min_by(F.when(pick, F.col("value")),
+                        F.when(pick, F.struct((-F.col("c")).alias("c"), F.col("value"))))
+
+    total = F.coalesce(F.sum(F.when(is_row, F.col("c"))), F.lit(0))
+    years_n = F.sum(F.when(is_row, F.col("years_n")))
+    mean = F.sum(F.when(is_row, F.col("years_sum"))).cast("double") / years_n
+    remote_n = F.sum(F.when(is_row, F.col("remote_n")))
+    return groups.groupBy(*keys).agg(
+        total.cast("bigint").alias("total_jobs"),
+        F.count_if(kind == "company").cast("bigint").alias("unique_companies"),
+        F.when(years_n > 0, _round_tenth(mean)).alias("avg_min_experience"),
+        most_frequent("role").alias("common_role"),
+        most_frequent("location").alias("common_location"),
+        F.when(total > 0, _round_tenth(F.lit(100.0) * remote_n / total)).alias(
+            "remote_percentage"),
     )
-    w = Window.partitionBy(*keys).orderBy(F.desc("_c"), F.asc("_v"))
-    return counts.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
-        *keys, F.col("_v").alias("value"))
 
 
 def kpis(enriched: DataFrame) -> DataFrame:
     """One row of the six KPIs; empty input gives 0, 0 and NULL for the rest."""
-    modes = {name: most_frequent(enriched, value).select("value").scalar()
-             for name, value in MODE_KPIS}
-    return enriched.agg(*kpi_aggregates()).select(
-        *[(modes[c].alias(c) if c in modes else F.col(c)) for c in KPI_COLUMNS])
+    return kpi_table(enriched).select(*KPI_COLUMNS)
 
 
 def latest_date_text(staging: DataFrame) -> DataFrame:
@@ -121,15 +139,9 @@ def kpi_summary(staging: DataFrame, labels: DataFrame) -> DataFrame:
 
 def kpis_by_date(staging: DataFrame, labels: DataFrame) -> DataFrame:
     """The KPI record for every staged day; a day with no labelled posting gives 0, 0, NULLs."""
-    enriched = enrich(staging, labels)
-    per_day = enriched.groupBy("ingestionDate").agg(*kpi_aggregates())
+    per_day = kpi_table(enrich(staging, labels), ("ingestionDate",))
     days = staging.select("ingestionDate").distinct()
-    out = days.join(per_day, "ingestionDate", "left")
-    for name, value in MODE_KPIS:
-        winners = most_frequent(enriched, value, ("ingestionDate",)).withColumnRenamed(
-            "value", name)
-        out = out.join(winners, "ingestionDate", "left")
-    return out.select(
+    return days.join(per_day, "ingestionDate", "left").select(
         "ingestionDate",
         F.coalesce("total_jobs", F.lit(0)).cast("bigint").alias("total_jobs"),
         F.coalesce("unique_companies", F.lit(0)).cast("bigint").alias("unique_companies"),
