@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the vocabulary check returns."""
+"""SQL (DuckDB dialect) stating independently what the vocabulary check returns."""
 
 _CLOSED = [
     "job_summary.role_seniority",

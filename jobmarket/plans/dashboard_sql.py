@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the dashboard queries return.
+"""SQL (DuckDB dialect) stating independently what the dashboard queries return.
 
 Each constant reads the warehouse tables registered as views under their own names and is
 used by the test-suite to check the Spark plans against an independent engine.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the snapshot-loading and staging queries return.
+"""SQL (DuckDB dialect) stating independently what the snapshot-loading and staging queries return.
 
 Each constant reads the tables registered as views under their own names; the test-suite runs
 them on an independent engine and compares the Spark plans' rows with theirs.

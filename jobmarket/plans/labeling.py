@@ -118,9 +118,9 @@ def run_incremental_label(spark: SparkSession, root: str, backend_factory=Templa
     stored = spark.read.parquet(f"{run_dir}/responses")
     stored.write.mode("append").parquet(table_path(out_root, "model_responses"))
     LB.classified(stored).write.parquet(f"{run_dir}/classified")
-    judged = spark.read.parquet(f"{run_dir}/classified")
+    classified_answers = spark.read.parquet(f"{run_dir}/classified")
     LB.accepted_labels(stored).write.parquet(f"{run_dir}/labels")
-    LB.rejected_responses(judged).write.parquet(f"{run_dir}/rejects")
+    LB.rejected_responses(classified_answers).write.parquet(f"{run_dir}/rejects")
     new_labels = spark.read.parquet(f"{run_dir}/labels")
     new_labels.write.mode("append").parquet(table_path(out_root, "job_labels"))
     spark.read.parquet(f"{run_dir}/rejects").write.mode("append").parquet(

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the pending-label queries return."""
+"""SQL (DuckDB dialect) stating independently what the pending-label queries return."""
 
 PENDING_JOB_IDS_SQL = """
 SELECT DISTINCT job_id FROM staging_postings

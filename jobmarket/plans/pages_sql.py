@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the crawl queries return."""
+"""SQL (DuckDB dialect) stating independently what the crawl queries return."""
 
 _FIRST = """
 WITH ranked AS (

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python versions of their rules run
+"""Queries not stated in SQL, checked against plain-Python versions of their rules run
 over the same tables."""
 
 import json

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows and columns as that SQL run on DuckDB,
+"""Every query stated in SQL returns the same rows and columns as that SQL run on DuckDB,
 on the regular tables and on the small table set full of NULLs, repeats and repeated keys."""
 
 import os
@@ -66,7 +66,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, sf_small, odd_dir, folder_name, query, sql):
+def test_matches_sql_statement(spark, sf_small, odd_dir, folder_name, query, sql):
     folder = sf_small if folder_name == "sf0.01" else odd_dir
     if not os.path.isdir(folder):
         pytest.skip(f"{folder} missing")
