@@ -200,3 +200,32 @@ def normalized_facet_report(enriched: DataFrame, vocabulary: DataFrame,
     empty = F.array().cast("array<string>")
     values = [map_list(F.coalesce(F.col(p), empty), maps[p]) for _, _, p in listed]
     return facet_report(enriched, listed, values=values)
+
+
+def skill_share_by_week(staging: DataFrame, labels: DataFrame,
+                        vocabulary: DataFrame) -> DataFrame:
+    """Per ISO week and standard skill: how many of the week's labelled postings name it,
+    and their share of all the week's labelled postings.
+
+    A posting counts once per week however many days it was staged; skills are the
+    standard names of ``normalize_tech_names``, so spelling variants count together. The
+    week is identified by its Monday. Each step is a grouped aggregation or a join on
+    job_id, so the work grows with the data and no task sees a whole week.
+    """
+    week = F.date_trunc("week", F.col("ingestionDate")).cast("date")
+    postings = (
+        staging.select(week.alias("week_start"), "job_id").distinct()
+        .join(labels.select("job_id").where(F.col("job_id").isNotNull()).distinct(),
+              "job_id", "left_semi")
+    )
+    totals = postings.groupBy("week_start").agg(F.count(F.lit(1)).alias("labelled_postings"))
+    skills = normalize_tech_names(labels, vocabulary)
+    named = (
+        postings.join(skills, "job_id")
+        .groupBy("week_start", "path", "item").agg(F.count(F.lit(1)).alias("postings"))
+    )
+    return named.join(totals, "week_start").select(
+        "week_start", "path", "item", F.col("postings").cast("bigint").alias("postings"),
+        F.col("labelled_postings").cast("bigint").alias("labelled_postings"),
+        (F.col("postings") / F.col("labelled_postings")).alias("share"),
+    )

@@ -60,3 +60,9 @@ def run_clean_labels(spark: SparkSession, root: str, out_root: str) -> dict:
 
 def default_out_root(spark: SparkSession, job: str) -> str:
     return new_run_dir(spark, job)
+
+
+def skill_share_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return C.skill_share_by_week(tables.staging_postings(spark, root),
+                                 tables.job_labels(spark, root),
+                                 tables.label_vocabulary(spark, root))

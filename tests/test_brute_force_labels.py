@@ -258,3 +258,29 @@ def test_job_lookup_opens_an_existing_posting(spark, sf_small):
     assert len(row) == 1 and row[0].job_id == some.job_id
     assert dashboard.job_lookup(spark, sf_small, "/job/123").count() == 0
     assert dashboard.job_lookup(spark, sf_small, "/jobs/").count() == 0
+
+
+def test_skill_share_by_week(spark, sf_small):
+    lookup, paths = vocabulary_lookup(sf_small)
+    skills = defaultdict(set)
+    labelled = set()
+    for r in table(sf_small, "job_labels"):
+        if r["job_id"] is None:
+            continue
+        labelled.add(r["job_id"])
+        for path in paths:
+            for item in mapped(path, get(r, path), lookup):
+                skills[r["job_id"]].add((path, item))
+    weeks = defaultdict(set)
+    for s in table(sf_small, "staging_postings"):
+        if s["job_id"] in labelled:
+            d = s["ingestionDate"]
+            weeks[d - datetime.timedelta(days=d.weekday())].add(s["job_id"])
+    want = {}
+    for week, ids in weeks.items():
+        counts = Counter(pair for jid in ids for pair in skills[jid])
+        for (path, item), n in counts.items():
+            want[(week, path, item)] = (n, len(ids))
+    got = {(r.week_start, r.path, r.item): (r.postings, r.labelled_postings)
+           for r in cleaning.skill_share_by_week(spark, sf_small).collect()}
+    assert got == want
