@@ -66,10 +66,14 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema=None) -> DataFra
 
 
 def write_staging(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write staging rows partitioned by day, clustered by job_id inside each file."""
+    """Write staging rows partitioned by day, clustered by job_id inside each file.
+
+    Rows are range-partitioned on (ingestionDate, job_id), so one day's rows (a whole load)
+    are written by many tasks in parallel, each file holding a contiguous range of ids.
+    """
     (
         df.select(*STAGING_COLUMNS)
-        .repartition("ingestionDate")
+        .repartitionByRange("ingestionDate", "job_id")
         .sortWithinPartitions("ingestionDate", "job_id")
         .write.mode(mode).partitionBy("ingestionDate").parquet(path)
     )
