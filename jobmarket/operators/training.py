@@ -22,10 +22,25 @@ DEFAULT_SYSTEM_PROMPT = (
 MAX_TOKENS = 5120
 
 
+# Control characters written as \u00XX escapes whose hex digits include a letter; Python's
+# JSON writer spells those letters in lower case.
+_HEX_LETTER_ESCAPES = ["0B", "0E", "0F", "1A", "1B", "1C", "1D", "1E", "1F"]
+
+
+def _lower_hex_escapes(text: Column) -> Column:
+    out = text
+    for code in _HEX_LETTER_ESCAPES:
+        # Only a \u preceded by an even number of backslashes is an escape.
+        out = F.regexp_replace(out, r"(?<!\\)((?:\\\\)*)\\u00" + code,
+                               "$1\\\\u00" + code.lower())
+    return out
+
+
 def _json_string(s: Column) -> Column:
     # to_json of a one-element array gives the escaped, quoted string between brackets.
-    return F.when(s.isNotNull(),
-                  F.regexp_extract(F.to_json(F.array(s)), r"(?s)^\[(.*)\]$", 1))
+    quoted = F.regexp_extract(F.to_json(F.array(s)), r"(?s)^\[(.*)\]$", 1)
+    fixed = F.when(quoted.contains("\\u00"), _lower_hex_escapes(quoted)).otherwise(quoted)
+    return F.when(s.isNotNull(), fixed)
 
 
 def json_value(dtype: T.DataType, col: Column) -> Column:

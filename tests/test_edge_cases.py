@@ -236,3 +236,13 @@ def test_drop_loaded_rows_keeps_nulls_and_repeats(spark):
                  L.drop_loaded_rows(batch, staging).collect())
     assert got == [("", "2025-05-01"), ("1", "2025-05-02"), ("2", "2025-05-01"),
                    ("2", "2025-05-01"), ("3", "None")]
+
+
+def test_answer_strings_are_written_as_python_json(spark):
+    from jobmarket.operators.training import json_value
+    from pyspark.sql import types as T
+    values = ["a\x1fb", "x\\u001Fy", "tab\there", 'q"uote', "é\x0b", "\\\x1e", "", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
+    got = [r.o for r in df.select("i", json_value(T.StringType(), F.col("s")).alias("o"))
+           .orderBy("i").collect()]
+    assert got == [json.dumps(v, ensure_ascii=False) for v in values]
