@@ -22,9 +22,6 @@ from jobmarket.functions.json import (
 from jobmarket.functions.labels import conformed_label_columns, label_text
 from jobmarket.schemas import LABEL_BODY_SCHEMA, LABEL_STRUCTS, LEGACY_NULL_TEXTS
 
-OUTCOMES = ["ok", "skipped", "model_error", "invalid_json", "schema_error"]
-
-
 def has_text(col: Column) -> Column:
     """Not NULL and holding at least one non-white-space character (Unicode)."""
     return col.isNotNull() & col.rlike(r"(?U)\S")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from jobmarket.operators import cleaning as C
 from jobmarket.operators import dashboard as D
 from jobmarket.schemas import LABEL_SCHEMA
-from jobmarket.session import new_run_dir
 from jobmarket.sources import tables
 
 
@@ -58,10 +57,6 @@ def run_clean_labels(spark: SparkSession, root: str, out_root: str) -> dict:
     }
 
 
-def default_out_root(spark: SparkSession, job: str) -> str:
-    return new_run_dir(spark, job)
-
-
 def skill_share_by_week(spark: SparkSession, root: str) -> DataFrame:
     return C.skill_share_by_week(tables.staging_postings(spark, root),
                                  tables.job_labels(spark, root),

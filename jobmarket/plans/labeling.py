@@ -143,14 +143,6 @@ def incremental_label_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- the offline labeller ----------------------------------------------------------------
 
-def _array_paths(schema: T.StructType, prefix: str = ""):
-    for f in schema.fields:
-        path = f"{prefix}{f.name}"
-        if isinstance(f.dataType, T.StructType):
-            yield from _array_paths(f.dataType, path + ".")
-        elif isinstance(f.dataType, T.ArrayType):
-            yield path
-
 
 def offline_labels(staging: DataFrame, labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Label records for pending ids from the vocabulary and the stated years.

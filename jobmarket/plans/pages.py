@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.operators import crawl as CR
-from jobmarket.operators import load as L
 from jobmarket.operators import pages as P
 from jobmarket.schemas import POSTING_COLUMNS, SNAPSHOT_PREFIX, SNAPSHOT_SUFFIX
 from jobmarket.session import new_run_dir
@@ -102,8 +101,3 @@ def run_crawl_capture(spark: SparkSession, sightings: DataFrame, out_dir: str,
     CR.crawl_summary(sightings, max_pages).write.mode("overwrite").parquet(
         f"{out_dir}/crawl_summary.parquet")
     return spark.read.parquet(f"{out_dir}/crawl_summary.parquet")
-
-
-def snapshot_rows_of(spark: SparkSession, snapshots: DataFrame) -> DataFrame:
-    """Snapshot rows dated by their file names (for inspection)."""
-    return L.dated_rows(snapshots)

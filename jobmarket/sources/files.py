@@ -24,7 +24,8 @@ def read_page_files(spark: SparkSession, folder: str, recursive: bool = True) ->
     return (
         spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
         .load(folder)
-        .select("path", "modification_time", "length", "content")
+        .select("path", F.col("modificationTime").alias("modification_time"), "length",
+                "content")
     )
 
 
@@ -46,13 +47,6 @@ def read_snapshots(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 def read_parquet_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The table at ``path``, or None when the path does not exist; other errors raise.
     With ``schema`` a folder that exists but holds no data file reads as empty."""

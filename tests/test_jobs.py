@@ -1,12 +1,12 @@
 """Jobs that write: their outputs read back, and a second run adds nothing."""
 
 import json
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from jobmarket.operators import labeling as LB
 from jobmarket.plans import cleaning, exports, ingest, labeling, pages
 from jobmarket.sources import tables
 
@@ -141,3 +141,24 @@ def test_label_run_summary_counts(spark, sf_small):
     stored = tables.model_responses(spark, sf_small)
     assert row.ok + row.skipped + row.model_errors + row.invalid_json + row.schema_errors \
         == stored.count()
+
+
+def test_file_readers_shape_pages_and_snapshots(spark):
+    from jobmarket.operators.pages import scan_html_pages
+    from jobmarket.sources.files import read_page_files, read_snapshots
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = f"{root}/landing/2025-05-01"
+    os.makedirs(day)
+    # Made-up captured files: a page, a log line and bytes that are not UTF-8.
+    for name, body in (("a.html", b"<html><h1>x</h1></html>"), ("b.log", b"done"),
+                       ("c.htm", b"\xff\xfe")):
+        with open(f"{day}/{name}", "wb") as fh:
+            fh.write(body)
+    files = read_page_files(spark, f"{root}/landing")
+    got = {r.source_file: r.status for r in scan_html_pages(files).collect()}
+    assert got == {"a.html": "ok", "c.htm": "not_utf8"}
+    rows = spark.createDataFrame([("1", "T")], "job_id string, job_title string")
+    rows.write.parquet(f"{root}/raw/jobboard_scrap_2025-05-02.parquet")
+    snaps = read_snapshots(spark, f"{root}/raw/*.parquet").collect()
+    assert [(r.job_id, r.job_title, r.company_name) for r in snaps] == [("1", "T", None)]
+    assert snaps[0].snapshot_path.endswith("/raw/jobboard_scrap_2025-05-02.parquet")
