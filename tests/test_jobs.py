@@ -162,3 +162,37 @@ def test_file_readers_shape_pages_and_snapshots(spark):
     snaps = read_snapshots(spark, f"{root}/raw/*.parquet").collect()
     assert [(r.job_id, r.job_title, r.company_name) for r in snaps] == [("1", "T", None)]
     assert snaps[0].snapshot_path.endswith("/raw/jobboard_scrap_2025-05-02.parquet")
+
+
+def test_union_batches_aligns_by_name(spark):
+    from jobmarket.operators.load import union_batches
+    a = spark.createDataFrame([("1", "T", "x.html")], "job_id string, job_title string, source_file string")
+    b = spark.createDataFrame([("Acme", "2"), ("Acme", "2")], "company_name string, job_id string")
+    out = union_batches([a, b])
+    assert out.columns[:3] == ["job_id", "job_title", "company_name"]
+    got = sorted((r.job_id, r.job_title, r.company_name, r.source_file) for r in out.collect())
+    assert got == [("1", "T", None, "x.html"), ("2", None, "Acme", None), ("2", None, "Acme", None)]
+
+
+def test_label_export_writes_utf8_json_lines(spark, warehouse):
+    out = f"{warehouse}/export"
+    labeling.write_label_export(spark, warehouse, out)
+    lines = []
+    for name in sorted(os.listdir(out)):
+        if name.endswith(".json"):
+            with open(f"{out}/{name}", encoding="utf-8") as fh:
+                lines += [json.loads(x) for x in fh if x.strip()]
+    stored = tables.job_labels(spark, warehouse)
+    assert len(lines) == stored.count()
+    assert all(list(x) == stored.columns for x in lines)
+    assert all("benefits" in x and x["benefits"] is None or isinstance(x["benefits"], dict)
+               for x in lines)
+
+
+def test_crawl_capture_job_writes_pages_and_counts(spark, warehouse):
+    sightings = tables.card_sightings(spark, warehouse)
+    counts = pages.run_crawl_capture(spark, sightings, f"{warehouse}/crawl")
+    captured = spark.read.parquet(f"{warehouse}/crawl/captured_pages.parquet")
+    assert captured.count() == pages.first_seen_jobs(spark, warehouse).count()
+    totals = counts.select("run_id", "distinct_ids").distinct().collect()
+    assert sum(r.distinct_ids for r in totals) == captured.count()
