@@ -1,6 +1,7 @@
 """Rules checked on generated odd strings: each case draws a few hundred inputs, evaluates
 them in one Spark job and compares with a plain-Python version of the rule."""
 
+import datetime
 import json
 import re
 
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from jobmarket.operators.cleaning import clean_text
 from jobmarket.operators.crawl import clean_name_part
 from jobmarket.operators.json_records import scan_json_records
+from jobmarket.operators.labeling import parse_label_json
 from jobmarket.operators.pages import extract_job_id
+from jobmarket.schemas import LABEL_BODY_SCHEMA
 
 LINK_ALPHABET = "0123456789/?=&-abjosvwiepnrtu٣٤"
 CASES = settings(max_examples=3, deadline=None)
@@ -97,3 +100,38 @@ def test_single_object_rule(spark, texts):
                                "source_file string, json string")
     got = {r.source_file: r.n_keys for r in scan_json_records(df).collect()}
     assert [got[str(i)] for i in range(len(texts))] == [python_single_object(t) for t in texts]
+
+
+def _field_values():
+    leaf = st.one_of(st.none(), st.text(max_size=4), st.integers(-3, 3), st.floats(0, 5),
+                     st.booleans(), st.lists(st.one_of(st.none(), st.text(max_size=3)),
+                                             max_size=2),
+                     st.lists(st.integers(0, 3), min_size=1, max_size=2))
+    return leaf
+
+
+def _label_like(schema):
+    from pyspark.sql import types as T
+
+    fields = {}
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StructType):
+            fields[f.name] = st.one_of(st.none(), _label_like(f.dataType), _field_values())
+        else:
+            fields[f.name] = _field_values()
+    return st.fixed_dictionaries({}, optional=fields)
+
+
+@CASES
+@given(st.lists(st.tuples(_label_like(LABEL_BODY_SCHEMA),
+                          st.sampled_from(["", " ", "x", "```", "}", "]"])),
+                min_size=150, max_size=200))
+def test_answer_classification_rule(spark, answers):
+    from tests.test_brute_force import outcome_of
+    raws = [json.dumps(body) + tail for body, tail in answers]
+    raws += ["", "null", "[]", '{"job_summary": {"role_title": "A"}', "```json\n{}\n```"]
+    df = spark.createDataFrame(
+        [(str(i), "ok", r, datetime.datetime(2025, 1, 1)) for i, r in enumerate(raws)],
+        "job_id string, status string, raw string, responded_at timestamp")
+    got = {r.job_id: r.outcome for r in parse_label_json(df).collect()}
+    assert [got[str(i)] for i in range(len(raws))] == [outcome_of("ok", r) for r in raws]
