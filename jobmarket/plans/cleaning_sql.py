@@ -1,4 +1,6 @@
-"""SQL (DuckDB dialect) stating independently what the vocabulary check returns."""
+"""SQL (DuckDB dialect) stating independently what the cleaning queries return."""
+
+from jobmarket.plans.labeling_sql import WS
 
 _CLOSED = [
     "job_summary.role_seniority",
@@ -18,3 +20,83 @@ WHERE value IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM label_vocabulary t WHERE t.path = v.path AND t.term = v.value)
 GROUP BY path, value
 """
+
+CLEAN_TEXT_SQL = rf"""
+SELECT job_title,
+  trim(regexp_replace(
+         regexp_replace(lower(job_title), '[^\p{{L}}\p{{Nd}}{WS}+#.]', ' ', 'g'),
+         '[{WS}]+', ' ', 'g')) AS clean_title
+FROM (SELECT DISTINCT job_title FROM staging_postings WHERE job_title IS NOT NULL)
+"""
+
+STANDARDIZE_LOCATIONS_SQL = rf"""
+WITH items AS (
+  SELECT job_id, unnest(location_and_work_model.locations) AS raw FROM job_labels
+  WHERE job_id IS NOT NULL
+),
+spaced AS (
+  SELECT job_id, regexp_replace(regexp_replace(raw, '^[{WS}]+|[{WS}]+$', '', 'g'),
+                                '[{WS}]+', ' ', 'g') AS t
+  FROM items WHERE raw IS NOT NULL
+)
+SELECT DISTINCT job_id,
+  array_to_string(list_transform(string_split(t, ' '),
+                                 lambda w: upper(w[1]) || lower(w[2:])), ' ') AS location
+FROM spaced WHERE t <> ''
+"""
+
+_LIST_PATHS = [
+    "company_information.company_values_keywords",
+    "location_and_work_model.flexibility",
+    "location_and_work_model.locations",
+] + [
+    f"required_qualifications.technical_skills.programming_languages.{f}" for f in (
+        "general_purpose", "scripting_frontend", "query", "data_ml_libs", "platform_runtime",
+        "configuration", "other_specialized")
+] + [
+    f"required_qualifications.technical_skills.{f}" for f in (
+        "cloud_services_tools", "cloud_platforms", "database_technologies")
+] + [
+    f"required_qualifications.technical_skills.data_architecture_concepts.{f}" for f in (
+        "data_modeling", "data_storage_paradigms", "etl_elt_pipelines",
+        "data_governance_quality", "architecture_patterns", "big_data_concepts",
+        "cloud_data_architecture", "ml_ai_data_concepts", "core_principles_optimization")
+] + [
+    f"required_qualifications.technical_skills.{f}" for f in (
+        "etl_integration_tools", "data_visualization_bi_tools", "devops_mlops_ci_cd_tools",
+        "orchestration_workflow_tools", "other_tools")
+] + [
+    "required_qualifications.methodologies_practices",
+    "required_qualifications.soft_skills_keywords",
+    "preferred_qualifications.skills_keywords",
+    "role_context.collaboration_with",
+    "role_context.key_responsibilities",
+    "benefits.learning_platforms",
+    "benefits.other_benefits_keywords",
+]
+
+_ITEMS = "\nUNION ALL\n".join(
+    f"SELECT job_id, '{p}' AS path, unnest({p}) AS raw FROM job_labels WHERE job_id IS NOT NULL"
+    for p in _LIST_PATHS
+)
+
+_CLOSED_IN = ", ".join(f"'{p}'" for p in _CLOSED)
+
+NORMALIZE_TECH_NAMES_SQL = rf"""
+WITH forms AS (
+  SELECT path, term, term AS form FROM label_vocabulary WHERE path NOT IN ({_CLOSED_IN})
+  UNION
+  SELECT path, term, alias AS form FROM label_vocabulary
+  WHERE path NOT IN ({_CLOSED_IN}) AND alias IS NOT NULL
+),
+lookup AS (SELECT path, lower(form) AS key, lower(min(term)) AS standard FROM forms
+           WHERE form <> '' GROUP BY 1, 2),
+items AS ({_ITEMS}),
+trimmed AS (
+  SELECT job_id, path, regexp_replace(raw, '^[{WS}]+|[{WS}]+$', '', 'g') AS t
+  FROM items WHERE raw IS NOT NULL AND path IN (SELECT path FROM forms)
+)
+SELECT DISTINCT t.job_id, t.path, coalesce(l.standard, t.t) AS item
+FROM trimmed t LEFT JOIN lookup l ON l.path = t.path AND l.key = lower(t.t)
+WHERE t.t <> ''
+"""

@@ -1,4 +1,7 @@
-"""SQL (DuckDB dialect) stating independently what the pending-label queries return."""
+"""SQL (DuckDB dialect) stating independently what the labelling queries return."""
+
+from jobmarket.operators.labeling import label_prompt
+from jobmarket.schemas import LABEL_STRUCTS
 
 PENDING_JOB_IDS_SQL = """
 SELECT DISTINCT job_id FROM staging_postings
@@ -10,3 +13,84 @@ FETCH_PENDING_DESCRIPTIONS_SQL = f"""
 SELECT job_id, ingestionDate, job_description FROM staging_postings
 WHERE job_id IN ({PENDING_JOB_IDS_SQL})
 """
+
+# Unicode white space, spelled out (the SQL engine's \s is ASCII only).
+WS = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+_LABEL_STRUCT = "{" + ", ".join(f"'{s}': {s}" for s in LABEL_STRUCTS) + "}"
+
+NEWEST_DESCRIPTIONS = rf"""
+newest AS (
+  SELECT job_id, job_description FROM (
+    SELECT job_id, job_description, row_number() OVER (
+      PARTITION BY job_id
+      ORDER BY ingestionDate DESC, source_file ASC NULLS LAST, job_description ASC) AS rn
+    FROM staging_postings
+    WHERE job_id IS NOT NULL AND job_id NOT IN ('', 'None', 'nan')
+      AND regexp_matches(job_description, '[^{WS}]')
+  ) WHERE rn = 1
+)
+"""
+
+DUPLICATE_LABEL_REPORT_SQL = f"""
+WITH l AS (
+  SELECT job_id, to_json({_LABEL_STRUCT})::VARCHAR AS t FROM job_labels WHERE job_id IS NOT NULL
+)
+SELECT job_id, count(*)::BIGINT AS label_rows, count(DISTINCT t)::BIGINT AS distinct_labels
+FROM l GROUP BY job_id HAVING count(*) >= 2
+"""
+
+EXPORT_LABELS_JSON_SQL = (
+    "SELECT job_id, to_json(" + _LABEL_STRUCT[:-1] + ", 'job_id': job_id})::VARCHAR AS json "
+    "FROM job_labels"
+)
+
+_YEAR_FORMS = [
+    r"([0-9]+)-([0-9]+){s}years", r"([0-9]+){s}to{s}([0-9]+){s}years",
+    r"between{s}([0-9]+){s}and{s}([0-9]+){s}years", r"entre{s}([0-9]+){s}e{s}([0-9]+){s}anos",
+    r"([0-9]+)\+{s}years", r"([0-9]+)\+{s}anos", r"at{s}least{s}([0-9]+){s}years",
+    r"minimum{s}([0-9]+){s}years", r"pelo{s}menos{s}([0-9]+)", r"al{s}menos{s}([0-9]+){s}años",
+]
+_YEARS = "(?i)" + "|".join("(?:" + f.format(s=f"[{WS}]+") + ")" for f in _YEAR_FORMS)
+
+EXTRACT_EXPERIENCE_YEARS_SQL = f"""
+WITH {NEWEST_DESCRIPTIONS},
+m AS (
+  SELECT job_id, nullif(regexp_extract(job_description, '{_YEARS}', 0), '') AS matched
+  FROM newest
+),
+n AS (SELECT job_id, matched, regexp_extract_all(matched, '[0-9]+') AS nums FROM m)
+SELECT job_id, TRY_CAST(nums[1] AS BIGINT) AS years_min,
+       CASE WHEN len(nums) >= 2 THEN TRY_CAST(nums[2] AS BIGINT) END AS years_max,
+       matched AS matched_text
+FROM n
+"""
+
+_PROMPT = label_prompt().replace("'", "''")
+
+BUILD_LABEL_PROMPT_SQL = f"""
+WITH {NEWEST_DESCRIPTIONS},
+pending AS ({PENDING_JOB_IDS_SQL})
+SELECT job_id, '{_PROMPT}' || job_description AS prompt
+FROM newest WHERE job_id IN (SELECT job_id FROM pending)
+"""
+
+SCAN_JSON_RECORDS_SQL = r"""
+WITH t AS (
+  SELECT source_file,
+         regexp_replace(regexp_replace(json, '^\x{FEFF}', ''), '^[ \t\n\r]+|[ \t\n\r]+$', '',
+                        'g') AS text
+  FROM json_files
+),
+k AS (
+  SELECT source_file, text,
+         CASE WHEN json_valid(text) AND json_type(text) = 'OBJECT' THEN json_keys(text) END
+           AS keys
+  FROM t
+)
+SELECT source_file,
+       keys IS NOT NULL AND len(keys) = len(list_distinct(keys)) AS accepted,
+       CASE WHEN keys IS NOT NULL AND len(keys) = len(list_distinct(keys))
+            THEN len(keys)::INTEGER END AS n_keys
+FROM k
+"""

@@ -10,6 +10,7 @@ from jobmarket.plans import (
     cleaning_sql,
     dashboard,
     dashboard_sql,
+    exports,
     ingest,
     ingest_sql,
     labeling,
@@ -61,6 +62,15 @@ CASES = [
     (pages.page_file_name, pages_sql.PAGE_FILE_NAME_SQL),
     (pages.crawl_capture_job, pages_sql.CRAWL_CAPTURE_SQL),
     (cleaning.validate_vocabularies, cleaning_sql.VALIDATE_VOCABULARIES_SQL),
+    (cleaning.clean_text, cleaning_sql.CLEAN_TEXT_SQL),
+    (cleaning.normalize_tech_names, cleaning_sql.NORMALIZE_TECH_NAMES_SQL),
+    (exports.scan_json_records, labeling_sql.SCAN_JSON_RECORDS_SQL),
+    (exports.dashboard_refresh_job, dashboard_sql.KPI_SUMMARY_SQL),
+    (cleaning.standardize_locations_dates, cleaning_sql.STANDARDIZE_LOCATIONS_SQL),
+    (labeling.duplicate_label_report, labeling_sql.DUPLICATE_LABEL_REPORT_SQL),
+    (labeling.export_labels_json, labeling_sql.EXPORT_LABELS_JSON_SQL),
+    (labeling.extract_experience_years, labeling_sql.EXTRACT_EXPERIENCE_YEARS_SQL),
+    (labeling.build_label_prompt, labeling_sql.BUILD_LABEL_PROMPT_SQL),
 ]
 
 
