@@ -1,5 +1,6 @@
 """SQL (DuckDB dialect) stating independently what the cleaning queries return."""
 
+from jobmarket.plans.dashboard_sql import FACET_ROWS, facet_title_text
 from jobmarket.plans.labeling_sql import WS
 
 _CLOSED = [
@@ -100,3 +101,77 @@ SELECT DISTINCT t.job_id, t.path, coalesce(l.standard, t.t) AS item
 FROM trimmed t LEFT JOIN lookup l ON l.path = t.path AND l.key = lower(t.t)
 WHERE t.t <> ''
 """
+
+SKILL_SHARE_BY_WEEK_SQL = f"""
+WITH skills AS ({NORMALIZE_TECH_NAMES_SQL}),
+postings AS (
+  SELECT DISTINCT date_trunc('week', ingestionDate)::DATE AS week_start, job_id
+  FROM staging_postings
+  WHERE job_id IN (SELECT job_id FROM job_labels WHERE job_id IS NOT NULL)
+),
+totals AS (SELECT week_start, count(*) AS labelled_postings FROM postings GROUP BY 1),
+named AS (
+  SELECT p.week_start, s.path, s.item, count(*) AS postings
+  FROM postings p JOIN skills s ON p.job_id = s.job_id GROUP BY 1, 2, 3
+)
+SELECT n.week_start, n.path, n.item, n.postings::BIGINT AS postings,
+       t.labelled_postings::BIGINT AS labelled_postings,
+       n.postings / t.labelled_postings AS share
+FROM named n JOIN totals t ON n.week_start = t.week_start
+"""
+
+
+def _facet_rows():
+    return [(i, t, n, p) for i, (t, n, p, listy) in enumerate(FACET_ROWS) if listy]
+
+
+_LATEST = """
+e AS (
+  SELECT row_number() OVER () AS rid, l.*
+  FROM (SELECT * FROM staging_postings
+        WHERE ingestionDate = (SELECT max(ingestionDate) FROM staging_postings)) s
+  JOIN job_labels l ON s.job_id = l.job_id
+)
+"""
+
+
+def _normalized_facets_sql() -> str:
+    rows = _facet_rows()
+    items = "\nUNION ALL\n".join(
+        f"SELECT rid, {i} AS f, '{p}' AS path, unnest({p}) AS raw FROM e" for i, _, _, p in rows)
+    catalogue = ", ".join(
+        f"({i}, '{t}', '{p.split('.')[-1]}', '{facet_title_text(n, p)}', {n})" for i, t, n, p in rows)
+    return f"""
+WITH forms AS (
+  SELECT path, term, term AS form FROM label_vocabulary WHERE path NOT IN ({_CLOSED_IN})
+  UNION
+  SELECT path, term, alias AS form FROM label_vocabulary
+  WHERE path NOT IN ({_CLOSED_IN}) AND alias IS NOT NULL
+),
+lookup AS (SELECT path, lower(form) AS key, lower(min(term)) AS standard FROM forms
+           WHERE form <> '' GROUP BY 1, 2),
+{_LATEST},
+items AS ({items}),
+trimmed AS (
+  SELECT rid, f, path, regexp_replace(raw, '^[{WS}]+|[{WS}]+$', '', 'g') AS t
+  FROM items WHERE raw IS NOT NULL AND path IN (SELECT path FROM forms)
+),
+mapped AS (
+  SELECT DISTINCT x.rid, x.f, coalesce(l.standard, x.t) AS item
+  FROM trimmed x LEFT JOIN lookup l ON l.path = x.path AND l.key = lower(x.t)
+  WHERE x.t <> ''
+),
+counts AS (SELECT f, item, count(*) AS frequency FROM mapped GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY f ORDER BY frequency DESC, item ASC) AS rank
+  FROM counts
+),
+catalogue(f, tab, facet, title, n) AS (VALUES {catalogue})
+SELECT c.tab, c.facet, c.title, r.rank::INTEGER AS rank, r.item,
+       r.frequency::BIGINT AS frequency
+FROM ranked r JOIN catalogue c ON r.f = c.f
+WHERE r.rank <= c.n
+"""
+
+
+NORMALIZED_FACET_REPORT_SQL = _normalized_facets_sql()

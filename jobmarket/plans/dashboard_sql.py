@@ -156,7 +156,7 @@ LEFT JOIN locs l ON l.ingestionDate = d.ingestionDate AND l.rn = 1
 # The dashboard's facets, stated plainly: (tab, n, path). Scalar facets are the staged
 # company name and three label strings; the rest are lists.
 _TS = "required_qualifications.technical_skills"
-_FACET_ROWS = (
+FACET_ROWS = (
     [("General", 15, p, False) for p in (
         "company_name", "job_summary.role_title", "company_information.company_type",
         "job_summary.role_seniority")]
@@ -179,7 +179,7 @@ _FACET_ROWS = (
 )
 
 
-def _title(n, path):
+def facet_title_text(n, path):
     return f"Top {n} " + " ".join(w.capitalize() for w in path.split(".")[-1].split("_"))
 
 
@@ -187,11 +187,11 @@ def _facet_sql(keys: str) -> str:
     items = "\nUNION ALL\n".join(
         (f"SELECT {keys}{i} AS f, unnest({p}) AS item FROM e" if listy
          else f"SELECT {keys}{i} AS f, CAST({p} AS VARCHAR) AS item FROM e")
-        for i, (_, _, p, listy) in enumerate(_FACET_ROWS)
+        for i, (_, _, p, listy) in enumerate(FACET_ROWS)
     )
     catalogue = ", ".join(
-        f"({i}, '{t}', '{p.split('.')[-1]}', '{_title(n, p)}', {n})"
-        for i, (t, n, p, _) in enumerate(_FACET_ROWS)
+        f"({i}, '{t}', '{p.split('.')[-1]}', '{facet_title_text(n, p)}', {n})"
+        for i, (t, n, p, _) in enumerate(FACET_ROWS)
     )
     part = f"{keys}f"
     return f"""

@@ -1,7 +1,11 @@
 """SQL (DuckDB dialect) stating independently what the labelling queries return."""
 
+import json
+
+from pyspark.sql import types as T
+
 from jobmarket.operators.labeling import label_prompt
-from jobmarket.schemas import LABEL_STRUCTS
+from jobmarket.schemas import LABEL_BODY_SCHEMA, LABEL_STRUCTS
 
 PENDING_JOB_IDS_SQL = """
 SELECT DISTINCT job_id FROM staging_postings
@@ -94,3 +98,111 @@ SELECT source_file,
             THEN len(keys)::INTEGER END AS n_keys
 FROM k
 """
+
+
+def _type_checks(schema, prefix: str = "$") -> list[str]:
+    """Per field of the label schema: the JSON value at its path is absent, null or of the
+    field's type (objects for structs, arrays of strings or nulls for lists)."""
+    checks = []
+    for f in schema.fields:
+        path = f"{prefix}.{f.name}"
+        t = f"json_type(t, '{path}')"
+        if isinstance(f.dataType, T.StructType):
+            good = f"{t} = 'OBJECT'"
+            checks += _type_checks(f.dataType, path)
+        elif isinstance(f.dataType, T.ArrayType):
+            good = (f"({t} = 'ARRAY' AND coalesce(list_bool_and(list_transform("
+                    f"json_type(t, '{path}[*]'), lambda x: x IN ('VARCHAR', 'NULL'))), true))")
+        elif isinstance(f.dataType, T.LongType):
+            good = f"{t} IN ('BIGINT', 'UBIGINT')"
+        elif isinstance(f.dataType, T.BooleanType):
+            good = f"{t} = 'BOOLEAN'"
+        else:
+            good = f"{t} = 'VARCHAR'"
+        checks.append(f"({t} IS NULL OR {t} = 'NULL' OR {good})")
+    return checks
+
+
+def _structure(schema) -> str:
+    """The label schema as a JSON structure for json_transform."""
+    def walk(dtype):
+        if isinstance(dtype, T.StructType):
+            return {f.name: walk(f.dataType) for f in dtype.fields}
+        if isinstance(dtype, T.ArrayType):
+            return ["VARCHAR"]
+        if isinstance(dtype, T.LongType):
+            return "BIGINT"
+        if isinstance(dtype, T.BooleanType):
+            return "BOOLEAN"
+        return "VARCHAR"
+    return json.dumps(walk(schema))
+
+
+def _conformed(schema, expr: str) -> str:
+    """A struct expression rebuilding ``expr`` with no NULL struct or list at any depth."""
+    parts = []
+    for f in schema.fields:
+        sub = f"{expr}.{f.name}"
+        if isinstance(f.dataType, T.StructType):
+            value = _conformed(f.dataType, sub)
+        elif isinstance(f.dataType, T.ArrayType):
+            value = f"coalesce({sub}, []::VARCHAR[])"
+        else:
+            value = sub
+        parts.append(f"'{f.name}': {value}")
+    return "{" + ", ".join(parts) + "}"
+
+
+_OUTCOME = f"""
+CASE WHEN status = 'skipped' THEN 'skipped'
+     WHEN status = 'model_error' THEN 'model_error'
+     WHEN t IS NULL OR NOT json_valid(t) THEN 'invalid_json'
+     WHEN json_type(t) <> 'OBJECT' THEN 'invalid_json'
+     WHEN NOT ({' AND '.join(_type_checks(LABEL_BODY_SCHEMA))}) THEN 'schema_error'
+     ELSE 'ok' END
+"""
+
+_ANSWERS = r"""
+answers AS (
+  SELECT job_id, responded_at, status,
+         regexp_replace(raw, '^[ \t\n\r]+|[ \t\n\r]+$', '', 'g') AS t
+  FROM model_responses
+)
+"""
+
+PARSE_LABEL_JSON_SQL = f"WITH {_ANSWERS} SELECT job_id, responded_at, {_OUTCOME} AS outcome FROM answers"
+
+def _conformed_text(prefix: str) -> str:
+    """The conformed label record of the structs under ``prefix``, in its JSON text form."""
+    return "to_json({" + ", ".join(
+        f"'{f.name}': {_conformed(f.dataType, prefix + f.name)}"
+        for f in LABEL_BODY_SCHEMA.fields
+    ) + "})::VARCHAR"
+
+
+CONFORM_LABELS_SQL = f"SELECT job_id, {_conformed_text('l.')} AS label FROM job_labels l"
+
+LABEL_RESPONSES_JOB_SQL = f"""
+WITH {_ANSWERS},
+judged AS (SELECT *, {_OUTCOME} AS outcome FROM answers),
+latest AS (
+  SELECT job_id, arg_max(t, responded_at) AS t FROM judged WHERE outcome = 'ok' GROUP BY job_id
+),
+parsed AS (SELECT job_id, json_transform(t, '{_structure(LABEL_BODY_SCHEMA)}') AS p FROM latest)
+SELECT job_id, {_conformed_text('p.')} AS label FROM parsed
+"""
+
+LABEL_RUN_SUMMARY_SQL = f"""
+WITH outcomes AS ({PARSE_LABEL_JSON_SQL})
+SELECT
+  (SELECT count(*) FROM ({PENDING_JOB_IDS_SQL}))::BIGINT AS ids_pending,
+  (SELECT count(*) FROM ({FETCH_PENDING_DESCRIPTIONS_SQL}))::BIGINT AS rows_fetched,
+  count(*) FILTER (WHERE outcome = 'ok')::BIGINT AS ok,
+  count(*) FILTER (WHERE outcome = 'skipped')::BIGINT AS skipped,
+  count(*) FILTER (WHERE outcome = 'model_error')::BIGINT AS model_errors,
+  count(*) FILTER (WHERE outcome = 'invalid_json')::BIGINT AS invalid_json,
+  count(*) FILTER (WHERE outcome = 'schema_error')::BIGINT AS schema_errors,
+  count(*) FILTER (WHERE outcome <> 'skipped')::BIGINT AS calls,
+  (SELECT count(*) FROM ({LABEL_RESPONSES_JOB_SQL}))::BIGINT AS labelled
+FROM outcomes
+"""

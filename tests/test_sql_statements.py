@@ -64,6 +64,9 @@ CASES = [
     (cleaning.validate_vocabularies, cleaning_sql.VALIDATE_VOCABULARIES_SQL),
     (cleaning.clean_text, cleaning_sql.CLEAN_TEXT_SQL),
     (cleaning.normalize_tech_names, cleaning_sql.NORMALIZE_TECH_NAMES_SQL),
+    (cleaning.skill_share_by_week, cleaning_sql.SKILL_SHARE_BY_WEEK_SQL),
+    (cleaning.normalized_facet_report, cleaning_sql.NORMALIZED_FACET_REPORT_SQL),
+    (labeling.label_run_summary, labeling_sql.LABEL_RUN_SUMMARY_SQL),
     (exports.scan_json_records, labeling_sql.SCAN_JSON_RECORDS_SQL),
     (exports.dashboard_refresh_job, dashboard_sql.KPI_SUMMARY_SQL),
     (cleaning.standardize_locations_dates, cleaning_sql.STANDARDIZE_LOCATIONS_SQL),
@@ -71,6 +74,9 @@ CASES = [
     (labeling.export_labels_json, labeling_sql.EXPORT_LABELS_JSON_SQL),
     (labeling.extract_experience_years, labeling_sql.EXTRACT_EXPERIENCE_YEARS_SQL),
     (labeling.build_label_prompt, labeling_sql.BUILD_LABEL_PROMPT_SQL),
+    (labeling.parse_label_json, labeling_sql.PARSE_LABEL_JSON_SQL),
+    (labeling.conform_labels, labeling_sql.CONFORM_LABELS_SQL),
+    (labeling.label_responses_job, labeling_sql.LABEL_RESPONSES_JOB_SQL),
 ]
 
 
