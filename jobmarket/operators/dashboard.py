@@ -293,20 +293,23 @@ def id_from_job_link(link: str | None) -> str | None:
 
 
 def job_lookup(enriched: DataFrame, link: str) -> DataFrame:
-    """At most one enriched row for a /jobs/<id> link: the match with the smallest source_file."""
+    """At most one enriched row for a /jobs/<id> link: the match with the smallest
+    source_file, then the smallest label text."""
     job_id = id_from_job_link(link)
     if job_id is None:
         return with_label_text(enriched).limit(0)
     return (
         with_label_text(enriched.where(F.col("job_id") == F.lit(job_id)))
-        .orderBy(F.asc_nulls_last("source_file"))
+        .orderBy(F.asc_nulls_last("source_file"), F.asc_nulls_last("label"))
         .limit(1)
     )
 
 
 def first_per_job(enriched: DataFrame) -> DataFrame:
-    """One enriched row per job_id, the one a /jobs/<id> lookup opens (smallest source_file)."""
-    w = Window.partitionBy("job_id").orderBy(F.asc_nulls_last("source_file"))
+    """One enriched row per job_id, the one a /jobs/<id> lookup opens: the smallest
+    source_file, then the smallest label text, so the choice never depends on row order."""
+    w = Window.partitionBy("job_id").orderBy(F.asc_nulls_last("source_file"),
+                                             label_text().asc_nulls_last())
     return enriched.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
 
 

@@ -235,5 +235,61 @@ LATEST_ENRICHED_JOBS_SQL = _LATEST_ENRICHED + f"SELECT {_STAGING_COLS}, {_LABEL_
 JOB_LOOKUP_SQL = _LATEST_ENRICHED + f"""
 SELECT {_STAGING_COLS}, {_LABEL_TEXT} AS label FROM e
 WHERE job_id = '3900000078'
-ORDER BY source_file ASC NULLS LAST LIMIT 1
+ORDER BY source_file ASC NULLS LAST, label ASC NULLS LAST LIMIT 1
+"""
+
+# Unicode white space, spelled out (the SQL engine's \s is ASCII only).
+_WS = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+_TS_ = "required_qualifications.technical_skills"
+
+# The detail page's facts in order: (section, fact, column or label path, kind).
+DETAIL_FACT_ROWS = [
+    ("Job Overview", "Company", "company_name", "text"),
+    ("Job Overview", "Role", "job_summary.role_title", "text"),
+    ("Job Overview", "Seniority", "job_summary.role_seniority", "text"),
+    ("Job Overview", "Employment Type", "employment_type", "text"),
+    ("Job Overview", "Experience Level", "experience_level", "text"),
+    ("Job Overview", "Workplace", "workplace_type", "text"),
+    ("Job Overview", "Locations", "location_and_work_model.locations", "list"),
+    ("Job Overview", "Visa Sponsorship", "job_summary.visa_sponsorship", "bool"),
+    ("Company Details", "Company Type", "company_information.company_type", "text"),
+    ("Company Details", "Company Values", "company_information.company_values_keywords", "list"),
+    ("Qualifications Summary", "Experience Min (Yrs)", "required_qualifications.experience_years_min", "text"),
+    ("Qualifications Summary", "Experience Max (Yrs)", "required_qualifications.experience_years_max", "text"),
+    ("Qualifications Summary", "Education", "required_qualifications.education_requirements", "text"),
+    ("Qualifications Summary", "Key Tech Platforms", f"{_TS_}.cloud_platforms", "list"),
+    ("Qualifications Summary", "Key Languages", f"{_TS_}.programming_languages.general_purpose", "list"),
+    ("Qualifications Summary", "Key Databases", f"{_TS_}.database_technologies", "list"),
+    ("Qualifications Summary", "Methodologies", "required_qualifications.methodologies_practices", "list"),
+    ("Qualifications Summary", "Soft Skills", "required_qualifications.soft_skills_keywords", "list"),
+    ("Qualifications Summary", "Preferred Skills", "preferred_qualifications.skills_keywords", "list"),
+]
+
+
+def _detail_fact(no, section, fact, path, kind):
+    has_text = f"regexp_matches(v, '[^{_WS}]')"
+    if kind == "list":
+        kept = f"list_filter({path}, lambda v: v IS NOT NULL AND {has_text})"
+        return (f"SELECT job_id, '{section}' AS section, {no} AS fact_no, '{fact}' AS fact, "
+                f"unnest(generate_series(0, len({kept}) - 1)) AS item_no, "
+                f"unnest({kept}) AS value FROM first WHERE len({kept}) > 0")
+    value = (f"CASE WHEN {path} THEN 'Yes' WHEN NOT {path} THEN 'No' END" if kind == "bool"
+             else f"CAST({path} AS VARCHAR)")
+    return (f"SELECT job_id, '{section}' AS section, {no} AS fact_no, '{fact}' AS fact, "
+            f"0 AS item_no, v AS value FROM (SELECT job_id, {value} AS v FROM first) "
+            f"WHERE v IS NOT NULL AND {has_text}")
+
+
+JOB_DETAIL_VIEW_SQL = _LATEST_ENRICHED + f"""
+, labelled AS (SELECT *, {_LABEL_TEXT} AS label FROM e),
+first AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_id
+                                 ORDER BY source_file ASC NULLS LAST, label ASC NULLS LAST) AS rn
+    FROM labelled
+  ) WHERE rn = 1
+),
+facts AS ({' UNION ALL '.join(_detail_fact(i, *f) for i, f in enumerate(DETAIL_FACT_ROWS, 1))})
+SELECT job_id, section, fact_no::INTEGER AS fact_no, fact, item_no::INTEGER AS item_no, value
+FROM facts
 """

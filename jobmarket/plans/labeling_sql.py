@@ -206,3 +206,25 @@ SELECT
   (SELECT count(*) FROM ({LABEL_RESPONSES_JOB_SQL}))::BIGINT AS labelled
 FROM outcomes
 """
+
+_CLOSED_PATHS = (
+    "'job_summary.role_seniority', 'company_information.company_type', "
+    "'location_and_work_model.specification_level', 'location_and_work_model.remote_status'"
+)
+
+TAG_SKILLS_SQL = rf"""
+WITH {NEWEST_DESCRIPTIONS},
+forms AS (
+  SELECT path, term, term AS form FROM label_vocabulary WHERE path NOT IN ({_CLOSED_PATHS})
+  UNION
+  SELECT path, term, alias AS form FROM label_vocabulary
+  WHERE path NOT IN ({_CLOSED_PATHS}) AND alias IS NOT NULL AND alias <> ''
+)
+SELECT DISTINCT n.job_id, f.path, f.term
+FROM newest n, forms f
+WHERE regexp_matches(
+  CASE WHEN length(f.form) >= 3 THEN lower(n.job_description) ELSE n.job_description END,
+  '(^|[^\p{{L}}\p{{Nd}}_])'
+    || regexp_escape(CASE WHEN length(f.form) >= 3 THEN lower(f.form) ELSE f.form END)
+    || '($|[^\p{{L}}\p{{Nd}}_])')
+"""

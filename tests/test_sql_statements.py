@@ -30,6 +30,7 @@ CASES = [
     (dashboard.latest_partition, dashboard_sql.LATEST_PARTITION_SQL),
     (dashboard.latest_enriched_jobs, dashboard_sql.LATEST_ENRICHED_JOBS_SQL),
     (dashboard.job_lookup, dashboard_sql.JOB_LOOKUP_SQL),
+    (dashboard.job_detail_view, dashboard_sql.JOB_DETAIL_VIEW_SQL),
     (dashboard.kpi_avg_min_experience, dashboard_sql.KPI_AVG_MIN_EXPERIENCE_SQL),
     (dashboard.kpi_common_role, dashboard_sql.KPI_COMMON_ROLE_SQL),
     (dashboard.kpi_common_location, dashboard_sql.KPI_COMMON_LOCATION_SQL),
@@ -75,6 +76,7 @@ CASES = [
     (labeling.extract_experience_years, labeling_sql.EXTRACT_EXPERIENCE_YEARS_SQL),
     (labeling.build_label_prompt, labeling_sql.BUILD_LABEL_PROMPT_SQL),
     (labeling.parse_label_json, labeling_sql.PARSE_LABEL_JSON_SQL),
+    (labeling.tag_skills, labeling_sql.TAG_SKILLS_SQL),
     (labeling.conform_labels, labeling_sql.CONFORM_LABELS_SQL),
     (labeling.label_responses_job, labeling_sql.LABEL_RESPONSES_JOB_SQL),
 ]
