@@ -1,6 +1,9 @@
 """SQL (DuckDB dialect) stating independently what the cleaning queries return."""
 
+from pyspark.sql import types as T
+
 from jobmarket.plans.dashboard_sql import FACET_ROWS, facet_title_text
+from jobmarket.schemas import LABEL_BODY_SCHEMA
 from jobmarket.plans.labeling_sql import WS
 
 _CLOSED = [
@@ -175,3 +178,53 @@ WHERE r.rank <= c.n
 
 
 NORMALIZED_FACET_REPORT_SQL = _normalized_facets_sql()
+
+
+def _cleaned(schema, expr: str, prefix: str = "") -> str:
+    """The cleaned record: conformed, skill lists mapped to standard names (each once, in
+    order of first occurrence), locations in one spelling (each once, sorted)."""
+    parts = []
+    for f in schema.fields:
+        path = f"{prefix}{f.name}"
+        sub = f"{expr}.{f.name}"
+        if isinstance(f.dataType, T.StructType):
+            value = _cleaned(f.dataType, sub, path + ".")
+        elif path == "location_and_work_model.locations":
+            spelled = (
+                f"list_transform(list_filter(coalesce({sub}, []::VARCHAR[]), lambda v: v IS NOT NULL), "
+                f"lambda v: array_to_string(list_transform(string_split(regexp_replace("
+                f"regexp_replace(v, '^[{WS}]+|[{WS}]+$', '', 'g'), '[{WS}]+', ' ', 'g'), ' '), "
+                f"lambda w: upper(w[1]) || lower(w[2:])), ' '))"
+            )
+            value = f"list_sort(list_distinct(list_filter({spelled}, lambda v: v <> '')))"
+        elif isinstance(f.dataType, T.ArrayType):
+            trimmed = (f"list_transform(list_filter(coalesce({sub}, []::VARCHAR[]), "
+                       f"lambda v: v IS NOT NULL), "
+                       f"lambda v: regexp_replace(v, '^[{WS}]+|[{WS}]+$', '', 'g'))")
+            mapped = (f"list_transform(list_filter({trimmed}, lambda v: v <> ''), "
+                      f"lambda v: coalesce(map_extract_value(lk, '{path}' || chr(0) || lower(v)), v))")
+            value = (f"CASE WHEN '{path}' IN (SELECT path FROM forms) THEN "
+                     f"list_filter({mapped}, lambda v, i: list_position({mapped}, v) = i) "
+                     f"ELSE coalesce({sub}, []::VARCHAR[]) END")
+        else:
+            value = sub
+        parts.append(f"'{f.name}': {value}")
+    return "{" + ", ".join(parts) + "}"
+
+
+CLEAN_LABELS_JOB_SQL = f"""
+WITH forms AS (
+  SELECT path, term, term AS form FROM label_vocabulary WHERE path NOT IN ({_CLOSED_IN})
+  UNION
+  SELECT path, term, alias AS form FROM label_vocabulary
+  WHERE path NOT IN ({_CLOSED_IN}) AND alias IS NOT NULL
+),
+lookup AS (SELECT path || chr(0) || lower(form) AS key, lower(min(term)) AS standard
+           FROM forms WHERE form <> '' GROUP BY 1),
+m AS (SELECT map_from_entries(list({{'k': key, 'v': standard}})) AS lk FROM lookup)
+SELECT l.job_id, to_json({{{', '.join(
+    f"'{f.name}': {_cleaned(f.dataType, 'l.' + f.name, f.name + '.')}"
+    for f in LABEL_BODY_SCHEMA.fields)}}})::VARCHAR AS label
+FROM job_labels l, m
+WHERE l.job_id IS NOT NULL
+"""

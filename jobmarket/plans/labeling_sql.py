@@ -228,3 +228,74 @@ WHERE regexp_matches(
     || regexp_escape(CASE WHEN length(f.form) >= 3 THEN lower(f.form) ELSE f.form END)
     || '($|[^\p{{L}}\p{{Nd}}_])')
 """
+
+
+def _offline_record(schema, prefix: str = "") -> str:
+    """The offline label as a struct expression: lists from the per-path term map ``tags``,
+    the three experience fields from ``y``, every other scalar NULL."""
+    parts = []
+    for f in schema.fields:
+        path = f"{prefix}{f.name}"
+        if isinstance(f.dataType, T.StructType):
+            value = _offline_record(f.dataType, path + ".")
+        elif isinstance(f.dataType, T.ArrayType):
+            value = f"coalesce(tags['{path}'], []::VARCHAR[])"
+        elif f.name == "experience_years_min":
+            value = "y.years_min"
+        elif f.name == "experience_years_max":
+            value = "y.years_max"
+        elif f.name == "experience_description":
+            value = "y.matched_text"
+        elif isinstance(f.dataType, T.LongType):
+            value = "NULL::BIGINT"
+        elif isinstance(f.dataType, T.BooleanType):
+            value = "NULL::BOOLEAN"
+        else:
+            value = "NULL::VARCHAR"
+        parts.append(f"'{f.name}': {value}")
+    return "{" + ", ".join(parts) + "}"
+
+
+OFFLINE_LABEL_JOB_SQL = f"""
+WITH pending AS ({PENDING_JOB_IDS_SQL}),
+years AS ({EXTRACT_EXPERIENCE_YEARS_SQL}),
+found AS ({TAG_SKILLS_SQL}),
+per_path AS (
+  SELECT job_id, path, list_sort(list(DISTINCT term)) AS terms FROM found GROUP BY 1, 2
+),
+per_job AS (
+  SELECT job_id, map_from_entries(list({{'k': path, 'v': terms}})) AS tags
+  FROM per_path GROUP BY 1
+)
+SELECT y.job_id, to_json({{{', '.join(
+    f"'{f.name}': {_offline_record(f.dataType, f.name + '.')}" for f in LABEL_BODY_SCHEMA.fields
+)}}})::VARCHAR AS label
+FROM years y LEFT JOIN per_job p ON p.job_id = y.job_id
+WHERE y.job_id IN (SELECT job_id FROM pending)
+"""
+
+
+def _empty_record(schema) -> str:
+    parts = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StructType):
+            value = _empty_record(f.dataType)
+        elif isinstance(f.dataType, T.ArrayType):
+            value = "[]::VARCHAR[]"
+        elif isinstance(f.dataType, T.LongType):
+            value = "NULL::BIGINT"
+        elif isinstance(f.dataType, T.BooleanType):
+            value = "NULL::BOOLEAN"
+        else:
+            value = "NULL::VARCHAR"
+        parts.append(f"'{f.name}': {value}")
+    return "{" + ", ".join(parts) + "}"
+
+
+# A labelling run with the stand-in template model appends, for every pending id that has
+# a description, the complete label whose lists are empty and scalars null.
+INCREMENTAL_LABEL_JOB_SQL = f"""
+WITH pending AS ({PENDING_JOB_IDS_SQL}), {NEWEST_DESCRIPTIONS}
+SELECT job_id, to_json({_empty_record(LABEL_BODY_SCHEMA)})::VARCHAR AS label
+FROM newest WHERE job_id IN (SELECT job_id FROM pending)
+"""

@@ -77,6 +77,9 @@ CASES = [
     (labeling.build_label_prompt, labeling_sql.BUILD_LABEL_PROMPT_SQL),
     (labeling.parse_label_json, labeling_sql.PARSE_LABEL_JSON_SQL),
     (labeling.tag_skills, labeling_sql.TAG_SKILLS_SQL),
+    (labeling.offline_label_job, labeling_sql.OFFLINE_LABEL_JOB_SQL),
+    (labeling.incremental_label_job, labeling_sql.INCREMENTAL_LABEL_JOB_SQL),
+    (cleaning.clean_labels_job, cleaning_sql.CLEAN_LABELS_JOB_SQL),
     (labeling.conform_labels, labeling_sql.CONFORM_LABELS_SQL),
     (labeling.label_responses_job, labeling_sql.LABEL_RESPONSES_JOB_SQL),
 ]
