@@ -11,6 +11,7 @@ from jobmarket.plans import (
     dashboard,
     dashboard_sql,
     exports,
+    exports_sql,
     ingest,
     ingest_sql,
     labeling,
@@ -70,6 +71,7 @@ CASES = [
     (labeling.label_run_summary, labeling_sql.LABEL_RUN_SUMMARY_SQL),
     (exports.scan_json_records, labeling_sql.SCAN_JSON_RECORDS_SQL),
     (exports.dashboard_refresh_job, dashboard_sql.KPI_SUMMARY_SQL),
+    (exports.build_training_examples, exports_sql.BUILD_TRAINING_EXAMPLES_SQL),
     (cleaning.standardize_locations_dates, cleaning_sql.STANDARDIZE_LOCATIONS_SQL),
     (labeling.duplicate_label_report, labeling_sql.DUPLICATE_LABEL_REPORT_SQL),
     (labeling.export_labels_json, labeling_sql.EXPORT_LABELS_JSON_SQL),
