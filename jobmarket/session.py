@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,12 +53,17 @@ def build_session(app_name: str = "jobmarket", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder; a job that needs a
-    work folder fails clearly when neither is set rather than falling back to local disk.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder. A session running
+    in local mode (one machine) without either gets a fresh scratch folder; on a cluster a
+    job that needs a work folder fails clearly rather than falling back to local disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir or call "
