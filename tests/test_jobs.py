@@ -11,14 +11,15 @@ from jobmarket.plans import cleaning, exports, ingest, labeling, pages
 from jobmarket.sources import tables
 
 
-@pytest.fixture()
-def warehouse(spark, sf_tiny):
-    """A scratch copy of the smallest tables, each written as a table folder that jobs may
-    append to."""
+@pytest.fixture(params=["sf0.001", "odd"])
+def warehouse(request, spark, sf_tiny, odd_dir):
+    """A scratch copy of the smallest tables, or of the odd ones, each written as a table
+    folder that jobs may append to."""
+    source = sf_tiny if request.param == "sf0.001" else odd_dir
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in ("staging_postings", "job_labels", "snapshot_rows", "model_responses",
                  "label_vocabulary", "page_files", "json_files", "card_sightings"):
-        spark.read.parquet(f"{sf_tiny}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
     return root
 
 
