@@ -204,12 +204,7 @@ def newest_per_name(candidates: DataFrame) -> DataFrame:
     )
 
 
-def archive_pages(files: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """The archive after saving ``files``: one row per page name, the newest capture
-    winning; rows of an existing archive compete on the same terms."""
-    candidates = archive_candidates(files)
-    if existing is not None:
-        candidates = candidates.unionByName(
-            existing.select("source_file", "html", "captured_at",
-                            F.lit("").alias("path")))
-    return newest_per_name(candidates).select("source_file", "html", "captured_at")
+def archive_pages(files: DataFrame) -> DataFrame:
+    """The archive of ``files``: one row per page name, the newest capture winning."""
+    return newest_per_name(archive_candidates(files)).select(
+        "source_file", "html", "captured_at")

@@ -77,19 +77,55 @@ def run_parse_pages(spark: SparkSession, files: DataFrame, out_dir: str,
             "rows_per_day": {d.isoformat(): n for d, n in per_day.items()}}
 
 
-def run_archive_pages(spark: SparkSession, files: DataFrame, archive_path: str,
-                      partitions: int = 64) -> int:
+def run_archive_pages(spark: SparkSession, files: DataFrame, archive_path: str) -> int:
     """Save pages into the archive table at ``archive_path``: one row per page name, the
-    newest capture winning, existing rows included. The merged archive is written to a run
-    folder first and then over the table, clustered by name for lookups."""
-    existing = read_parquet_or_none(spark, archive_path)
-    merged = P.archive_pages(files, existing)
+    newest capture winning; returns the number of names archived.
+
+    Each name's row lives in the partition of its capture day (``captured_on``) and keeps
+    the path it was read from, so ties on time resolve as they would in one save. A save
+    rewrites only the days that receive a new capture or hold a row a new capture replaces,
+    which are usually the last few days, so its cost follows the pages saved, not the size
+    of the archive. The merged days are written to a run folder first and then replace
+    those days of the table (dynamic partition overwrite).
+    """
+    new = P.newest_per_name(P.archive_candidates(files))
     run_dir = new_run_dir(spark, "page-archive")
-    merged.write.parquet(run_dir)
-    (spark.read.parquet(run_dir)
-     .repartition(partitions, "source_file").sortWithinPartitions("source_file")
-     .write.mode("overwrite").parquet(archive_path))
-    return spark.read.parquet(archive_path).count()
+    new.write.parquet(f"{run_dir}/new")
+    new = spark.read.parquet(f"{run_dir}/new")
+    existing = read_parquet_or_none(spark, archive_path)
+    day = F.to_date("captured_at").alias("captured_on")
+    if existing is None:
+        merged = new.select("source_file", "html", "captured_at", "path", day)
+    else:
+        replaced_days = (
+            existing.select("source_file", "captured_on")
+            .join(new.select("source_file"), "source_file", "left_semi")
+            .select("captured_on")
+        )
+        affected = replaced_days.union(new.select(day)).distinct()
+        days = [r.captured_on for r in affected.collect()]
+        kept = existing.where(F.col("captured_on").isin(*days)).select(
+            "source_file", "html", "captured_at", "path")
+        merged = (
+            P.newest_per_name(kept.unionByName(new.select(
+                "source_file", "html", "captured_at", "path")))
+            .select("source_file", "html", "captured_at", "path", day)
+        )
+    merged.write.partitionBy("captured_on").parquet(f"{run_dir}/merged")
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        (spark.read.parquet(f"{run_dir}/merged")
+         .repartition("captured_on").sortWithinPartitions("source_file")
+         .write.mode("overwrite").partitionBy("captured_on").parquet(archive_path))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return read_archive(spark, archive_path).count()
+
+
+def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
+    """The page archive: (source_file, html, captured_at), one row per page name."""
+    return spark.read.parquet(archive_path).select("source_file", "html", "captured_at")
 
 
 def run_crawl_capture(spark: SparkSession, sightings: DataFrame, out_dir: str,

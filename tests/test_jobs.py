@@ -91,11 +91,13 @@ def test_parse_pages_writes_one_snapshot_per_day(spark, warehouse):
 def test_archive_resave_replaces_rows(spark, warehouse):
     path = f"{warehouse}/archive"
     files = tables.page_files(spark, warehouse)
-    n = pages.run_archive_pages(spark, files, path, partitions=4)
-    assert n == pages.archive_pages_job(spark, warehouse).count()
-    assert pages.run_archive_pages(spark, files, path, partitions=4) == n
-    archived = spark.read.parquet(path)
-    assert archived.select("source_file").distinct().count() == n
+    want = sorted(tuple(r) for r in pages.archive_pages_job(spark, warehouse).collect())
+    half = files.where(F.col("path") < "/landing/job_pages/2025-04")
+    pages.run_archive_pages(spark, half, path)
+    assert pages.run_archive_pages(spark, files, path) == len(want)
+    assert pages.run_archive_pages(spark, half, path) == len(want)
+    got = sorted(tuple(r) for r in pages.read_archive(spark, path).collect())
+    assert got == want
 
 
 def test_compact_json_union_of_keys(spark):
