@@ -172,10 +172,11 @@ def load_audit(snapshots: DataFrame, staging: DataFrame, path=None) -> DataFrame
     rows_read, null_ids, keys_stored, rows_removed, rows_loaded, table_total."""
     target = latest_snapshot_file(snapshots).scalar() if path is None else path
     rows = rows_of_file(snapshots, target)
-    loaded = load_batch(rows, staging).agg(F.count(F.lit(1))).scalar()
+    same_day = stored_on_date(staging, target)
+    loaded = load_batch(rows, same_day).agg(F.count(F.lit(1))).scalar()
     stored = (
         rows.select(*KEY).where(F.col("job_id").isNotNull() & F.col("ingestionDate").isNotNull())
-        .distinct().join(stored_keys(staging), KEY, "left_semi")
+        .distinct().join(stored_keys(same_day), KEY, "left_semi")
         .agg(F.count(F.lit(1))).scalar()
     )
     before = staging.agg(F.count(F.lit(1))).scalar()
