@@ -309,3 +309,39 @@ def label_coverage_by_date(staging: DataFrame, labels: DataFrame) -> DataFrame:
         )
         .withColumn("pending_ids", F.col("distinct_ids") - F.col("labelled_ids"))
     )
+
+
+def company_hiring_activity(staging: DataFrame) -> DataFrame:
+    """Per company and ISO week (its Monday): postings first seen that week, their mean
+    number of days between first and last sighting (both counted), and how many are still
+    staged on the newest day.
+
+    A posting's company is the company_name of its first staged row (smallest day, then
+    smallest source_file); postings without a company and the legacy NULL texts are left
+    out. Postings are reduced to one row each by a grouped minimum before the per-company
+    aggregation, so a company with a large share of the rows costs one partial row per task.
+    """
+    first = F.struct(
+        F.col("ingestionDate").alias("day"),
+        F.col("source_file").isNull().alias("_nulls_last"),
+        F.col("source_file").alias("source"),
+        F.col("company_name").alias("company_name"),
+    )
+    postings = (
+        staging.where(~is_legacy_null(F.col("job_id")))
+        .groupBy("job_id").agg(F.min(first).alias("_f"), F.max("ingestionDate").alias("last_date"))
+        .select("job_id", F.col("_f.day").alias("first_date"), "last_date",
+                F.col("_f.company_name").alias("company_name"))
+        .where(F.col("company_name").isNotNull())
+    )
+    newest = staging.agg(F.max("ingestionDate")).scalar()
+    return (
+        postings.groupBy(
+            "company_name",
+            F.date_trunc("week", F.col("first_date")).cast("date").alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("new_postings"),
+            F.avg(F.datediff("last_date", "first_date") + 1).alias("avg_days_open"),
+            F.count_if(F.col("last_date") == newest).cast("bigint").alias("still_open"),
+        )
+    )

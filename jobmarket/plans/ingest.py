@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmarket.operators import load as L
+from jobmarket.schemas import STAGING_SCHEMA
 from jobmarket.session import new_run_dir
 from jobmarket.sources import tables
 from jobmarket.sources.files import read_parquet_or_none, write_staging
@@ -73,6 +74,10 @@ def label_coverage_by_date(spark: SparkSession, root: str) -> DataFrame:
                                     tables.job_labels(spark, root, missing_ok=True))
 
 
+def company_hiring_activity(spark: SparkSession, root: str) -> DataFrame:
+    return L.company_hiring_activity(tables.staging_postings(spark, root))
+
+
 # --- the load job ------------------------------------------------------------------------
 
 @dataclass
@@ -103,7 +108,6 @@ def run_incremental_load(spark: SparkSession, snapshots: DataFrame, staging_path
     if staging is None:
         if not create:
             raise FileNotFoundError(f"staging table {staging_path} does not exist")
-        from jobmarket.schemas import STAGING_SCHEMA
         staging = spark.createDataFrame([], STAGING_SCHEMA)
     if snapshot_path is None:
         row = L.latest_snapshot_file(snapshots).first()

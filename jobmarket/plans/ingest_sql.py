@@ -131,3 +131,25 @@ REPAIR_LEGACY_NULLS_SQL = f"""
 SELECT job_id, {_REPAIRED}, ingestionDate FROM staging_postings
 WHERE job_id NOT IN ('None', 'nan')
 """
+
+COMPANY_HIRING_ACTIVITY_SQL = """
+WITH firsts AS (
+  SELECT job_id, ingestionDate AS first_date, company_name,
+         row_number() OVER (PARTITION BY job_id
+                            ORDER BY ingestionDate, source_file ASC NULLS LAST,
+                                     company_name ASC NULLS FIRST) AS rn
+  FROM staging_postings WHERE job_id NOT IN ('None', 'nan')
+),
+lasts AS (SELECT job_id, max(ingestionDate) AS last_date FROM staging_postings GROUP BY 1),
+p AS (
+  SELECT f.job_id, f.first_date, l.last_date, f.company_name
+  FROM firsts f JOIN lasts l ON f.job_id = l.job_id
+  WHERE f.rn = 1 AND f.company_name IS NOT NULL
+)
+SELECT company_name, date_trunc('week', first_date)::DATE AS week_start,
+       count(*)::BIGINT AS new_postings,
+       avg(date_diff('day', first_date, last_date) + 1) AS avg_days_open,
+       count(*) FILTER (WHERE last_date = (SELECT max(ingestionDate) FROM staging_postings))::BIGINT
+         AS still_open
+FROM p GROUP BY 1, 2
+"""
