@@ -126,6 +126,7 @@ def test_experience_years_forms(spark):
 
 
 def test_json_object_test(spark):
+    # Made-up file texts, many deliberately broken.
     cases = {
         '{"b":1}': 1, '  {"a":2, "c": [1]}\n': 2, '﻿{"a":1}': 1,
         '[1]': None, '{oops': None, '': None, 'null': None, '42': None, '"t"': None,
@@ -215,6 +216,7 @@ def test_html_fields_round_trip_on_broken_markup():
 
 
 def test_scan_html_statuses(spark):
+    # Made-up files, some deliberately empty, not UTF-8 or not HTML.
     rows = [("/d/2025-03-03/a.html", b""), ("/d/2025-03-03/b.html", b"\xff\xfe<html>"),
             ("/d/2025-03-03/c.htm", b"sign in"), ("/d/2025-03-03/d.html", b"<HTML><p>x</p>"),
             ("/d/2025-03-03/e.HTML", b"<html>"), ("/d/2025-03-03/_f.html", b"<html>")]
