@@ -45,14 +45,15 @@ def test_missing_staging_table_is_an_error_unless_created(spark, warehouse):
 
 
 class FlakyBackend:
-    """A made-up model: fails on every third prompt, else answers a fixed label."""
+    """A made-up model: fails on prompts whose code-point sum is a multiple of three (about
+    a third, the same ones in every process), else answers a fixed label."""
 
     def __init__(self):
         self.n = 0
 
     def __call__(self, prompt):
         self.n += 1
-        if hash(prompt) % 3 == 0:
+        if sum(map(ord, prompt)) % 3 == 0:
             raise TimeoutError("model did not answer")
         return json.dumps({"job_summary": {"role_title": "Data Engineer"}})
 
