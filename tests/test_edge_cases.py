@@ -248,3 +248,23 @@ def test_answer_strings_are_written_as_python_json(spark):
     got = [r.o for r in df.select("i", json_value(T.StringType(), F.col("s")).alias("o"))
            .orderBy("i").collect()]
     assert got == [json.dumps(v, ensure_ascii=False) for v in values]
+
+
+class RaisingOnB:
+    """A made-up model that raises on the prompt 'b' and echoes any other prompt."""
+
+    def __call__(self, prompt):
+        if prompt == "b":
+            raise RuntimeError("no answer")
+        return prompt
+
+
+def test_model_failures_are_isolated_per_row(spark):
+    from jobmarket.operators.model import label_descriptions
+    prompts = spark.createDataFrame(
+        [("1", "a", True), ("2", "b", True), ("3", None, False), ("4", "c", True)],
+        "job_id string, prompt string, sendable boolean")
+    got = {r.job_id: (r.status, r.raw) for r in
+           label_descriptions(prompts, RaisingOnB, concurrency=2).collect()}
+    assert got == {"1": ("ok", "a"), "2": ("model_error", None), "3": ("skipped", None),
+                   "4": ("ok", "c")}
