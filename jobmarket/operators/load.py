@@ -311,6 +311,25 @@ def label_coverage_by_date(staging: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def reposted_postings(staging: DataFrame) -> DataFrame:
+    """Postings whose repost text or applicant count changed while the id stayed the same:
+    per id (legacy NULL texts left out) with two or more distinct non-NULL values of either,
+    the days it was staged, its first and last day, and the number of distinct repost texts
+    and applicant counts. Each id is reduced by grouped aggregations that Spark combines
+    map-side before the shuffle."""
+    values = (
+        staging.where(~is_legacy_null(F.col("job_id")))
+        .groupBy("job_id").agg(
+            F.count_distinct("ingestionDate").cast("bigint").alias("days_seen"),
+            F.min("ingestionDate").alias("first_date"),
+            F.max("ingestionDate").alias("last_date"),
+            F.count_distinct("reposted_info").cast("bigint").alias("repost_texts"),
+            F.count_distinct("applicant_count").cast("bigint").alias("applicant_counts"),
+        )
+    )
+    return values.where((F.col("repost_texts") >= 2) | (F.col("applicant_counts") >= 2))
+
+
 def company_hiring_activity(staging: DataFrame) -> DataFrame:
     """Per company and ISO week (its Monday): postings first seen that week, their mean
     number of days between first and last sighting (both counted), and how many are still

@@ -74,6 +74,10 @@ def label_coverage_by_date(spark: SparkSession, root: str) -> DataFrame:
                                     tables.job_labels(spark, root, missing_ok=True))
 
 
+def reposted_postings(spark: SparkSession, root: str) -> DataFrame:
+    return L.reposted_postings(tables.staging_postings(spark, root))
+
+
 def company_hiring_activity(spark: SparkSession, root: str) -> DataFrame:
     return L.company_hiring_activity(tables.staging_postings(spark, root))
 

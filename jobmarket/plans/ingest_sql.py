@@ -153,3 +153,13 @@ SELECT company_name, date_trunc('week', first_date)::DATE AS week_start,
          AS still_open
 FROM p GROUP BY 1, 2
 """
+
+REPOSTED_POSTINGS_SQL = """
+SELECT job_id, count(DISTINCT ingestionDate)::BIGINT AS days_seen,
+       min(ingestionDate) AS first_date, max(ingestionDate) AS last_date,
+       count(DISTINCT reposted_info)::BIGINT AS repost_texts,
+       count(DISTINCT applicant_count)::BIGINT AS applicant_counts
+FROM staging_postings WHERE job_id NOT IN ('None', 'nan')
+GROUP BY job_id
+HAVING count(DISTINCT reposted_info) >= 2 OR count(DISTINCT applicant_count) >= 2
+"""

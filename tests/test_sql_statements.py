@@ -54,6 +54,7 @@ CASES = [
     (ingest.posting_presence, ingest_sql.POSTING_PRESENCE_SQL),
     (ingest.label_coverage_by_date, ingest_sql.LABEL_COVERAGE_BY_DATE_SQL),
     (ingest.company_hiring_activity, ingest_sql.COMPANY_HIRING_ACTIVITY_SQL),
+    (ingest.reposted_postings, ingest_sql.REPOSTED_POSTINGS_SQL),
     (ingest.repair_legacy_nulls, ingest_sql.REPAIR_LEGACY_NULLS_SQL),
     (labeling.pending_job_ids, labeling_sql.PENDING_JOB_IDS_SQL),
     (labeling.fetch_pending_descriptions, labeling_sql.FETCH_PENDING_DESCRIPTIONS_SQL),
