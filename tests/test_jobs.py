@@ -114,8 +114,14 @@ def test_compact_json_union_of_keys(spark):
 
 def test_dashboard_refresh_equals_queries(spark, sf_small):
     from jobmarket.plans import dashboard
-    kpi = exports.run_dashboard_refresh(spark, sf_small)
+    from tests.conftest import rows_of
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    kpi = exports.run_dashboard_refresh(spark, sf_small, out)
     assert kpi.collect() == dashboard.kpi_summary(spark, sf_small).collect()
+    assert rows_of(spark.read.parquet(f"{out}/facet_report")) == rows_of(
+        dashboard.facet_report(spark, sf_small))
+    assert rows_of(spark.read.parquet(f"{out}/job_list")) == rows_of(
+        dashboard.job_list_view(spark, sf_small))
 
 
 def test_clean_labels_job_writes_table_and_report(spark, warehouse):
