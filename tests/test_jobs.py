@@ -125,10 +125,17 @@ def test_dashboard_refresh_equals_queries(spark, sf_small):
 
 
 def test_clean_labels_job_writes_table_and_report(spark, warehouse):
+    from jobmarket.functions.labels import label_text
+    from tests.conftest import rows_of
     counts = cleaning.run_clean_labels(spark, warehouse, f"{warehouse}/clean")
     assert counts["labels"] == tables.job_labels(spark, warehouse).where(
         F.col("job_id").isNotNull()).count()
     assert counts["report"] == cleaning.validate_vocabularies(spark, warehouse).count()
+    written = spark.read.parquet(f"{warehouse}/clean/job_labels_clean.parquet")
+    assert rows_of(written.select("job_id", label_text().alias("label"))) == rows_of(
+        cleaning.clean_labels_job(spark, warehouse))
+    assert rows_of(spark.read.parquet(f"{warehouse}/clean/vocabulary_report.parquet")) == \
+        rows_of(cleaning.validate_vocabularies(spark, warehouse))
 
 
 def test_repair_rewrites_only_affected_days(spark, warehouse):
