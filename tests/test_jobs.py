@@ -70,8 +70,17 @@ def test_label_job_isolates_failures_and_retries_only_them(spark, warehouse):
 
 
 def test_offline_label_job_second_run_labels_nothing(spark, warehouse):
-    expected = labeling.offline_label_job(spark, warehouse).count()
+    from jobmarket.functions.labels import label_text
+    from tests.conftest import rows_of
+    planned = rows_of(labeling.offline_label_job(spark, warehouse))
+    before = {r.job_id for r in tables.job_labels(spark, warehouse).select("job_id").collect()
+              if r.job_id is not None}
+    expected = len(planned)
     assert labeling.run_offline_label(spark, warehouse) == expected
+    stored = tables.job_labels(spark, warehouse).where(~F.col("job_id").isin(*before)) \
+        if before else tables.job_labels(spark, warehouse)
+    assert rows_of(stored.where(F.col("job_id").isNotNull()).select(
+        "job_id", label_text().alias("label"))) == planned
     assert labeling.run_offline_label(spark, warehouse) == 0
     assert labeling.offline_label_job(spark, warehouse).count() == 0
 
