@@ -222,3 +222,13 @@ def test_crawl_capture_job_writes_pages_and_counts(spark, warehouse):
     assert captured.count() == pages.first_seen_jobs(spark, warehouse).count()
     totals = counts.select("run_id", "distinct_ids").distinct().collect()
     assert sum(r.distinct_ids for r in totals) == captured.count()
+
+
+def test_training_examples_job_writes_the_filtered_examples(spark, sf_small):
+    from tests.conftest import rows_of
+    written = exports.run_training_examples(
+        spark, sf_small, f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/examples")
+    want = exports.filter_training_examples(spark, sf_small)
+    assert rows_of(written) == rows_of(want)
+    assert written.where(F.col("n_tokens") <= 0).count() == 0
+    assert written.columns[-2:] == ["n_tokens", "over_window"]
