@@ -6,7 +6,7 @@ import math
 from functools import reduce
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.llm.text import words
@@ -142,13 +142,13 @@ def robust_distances(rows: DataFrame, folder: str) -> DataFrame:
     sums leave the tasks. The last ring of the core counts whole. The estimates of each step are
     written under ``folder``.
     """
-    def stored(params: DataFrame, step: int) -> DataFrame:
+    def stored(params: DataFrame, step: int | str) -> DataFrame:
         params.write.parquet(f"{folder}/estimate-{step}")
         return rows.sparkSession.read.parquet(f"{folder}/estimate-{step}")
 
     medians = rows.groupBy("cell").agg(*(
         F.round(F.percentile_approx(_x(i), 0.5, 1000), 3).alias(f"m{i}") for i in range(FEATURES)))
-    start = rows.join(medians, "cell").groupBy("cell", *(f"m{i}" for i in range(FEATURES))).agg(*(
+    start = rows.join(stored(medians, "medians"), "cell").groupBy("cell", *(f"m{i}" for i in range(FEATURES))).agg(*(
         F.round(F.percentile_approx(F.abs(_x(i) - F.col(f"m{i}")), 0.5, 1000), 3).alias(f"d{i}")
         for i in range(FEATURES)))
     params = start.select(
@@ -158,17 +158,22 @@ def robust_distances(rows: DataFrame, folder: str) -> DataFrame:
         *(F.lit(0.0).alias(f"l{j}{i}") for i, j in PAIRS if i != j))
     # The core of a normal group has less spread than the group; this makes up for it.
     scale = CORE_SHARE / chi_square_share(chi_square_bound(CORE_SHARE, FEATURES), FEATURES + 2)
-    inner = Window.partitionBy("cell").orderBy("ring").rowsBetween(Window.unboundedPreceding, -1)
     sums = ["n", *(f"s{i}" for i in range(FEATURES)), *(f"s{i}{j}" for i, j in PAIRS)]
     params = stored(params, 0)
     for step in range(1, STEPS + 1):
         rings = rows.join(params, "cell").withColumn(
             "ring", F.floor(8 * F.log2(_distance() + 0.01))).groupBy("cell", "ring").agg(*_moments())
-        core = (rings.withColumn("closer", F.coalesce(F.sum("n").over(inner), F.lit(0)))
-                .withColumn("all", F.sum("n").over(Window.partitionBy("cell")))
-                .where(F.col("closer") < CORE_SHARE * F.col("all")))
-        params = stored(_estimate(
-            core.groupBy("cell").agg(*(F.sum(c).alias(c) for c in sums)), scale), step)
+        # A group has a few hundred rings at most. They add up from the centre until the core is full.
+        whole = rings.groupBy("cell").agg(F.sum("n").alias("all"), F.sort_array(F.collect_list(
+            F.struct("ring", F.array(*(F.col(c).cast("double") for c in sums)).alias("sums"))))
+            .alias("rings"))
+        core = whole.withColumn("core", F.aggregate(
+            "rings", F.array(*(F.lit(0.0) for _ in sums)),
+            lambda total, ring: F.when(
+                total[0] < CORE_SHARE * F.col("all"),
+                F.zip_with(total, ring["sums"], lambda a, b: a + b)).otherwise(total)))
+        params = stored(_estimate(core.select("cell", *(
+            F.col("core")[i].alias(c) for i, c in enumerate(sums))), scale), step)
     return rows.join(params, "cell").withColumn("distance", _distance())
 
 
