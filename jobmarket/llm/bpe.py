@@ -38,7 +38,11 @@ class MergeAutomaton:
         self.inner = vocab
         self.final = {label.removesuffix(suffix): token for label, token in vocab.items()
                       if label.endswith(suffix)}
-        self.longest = max(map(len, vocab), default=1)
+        # The most characters that a token with these first three can spell.
+        self.reach: dict[str, int] = {}
+        for spelled in (*self.inner, *self.final):
+            start = spelled[:3]
+            self.reach[start] = max(self.reach.get(start, 0), len(spelled))
         self.cuts: dict[tuple[int, int], int] = {}
         self.left: dict[int, int] = {}
         self.right: dict[int, int] = {}
@@ -76,11 +80,11 @@ class MergeAutomaton:
         Follows the longest arc first and goes back where none leads on. Every prefix of a word
         has one accepted sequence, so no position is tried twice.
         """
-        end, longest = len(word), self.longest
+        end, reach = len(word), self.reach
         inner, final, table = self.inner, self.final, self.table
         tokens: list[int] = []
         starts: list[int] = []
-        state, start, stop = START, 0, min(end, longest)
+        state, start, stop = START, 0, min(end, reach.get(word[:3], 2))
         while start < end:
             while stop > start:
                 token = (final if stop == end else inner).get(word[start:stop])
@@ -100,7 +104,8 @@ class MergeAutomaton:
                 continue
             starts.append(start)
             tokens.append(token)
-            state, start, stop = token, stop, min(end, stop + longest)
+            state, start = token, stop
+            stop = min(end, start + reach.get(word[start:start + 3], 2))
         return tokens
 
     def decode(self, tokens: list[int]) -> list[str]:
@@ -150,17 +155,24 @@ class AutomatonTokenizer:
                     tokens += self.automaton.encode(piece)
         return tokens
 
-    def encoded(self, words: set[str]) -> Iterator[tuple[str, list[int]]]:
+    def rendered(self, words: set[str]) -> Iterator[tuple[str, tuple[str, str]]]:
+        """For each word its ids and its labels, both joined by one space. Words that differ in
+        case or punctuation share the parts that they split into."""
         plain = [word for word in words if not self.cut.search(word)]
+        known: dict[str, tuple[str, str]] = {}
         for word, parts in zip(plain, self.split(plain)):
-            yield word, [token for part in parts for token in self.automaton.encode(part)]
+            found = []
+            for part in parts:
+                if part not in known:
+                    known[part] = self.render(self.automaton.encode(part))
+                found.append(known[part])
+            yield word, found[0] if len(found) == 1 else (
+                " ".join([ids for ids, _ in found]), " ".join([labels for _, labels in found]))
         for word in words.difference(plain):
-            yield word, self.encode(word)
+            yield word, self.render(self.encode(word))
 
-    def rendered(self, words: set[str]) -> Iterator[tuple[str, tuple[str, str]]]:
-        """For each word its ids and its labels, both joined by one space."""
-        for word, tokens in self.encoded(words):
-            yield word, (" ".join(map(str, tokens)), " ".join(self.automaton.decode(tokens)))
+    def render(self, tokens: list[int]) -> tuple[str, str]:
+        return " ".join(map(str, tokens)), " ".join(self.automaton.decode(tokens))
 
 
 LOADED: dict[str, AutomatonTokenizer] = {}
@@ -187,7 +199,7 @@ def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = TABLES.setdefault(
-            tokenizer_file, WordTable(loaded(tokenizer_file).rendered, 200_000))
+            tokenizer_file, WordTable(loaded(tokenizer_file).rendered, 700_000))
         for batch in batches:
             for block in blocks(batch, "text"):
                 ids, decoded = [], []

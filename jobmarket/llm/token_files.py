@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -27,6 +28,8 @@ def word_ids(tokenizer_file: str) -> WordTable:
     Right for tokenizers that drop white space and never join what it parts.
     """
     if tokenizer_file not in TABLES:
+        # Spark already runs one task per core; threads of the library's own would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()

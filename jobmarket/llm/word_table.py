@@ -23,7 +23,7 @@ class WordTable(dict):
     limit bounds memory and never changes a result.
     """
 
-    def __init__(self, fill: Callable[[set[str]], Iterable[tuple]], limit: int = 500_000):
+    def __init__(self, fill: Callable[[set[str]], Iterable[tuple]], limit: int = 800_000):
         super().__init__()
         self.fill, self.limit = fill, limit
 
