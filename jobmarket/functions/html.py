@@ -15,7 +15,7 @@ from html.parser import HTMLParser
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
         "param", "source", "track", "wbr"}
-RAW_TEXT = {"script", "style", "template", "noscript"}
+RAW_TEXT = {"script", "style", "template"}
 # An open element of the key's tag closes when one of the listed tags starts.
 IMPLIED_END = {
     "li": {"li"},
@@ -50,6 +50,7 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#root", {}, None)
         self.stack = [self.root]
         self.skip = 0
+        self.split = False  # whether the next text starts a node of its own
 
     def handle_starttag(self, tag, attrs):
         if self.skip:
@@ -92,10 +93,14 @@ class _TreeBuilder(HTMLParser):
         if self.skip:
             return
         children = self.stack[-1].children
-        if children and isinstance(children[-1], str):
+        if children and isinstance(children[-1], str) and not self.split:
             children[-1] += data
         else:
             children.append(data)
+        self.split = False
+
+    def handle_comment(self, data):
+        self.split = True
 
 
 def parse_html(text: str) -> Element:
@@ -225,11 +230,14 @@ def select_first(root: Element, steps):
 
 
 def text_nodes(el: Element):
-    for child in el.children:
+    """Text below an element in document order, however deep the elements nest."""
+    todo = list(reversed(el.children))
+    while todo:
+        child = todo.pop()
         if isinstance(child, str):
             yield child
         elif child.tag not in RAW_TEXT:
-            yield from text_nodes(child)
+            todo.extend(reversed(child.children))
 
 
 def element_text(el: Element, separator: str) -> str:

@@ -1,15 +1,12 @@
 """Cleaning labels and text: one spelling per technology and place, and vocabulary checks.
 
-The skill vocabulary becomes one constant lookup map per skill path (lower-cased spelling to
-standard term), so rewriting a label's lists is a per-row ``transform`` with no shuffle. The
-maps' size is that of the vocabulary, a fixed table of standard terms; ``vocabulary_maps``
-refuses one larger than ``MAX_VOCABULARY_FORMS``, and ``normalize_tech_names`` (a join)
-handles any size.
+Skill lists are rewritten by a join: items are exploded with their place, matched to the
+vocabulary's spellings and gathered again per row, so the vocabulary may be of any size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +15,6 @@ from jobmarket.operators.dashboard import facet_report
 from jobmarket.operators.tagging import skill_paths, skill_vocabulary
 from jobmarket.schemas import CLOSED_LIST_PATHS, FACETS, LABEL_BODY_SCHEMA, leaf_paths
 
-MAX_VOCABULARY_FORMS = 20_000
 _SEP = "\u0000"
 
 
@@ -53,39 +49,45 @@ def vocabulary_lookup(vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def vocabulary_maps(vocabulary: DataFrame, max_forms: int = MAX_VOCABULARY_FORMS) -> dict:
-    """{path: literal map of lower-cased spelling to standard term} for every skill path.
+def with_standard_lists(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Rows (repeats included) as ``row``, with ``lists``: for each skill path, the row's items
+    in standard form, NULL and empty ones dropped, each once in order of first occurrence.
 
-    The vocabulary is a fixed table of standard terms; it is read once on the driver, with
-    its size checked first, and each path's map becomes a constant of the plan, so mapping
-    a list is a per-row lookup with no join. ``normalize_tech_names`` handles vocabularies
-    of any size with a join instead.
+    An item is trimmed and becomes the standard term in lower case when it equals a spelling of
+    its path, ignoring case. Rows are numbered before their items part and gathered by that
+    number, which is combined map-side when the vocabulary is small enough to broadcast.
     """
-    rows = vocabulary_lookup(vocabulary).limit(max_forms + 1).collect()
-    if len(rows) > max_forms:
-        raise ValueError(f"vocabulary has more than {max_forms} spellings; use a join")
-    by_path: dict = {}
-    for r in rows:
-        path, form = r.key.split(_SEP, 1)
-        by_path.setdefault(path, []).append((form, r.standard))
-    return {
-        path: F.create_map(*[F.lit(x) for pair in sorted(pairs) for x in pair])
-        for path, pairs in by_path.items()
-    }
+    empty = F.array().cast("array<string>")
+    tagged = F.flatten(F.array(*[
+        F.transform(F.coalesce(F.col(p), empty), _item_tagger(p)) for p in list_leaves()]))
+    numbered = rows.select(F.struct("*").alias("row"), tagged.alias("_tagged"),
+                           F.monotonically_increasing_id().alias("_n"))
+    items = numbered.select("row", "_n", F.posexplode_outer("_tagged").alias("_at", "_item"))
+    trimmed = trim_space(F.col("_item.raw"))
+    known = vocabulary_lookup(vocabulary)
+    found = items.join(known, _vocab_key(F.col("_item.path"), trimmed) == F.col("key"), "left")
+    named = F.when(trimmed != "", F.struct(
+        "_at", F.col("_item.path").alias("path"), F.coalesce("standard", trimmed).alias("item")))
+    paths = [r.path for r in skill_paths(vocabulary).where(
+        F.col("path").isin(*list_leaves())).collect()]  # some of the schema's few lists
+    gathered = found.groupBy("_n").agg(
+        F.first("row").alias("row"), F.array_sort(F.collect_list(named)).alias("_items"))
+    lists = [F.array_distinct(F.transform(
+        F.filter("_items", _on_path(p)), lambda x: x["item"])).alias(p) for p in paths]
+    return gathered.select("row", (F.struct(*lists) if lists else F.lit(None)).alias("lists"))
+
+
+def _item_tagger(path: str):
+    return lambda raw: F.struct(F.lit(path).alias("path"), raw.alias("raw"))
 
 
-def map_item(item: Column, lookup: Column) -> Column:
-    """A list item in its standard form: trimmed, then the standard term in lower case when
-    it equals a spelling of the path ignoring case. Empty results become NULL."""
-    trimmed = trim_space(item)
-    mapped = F.coalesce(F.element_at(lookup, F.lower(trimmed)), trimmed)
-    return F.when(trimmed != F.lit(""), mapped)
+def _on_path(path: str):
+    return lambda x: x["path"] == path
 
 
-def map_list(items: Column, lookup: Column) -> Column:
-    """Mapped items, NULL and empty dropped, each once in order of first occurrence."""
-    mapped = F.transform(items, lambda x: map_item(x, lookup))
-    return F.array_distinct(F.filter(mapped, lambda x: x.isNotNull()))
+def _listed_paths(rows: DataFrame) -> list[str]:
+    dtype = rows.schema["lists"].dataType
+    return dtype.fieldNames() if isinstance(dtype, T.StructType) else []
 
 
 def list_leaves(schema: T.StructType = LABEL_BODY_SCHEMA) -> list[str]:
@@ -165,9 +167,9 @@ def _rebuild(dtype: T.StructType, col: Column, prefix: str, fix) -> Column:
 def clean_labels(labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Every label with a job_id, conformed, skill lists in standard names (each once, in
     order of first occurrence) and locations in one spelling (each once, sorted)."""
-    maps = vocabulary_maps(vocabulary)
-    conformed = labels.where(F.col("job_id").isNotNull()).select(
-        *conformed_label_columns(), "job_id")
+    listed = with_standard_lists(labels.where(F.col("job_id").isNotNull()), vocabulary)
+    paths = _listed_paths(listed)
+    conformed = listed.select("row.*", "lists").select(*conformed_label_columns(), "job_id", "lists")
 
     def fix(path, dtype, value):
         if path == "location_and_work_model.locations":
@@ -175,8 +177,8 @@ def clean_labels(labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
                 x.isNotNull(), location_spelling(x)))
             return F.array_sort(F.array_distinct(
                 F.filter(spelled, lambda x: x.isNotNull() & (x != F.lit("")))))
-        if isinstance(dtype, T.ArrayType) and path in maps:
-            return map_list(value, maps[path])
+        if path in paths:
+            return F.col("lists")[path]
         return value
 
     structs = [
@@ -195,11 +197,10 @@ def normalized_facet_report(enriched: DataFrame, vocabulary: DataFrame,
     """The skill facets of the facet report, counted after mapping items to standard names;
     an item repeated within one row after mapping counts once. Facets that are not skill
     lists of the vocabulary give no rows."""
-    maps = vocabulary_maps(vocabulary)
-    listed = [(t, n, p) for t, n, p in facets if p in maps]
-    empty = F.array().cast("array<string>")
-    values = [map_list(F.coalesce(F.col(p), empty), maps[p]) for _, _, p in listed]
-    return facet_report(enriched, listed, values=values)
+    rows = with_standard_lists(enriched, vocabulary)
+    paths = _listed_paths(rows)
+    listed = [(t, n, p) for t, n, p in facets if p in paths]
+    return facet_report(rows, listed, values=[F.col("lists")[p] for _, _, p in listed])
 
 
 def skill_share_by_week(staging: DataFrame, labels: DataFrame,
@@ -229,3 +230,34 @@ def skill_share_by_week(staging: DataFrame, labels: DataFrame,
         F.col("labelled_postings").cast("bigint").alias("labelled_postings"),
         (F.col("postings") / F.col("labelled_postings")).alias("share"),
     )
+
+
+def skill_pairs_by_role(labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(role_title, rank, skill_a, skill_b, postings): how many postings of a role title name
+    both of two standard skills.
+
+    Only items that equal a spelling of their path count, and a posting's skills are those of
+    all its labels with that title. Pairs form inside one posting's set of skills, which the
+    vocabulary bounds, and are counted map-side.
+    """
+    tagged = F.array(*[F.struct(F.lit(p).alias("path"), F.col(p).alias("items"))
+                       for p in list_leaves()])
+    role = F.col("job_summary.role_title").alias("role_title")
+    named = (
+        labels.where(F.col("job_id").isNotNull()).select("job_id", role, F.inline(tagged))
+        .where(F.col("role_title").isNotNull())
+        .select("job_id", "role_title", "path", F.explode("items").alias("raw"))
+        .select("job_id", "role_title",
+                _vocab_key(F.col("path"), trim_space(F.col("raw"))).alias("key"))
+        .join(vocabulary_lookup(vocabulary), "key")
+    )
+    sets = named.groupBy("role_title", "job_id").agg(
+        F.array_sort(F.collect_set("standard")).alias("skills"))
+    pairs = F.flatten(F.transform("skills", lambda a, i: F.transform(
+        F.filter("skills", lambda b: b > a), lambda b: F.struct(
+            a.alias("skill_a"), b.alias("skill_b")))))
+    counts = sets.select("role_title", F.inline(pairs)).groupBy(
+        "role_title", "skill_a", "skill_b").agg(F.count(F.lit(1)).alias("postings"))
+    order = Window.partitionBy("role_title").orderBy(F.desc("postings"), "skill_a", "skill_b")
+    return counts.select("role_title", F.row_number().over(order).alias("rank"), "skill_a",
+                         "skill_b", "postings")

@@ -183,9 +183,10 @@ def _rank_order():
 
 def top_n(frequencies: DataFrame, n: int) -> DataFrame:
     """The n most frequent items, frequency descending then item ascending, ranked from 1."""
-    ranked = frequencies.withColumn(
-        "rank", F.row_number().over(Window.orderBy(*_rank_order())).cast("int"))
-    return ranked.where(F.col("rank") <= n).select("rank", "item", "frequency")
+    best = frequencies.orderBy(*_rank_order()).limit(n)
+    return best.withColumn(
+        "rank", F.row_number().over(Window.orderBy(*_rank_order())).cast("int")
+    ).select("rank", "item", "frequency")
 
 
 def top_n_items(df: DataFrame, path: str, n: int = 10) -> DataFrame:

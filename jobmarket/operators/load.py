@@ -193,23 +193,22 @@ def load_audit(snapshots: DataFrame, staging: DataFrame, path=None) -> DataFrame
     )
 
 
-def union_batches(batches: list[DataFrame], extra: tuple = ()) -> DataFrame:
+def union_batches(batches: list[DataFrame]) -> DataFrame:
     """UNION ALL of parsed batches aligned by column name; a column a batch lacks is NULL.
-    The posting columns come first in canonical order, then ``extra`` columns."""
+    All posting columns come first in canonical order, then every other column."""
     if not batches:
         raise ValueError("union_batches needs at least one batch")
     out = batches[0]
     for batch in batches[1:]:
         out = out.unionByName(batch, allowMissingColumns=True)
-    return order_posting_columns(out, extra)
+    missing = {c: F.lit(None).cast("string") for c in POSTING_COLUMNS if c not in out.columns}
+    return order_posting_columns(out.withColumns(missing) if missing else out)
 
 
-def order_posting_columns(df: DataFrame, extra: tuple = ()) -> DataFrame:
-    """The posting columns in canonical order (NULL where absent), then ``extra``."""
-    present = set(df.columns)
-    cols = [F.col(c) if c in present else F.lit(None).cast("string").alias(c)
-            for c in POSTING_COLUMNS]
-    return df.select(*cols, *extra)
+def order_posting_columns(df: DataFrame) -> DataFrame:
+    """The posting columns that ``df`` has, in canonical order, then all its other columns."""
+    known = [c for c in POSTING_COLUMNS if c in df.columns]
+    return df.select(*known, *(F.col(f"`{c}`") for c in df.columns if c not in known))
 
 
 # --- checks over the stored staging table -------------------------------------------------

@@ -28,7 +28,7 @@ RESPONSE_SCHEMA = "job_id string, raw string, status string, error string, respo
 BackendFactory = Callable[[], Callable[[str], str]]
 
 
-def _caller(factory: BackendFactory, delay_seconds: float, max_error_chars: int = 1000):
+def _caller(factory: BackendFactory, delay_seconds: float):
     def run(batches):
         import datetime
         import time
@@ -59,7 +59,7 @@ def _caller(factory: BackendFactory, delay_seconds: float, max_error_chars: int
                     except Exception as exc:
                         raw.append(None)
                         status.append("model_error")
-                        error.append(f"{type(exc).__name__}: {exc}"[:max_error_chars])
+                        error.append(f"{type(exc).__name__}: {exc}")
                 when.append(datetime.datetime.now(datetime.timezone.utc))
             yield pa.RecordBatch.from_pydict({
                 "job_id": pa.array(ids, pa.string()),

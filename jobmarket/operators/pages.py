@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobmarket.functions import html as html_reader
 from jobmarket.functions.html import LINES, TEXT
-from jobmarket.operators.load import base_name
+from jobmarket.operators.load import base_name, has_id
 from jobmarket.schemas import POSTING_COLUMNS
 from jobmarket.session import ship_with_tasks
 
@@ -36,9 +36,9 @@ DEFAULT_FIELDS = {
                        "span.ui-label:first-of-type span[aria-hidden='true']", TEXT),
     "employment_type": ("li.job-details-jobs-unified-top-card__job-insight--highlight "
                         "span.ui-label:nth-of-type(2) span[aria-hidden='true']", TEXT),
-    "experience_level": ("li.job-details-jobs-unified-top-card__job-insight--highlight "
-                         "span[dir='ltr'].job-details-jobs-unified-top-card__job-insight-view-"
-                         "model-secondary", TEXT),
+    "experience_level": (
+        "li.job-details-jobs-unified-top-card__job-insight--highlight span[dir='ltr']"
+        ".job-details-jobs-unified-top-card__job-insight-view-model-secondary", TEXT),
     "skills_summary": ("li.job-details-jobs-unified-top-card__job-insight a[href='#HYM']", TEXT),
     "application_type": ("button.jobs-apply-button span.artdeco-button__text", TEXT),
     "job_link": (".job-details-jobs-unified-top-card__job-title h1 a", "href"),
@@ -126,7 +126,7 @@ def _extractor(fields: dict):
             for i, html in enumerate(htmls):
                 try:
                     values = extract_fields(html, compiled)
-                except Exception:
+                except Exception:  # page_failures reports pages that give no row
                     continue
                 keep.append(i)
                 for n in names:
@@ -177,6 +177,28 @@ def parsed_postings(files: DataFrame, keep_without_id: bool = False,
     return rows.select(*POSTING_COLUMNS, snapshot_day(F.col("path")).alias("snapshot_day"))
 
 
+def page_failures(files: DataFrame, fields: dict | None = None) -> DataFrame:
+    """(path, source_file, reason) for every page file that no daily snapshot holds.
+
+    The reason is the file's status, or ``unreadable`` for markup that gave no row,
+    ``no_job_id``, or ``undated`` when the landing folder names no day.
+    """
+    pages = scan_html_pages(files)
+    read = extract_job_fields(pages.where(F.col("status") == "ok"), fields).select(
+        "path", has_id(F.col("job_id")).alias("_has_id"))
+    reason = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(F.col("_has_id").isNull(), F.lit("unreadable"))
+        .when(~F.col("_has_id"), F.lit("no_job_id"))
+        .when(snapshot_day(F.col("path")).isNull(), F.lit("undated"))
+    )
+    return (
+        pages.select("path", "source_file", "status").join(read, "path", "left")
+        .select("path", "source_file", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
+
+
 # --- page archive ------------------------------------------------------------------------
 
 def archive_candidates(files: DataFrame) -> DataFrame:

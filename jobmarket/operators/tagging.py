@@ -62,7 +62,7 @@ def _form_key(form: Column, flen: Column) -> Column:
 
 
 def tag_terms(docs: DataFrame, vocabulary: DataFrame, text_col: str = "job_description",
-              max_form_len: int = 200) -> DataFrame:
+              snippet_len: int = 60) -> DataFrame:
     """(job_id, path, term) for each skill term whose term or alias occurs in the text as a
     whole token. Forms of three or more characters match in any letter case, shorter ones
     exactly.
@@ -70,32 +70,38 @@ def tag_terms(docs: DataFrame, vocabulary: DataFrame, text_col: str = "job_descr
     The texts are cut into snippets once; each snippet offers two keys (its lower-cased
     three-character prefix and its first character), so one equi-join to the forms finds
     every candidate, which is then confirmed by comparing the snippet's prefix with the
-    form and checking the character after it. Snippets are as long as the longest form plus
-    one character; forms longer than ``max_form_len`` are refused.
+    form and checking the character after it. A form that does not fit into a snippet of
+    ``snippet_len`` characters is found by its beginning and then looked up in the full text of
+    the few postings that have it.
     """
     forms = skill_vocabulary(vocabulary).select(
         "path", "term", "form", F.length("form").alias("flen"))
-    longest = forms.agg(F.max("flen")).first()[0] or 1
-    if longest > max_form_len:
-        raise ValueError(f"vocabulary form longer than {max_form_len} characters")
     keyed_forms = forms.withColumn("key", _form_key(F.col("form"), F.col("flen")))
     snippet = F.col("snippet")
     keys = F.array(F.concat(F.lit("L"), _match_key(snippet, F.lit(KEY_LEN))),
                    F.concat(F.lit("S"), F.substring(snippet, 1, 1)))
     candidates = (
-        token_snippets(docs, text_col, longest + 1)
+        token_snippets(docs, text_col, snippet_len)
         .select("job_id", "snippet", F.explode(keys).alias("key"))
         .join(keyed_forms, "key")
     )
     head = F.substring(snippet, 1, F.col("flen"))
     after = F.substring(snippet, F.col("flen") + 1, 1)
     same = F.when(
-        F.col("flen") >= CASE_EXACT_BELOW, F.lower(head) == F.lower(F.col("form"))
+        F.col("flen") >= CASE_EXACT_BELOW,
+        F.lower(head) == F.lower(F.substring("form", 1, snippet_len))
     ).otherwise(head == F.col("form"))
     bounded = (F.length(snippet) == F.col("flen")) | ~after.rlike(f"^{WORD_CHAR}$")
+    fits = F.col("flen") < snippet_len
+    started = candidates.where(same & (bounded | ~fits)).withColumn(
+        "rest", F.when(~fits, F.lower("form"))).select("job_id", "path", "term", "rest").distinct()
+    long_form = F.concat(F.lit(rf"(?<!{WORD_CHAR})\Q"), F.col("rest"), F.lit(rf"\E(?!{WORD_CHAR})"))
+    confirmed = started.where(F.col("rest").isNotNull()).join(
+        docs.select("job_id", F.lower(text_col).alias("_text")), "job_id").where(
+        F.regexp_like("_text", long_form))
     return (
-        candidates.where(same & bounded)
-        .select("job_id", "path", "term")
+        started.where(F.col("rest").isNull()).select("job_id", "path", "term")
+        .unionByName(confirmed.select("job_id", "path", "term"))
         .distinct()
     )
 

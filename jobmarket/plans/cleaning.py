@@ -61,3 +61,9 @@ def skill_share_by_week(spark: SparkSession, root: str) -> DataFrame:
     return C.skill_share_by_week(tables.staging_postings(spark, root),
                                  tables.job_labels(spark, root),
                                  tables.label_vocabulary(spark, root))
+
+
+def skill_pairs_by_role(spark: SparkSession, root: str) -> DataFrame:
+    """The standard skills that postings of each role title name together."""
+    return C.skill_pairs_by_role(tables.job_labels(spark, root),
+                                 tables.label_vocabulary(spark, root))

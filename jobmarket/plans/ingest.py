@@ -14,7 +14,7 @@ from jobmarket.operators import load as L
 from jobmarket.schemas import STAGING_SCHEMA
 from jobmarket.session import new_run_dir
 from jobmarket.sources import tables
-from jobmarket.sources.files import read_parquet_or_none, write_staging
+from jobmarket.sources.files import read_parquet_or_none, replace_days, write_staging
 
 
 def date_from_filename(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +50,12 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_batches(spark: SparkSession, root: str) -> DataFrame:
-    return L.union_batches([tables.snapshot_rows(spark, root)], extra=("snapshot_path",))
+    return L.union_batches([tables.snapshot_rows(spark, root).drop("arrived_at")])
+
+
+def order_posting_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows with the posting columns first and every further column after them."""
+    return L.order_posting_columns(tables.snapshot_rows(spark, root))
 
 
 def repair_legacy_nulls(spark: SparkSession, root: str) -> DataFrame:
@@ -102,33 +107,35 @@ def run_incremental_load(spark: SparkSession, snapshots: DataFrame, staging_path
     """Load one snapshot file (default: the newest) into the staging table at
     ``staging_path``, partitioned by ingestionDate.
 
-    The counts are taken over the table as it was before the append. The rows to append are
-    first written to a run folder under the session's checkpoint root, which fixes them
-    (the anti-join is not re-evaluated against the grown table) and cuts the lineage. An
-    empty batch writes nothing; a second run of the same file appends nothing. With
+    ``append`` adds the keys that the table does not hold; a second run of the same file adds
+    nothing. ``overwrite`` replaces the whole table by the file, so no key counts as stored.
+    The rows are written to a run folder first, which fixes them, and their number is compared
+    with the audit before the table changes. An empty batch writes nothing in either mode. With
     ``create`` false a missing staging table is an error.
     """
     staging = read_parquet_or_none(spark, staging_path)
-    if staging is None:
-        if not create:
-            raise FileNotFoundError(f"staging table {staging_path} does not exist")
-        staging = spark.createDataFrame([], STAGING_SCHEMA)
+    if staging is None and not create:
+        raise FileNotFoundError(f"staging table {staging_path} does not exist")
     if snapshot_path is None:
         row = L.latest_snapshot_file(snapshots).first()
         snapshot_path = row.snapshot_path if row else None
     if snapshot_path is None:
-        return LoadReport(None, None, 0, 0, 0, 0, 0, staging.count())
-    audit_row = L.load_audit(snapshots, staging, snapshot_path).first()
-    batch = L.incremental_load(snapshots, staging, snapshot_path)
+        return LoadReport(None, None, 0, 0, 0, 0, 0, staging.count() if staging else 0)
+    if staging is None or mode == "overwrite":
+        stored = spark.createDataFrame([], STAGING_SCHEMA)
+    else:
+        stored = staging
     run_dir = new_run_dir(spark, "incremental-load")
-    batch.write.mode("overwrite").parquet(run_dir)
-    fixed = spark.read.parquet(run_dir)
-    loaded = fixed.count()
-    if loaded:
-        write_staging(fixed, staging_path, mode)
-    audit = audit_row.asDict()
+    L.incremental_load(snapshots, stored, snapshot_path).write.parquet(run_dir)
+    batch = spark.read.parquet(run_dir)
+    audit = L.load_audit(snapshots, stored, snapshot_path).first().asDict()
+    loaded = batch.count()
     if audit["rows_loaded"] != loaded:
-        raise RuntimeError(f"appended {loaded} rows, expected {audit['rows_loaded']}")
+        raise RuntimeError(f"{loaded} rows to load, expected {audit['rows_loaded']}")
+    if loaded:
+        write_staging(batch, staging_path, mode)
+    elif staging is not None:
+        audit["table_total"] = staging.count()
     return LoadReport(snapshot_path=snapshot_path, **audit)
 
 
@@ -136,7 +143,7 @@ def run_repair_legacy_nulls(spark: SparkSession, staging_path: str) -> DataFrame
     """Rewrite the days of the staging table that hold legacy NULL texts.
 
     Repaired rows of the affected days are written to a run folder first, then those days
-    alone are replaced (dynamic partition overwrite). Returns the rows left out for a
+    alone are replaced; a day that held nothing but legacy ids ends up empty. Returns the rows left out for a
     legacy NULL id, read from the run folder.
     """
     staging = spark.read.parquet(staging_path)
@@ -145,11 +152,6 @@ def run_repair_legacy_nulls(spark: SparkSession, staging_path: str) -> DataFrame
     run_dir = new_run_dir(spark, "repair-legacy-nulls")
     L.repair_legacy_nulls(affected).write.parquet(f"{run_dir}/repaired")
     L.legacy_id_rows(affected).write.parquet(f"{run_dir}/left_out")
-    repaired = spark.read.parquet(f"{run_dir}/repaired")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_staging(repaired, staging_path, "overwrite")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    replace_days(spark.read.parquet(f"{run_dir}/repaired"), staging_path, "ingestionDate",
+                 [r.ingestionDate for r in days.collect()], "job_id")
     return spark.read.parquet(f"{run_dir}/left_out")

@@ -11,7 +11,7 @@ from jobmarket.operators import pages as P
 from jobmarket.schemas import POSTING_COLUMNS, SNAPSHOT_PREFIX, SNAPSHOT_SUFFIX
 from jobmarket.session import new_run_dir
 from jobmarket.sources import tables
-from jobmarket.sources.files import read_parquet_or_none
+from jobmarket.sources.files import read_parquet_or_none, replace_days
 
 
 def scan_html_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -26,6 +26,11 @@ def parse_pages_job(spark: SparkSession, root: str) -> DataFrame:
     return P.parsed_postings(tables.page_files(spark, root))
 
 
+def page_failure_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every page file that reaches no daily snapshot, with the reason."""
+    return P.page_failures(tables.page_files(spark, root))
+
+
 def extract_job_id(spark: SparkSession, root: str) -> DataFrame:
     links = tables.staging_postings(spark, root).select("job_link").distinct()
     return links.select("job_link", P.extract_job_id(F.col("job_link")).alias("extracted_id"))
@@ -59,8 +64,9 @@ def run_parse_pages(spark: SparkSession, files: DataFrame, out_dir: str,
 
     Pages are parsed once into a run folder partitioned by day (fixing the Python step's
     output and cutting the lineage); each day present is then written over its snapshot, so
-    a rerun replaces that day and a day with no postings writes nothing. Returns the page
-    statuses and rows per day.
+    a rerun replaces that day and a day with no postings writes nothing. Pages that reach no
+    snapshot are written to ``<out_dir>/page_failures.parquet`` with the reason. Returns the
+    page statuses and rows per day.
     """
     run_dir = new_run_dir(spark, "parse-pages")
     statuses = P.scan_html_pages(files).groupBy("status").count()
@@ -73,6 +79,8 @@ def run_parse_pages(spark: SparkSession, files: DataFrame, out_dir: str,
         name = f"{SNAPSHOT_PREFIX}{day.isoformat()}{SNAPSHOT_SUFFIX}"
         (parsed.where(F.col("snapshot_day") == F.lit(day)).select(*POSTING_COLUMNS)
          .write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}"))
+    P.page_failures(files).write.mode("overwrite").parquet(
+        f"{out_dir.rstrip('/')}/page_failures.parquet")
     return {"statuses": {r.status: r["count"] for r in statuses.collect()},
             "rows_per_day": {d.isoformat(): n for d, n in per_day.items()}}
 
@@ -86,7 +94,7 @@ def run_archive_pages(spark: SparkSession, files: DataFrame, archive_path: str)
     rewrites only the days that receive a new capture or hold a row a new capture replaces,
     which are usually the last few days, so its cost follows the pages saved, not the size
     of the archive. The merged days are written to a run folder first and then replace
-    those days of the table (dynamic partition overwrite).
+    those days of the table.
     """
     new = P.newest_per_name(P.archive_candidates(files))
     run_dir = new_run_dir(spark, "page-archive")
@@ -94,6 +102,7 @@ def run_archive_pages(spark: SparkSession, files: DataFrame, archive_path: str)
     new = spark.read.parquet(f"{run_dir}/new")
     existing = read_parquet_or_none(spark, archive_path)
     day = F.to_date("captured_at").alias("captured_on")
+    days = []
     if existing is None:
         merged = new.select("source_file", "html", "captured_at", "path", day)
     else:
@@ -111,15 +120,9 @@ def run_archive_pages(spark: SparkSession, files: DataFrame, archive_path: str)
                 "source_file", "html", "captured_at", "path")))
             .select("source_file", "html", "captured_at", "path", day)
         )
-    merged.write.partitionBy("captured_on").parquet(f"{run_dir}/merged")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (spark.read.parquet(f"{run_dir}/merged")
-         .repartition("captured_on").sortWithinPartitions("source_file")
-         .write.mode("overwrite").partitionBy("captured_on").parquet(archive_path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    merged.write.parquet(f"{run_dir}/merged")
+    replace_days(spark.read.parquet(f"{run_dir}/merged"), archive_path, "captured_on", days,
+                 "source_file")
     return read_archive(spark, archive_path).count()
 
 

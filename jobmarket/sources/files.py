@@ -71,3 +71,19 @@ def write_staging(df: DataFrame, path: str, mode: str = "append") -> None:
         .sortWithinPartitions("ingestionDate", "job_id")
         .write.mode(mode).partitionBy("ingestionDate").parquet(path)
     )
+
+
+def replace_days(rows: DataFrame, path: str, day: str, days: list, *order: str) -> None:
+    """Replace the partitions ``days`` of the table at ``path`` (partitioned by the date column
+    ``day``) by ``rows``. A day without rows ends up empty; other days stay as they are.
+
+    Rows are range-partitioned by day and ``order``, so many tasks write a large day. The rows
+    must not be read from the table itself.
+    """
+    left = {getattr(r, day) for r in rows.select(day).distinct().collect()}
+    (rows.repartitionByRange(day, *order).sortWithinPartitions(day, *order)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(day).parquet(path))
+    nothing = rows.sparkSession.createDataFrame([], rows.drop(day).schema)
+    for emptied in sorted(set(days) - left):
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{day}={emptied.isoformat()}")
