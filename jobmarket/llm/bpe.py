@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from jobmarket.llm.tasks import map_batches
 from jobmarket.llm.text import blocks
+from jobmarket.llm.word_parts import PartTable, WordParts
 from jobmarket.llm.word_table import WordTable
 
 START = -1
@@ -34,21 +31,28 @@ class MergeAutomaton:
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], suffix: str = ""):
         self.labels = {token: label for label, token in vocab.items()}
-        # Tokens by what they spell: anywhere in a word, and at its end.
-        self.inner = vocab
+        # Tokens by what they spell at the end of a word.
         self.final = {label.removesuffix(suffix): token for label, token in vocab.items()
                       if label.endswith(suffix)}
-        # The most characters that a token with these first three can spell.
-        self.reach: dict[str, int] = {}
-        for spelled in (*self.inner, *self.final):
-            start = spelled[:3]
-            self.reach[start] = max(self.reach.get(start, 0), len(spelled))
+        # For each start of a token: the tokens that spell a part of it from its first character
+        # on, longest first, with their lengths.
+        inner = {label: token for label, token in vocab.items()
+                 if not suffix or not label.endswith(suffix)}
+        self.arcs: dict[str, tuple[tuple[int, int], ...]] = {"": ()}
+        for label in inner:
+            for size in range(1, len(label) + 1):
+                start = label[:size]
+                if start not in self.arcs:
+                    token = inner.get(start)
+                    shorter = self.arcs[start[:-1]]
+                    self.arcs[start] = shorter if token is None else ((token, size), *shorter)
         self.cuts: dict[tuple[int, int], int] = {}
         self.left: dict[int, int] = {}
         self.right: dict[int, int] = {}
         self.born = dict.fromkeys(self.labels, 0)
         self.unused: set[int] = set()
-        self.table: dict[tuple[int, int], bool] = {}
+        self.table: dict[int, bool] = {}  # by state * width + token
+        self.width = max(self.labels, default=0) + 1
         for number, (left, right) in enumerate(merges, 1):
             u, v, w = vocab[left], vocab[right], vocab[left + right]
             if not self.allows(u, v, number - 1):
@@ -80,32 +84,41 @@ class MergeAutomaton:
         Follows the longest arc first and goes back where none leads on. Every prefix of a word
         has one accepted sequence, so no position is tried twice.
         """
-        end, reach = len(word), self.reach
-        inner, final, table = self.inner, self.final, self.table
+        end, width = len(word), self.width
+        arcs, final, table = self.arcs, self.final, self.table
         tokens: list[int] = []
-        starts: list[int] = []
-        state, start, stop = START, 0, min(end, reach.get(word[:3], 2))
+        untried: list[tuple[int, Iterator[tuple[int, int]]]] = []
+        state, start = START, 0
         while start < end:
-            while stop > start:
-                token = (final if stop == end else inner).get(word[start:stop])
-                if token is not None:
-                    allowed = table.get((state, token))
+            token = final.get(word[start:])
+            if token is not None:
+                allowed = table.get(state * width + token)
+                if allowed is None:
+                    allowed = table[state * width + token] = self.allows(state, token)
+                if allowed:
+                    tokens.append(token)
+                    break
+            stop = start
+            while stop + 1 < end and word[start:stop + 1] in arcs:
+                stop += 1
+            choices = iter(arcs[word[start:stop]])
+            allowed = False
+            while not allowed:
+                for token, size in choices:
+                    allowed = table.get(state * width + token)
                     if allowed is None:
-                        allowed = table[state, token] = self.allows(state, token)
+                        allowed = table[state * width + token] = self.allows(state, token)
                     if allowed:
                         break
-                stop -= 1
-            else:
-                if not tokens:
-                    raise ValueError(f"no token sequence spells {word!r}")
-                stop, start = start - 1, starts.pop()
-                tokens.pop()
-                state = tokens[-1] if tokens else START
-                continue
-            starts.append(start)
+                else:
+                    if not tokens:
+                        raise ValueError(f"no token sequence spells {word!r}")
+                    tokens.pop()
+                    start, choices = untried.pop()
+                    state = tokens[-1] if tokens else START
             tokens.append(token)
-            state, start = token, stop
-            stop = min(end, start + reach.get(word[start:start + 3], 2))
+            untried.append((start, choices))
+            state, start = token, start + size
         return tokens
 
     def decode(self, tokens: list[int]) -> list[str]:
@@ -117,57 +130,41 @@ class AutomatonTokenizer:
     """A tokenizer file's own normalizer and word split around a ``MergeAutomaton``."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            content = json.load(file)
-        self.library = Tokenizer.from_file(path)
-        model = content["model"]
+        self.words = WordParts(path)
+        model = self.words.content["model"]
         self.automaton = MergeAutomaton(
             model["vocab"],
             [tuple(pair.split(" ")) if isinstance(pair, str) else tuple(pair)
              for pair in model["merges"]],
             model.get("end_of_word_suffix") or "")
-        self.parts = regex.compile(next(
-            step["pattern"]["Regex"] for step in content["pre_tokenizer"]["pretokenizers"]
-            if step["type"] == "Split"))
-        self.special = {x["content"]: x["id"] for x in content["added_tokens"]}
-        self.automaton.labels.update({token: label for label, token in self.special.items()})
-        longest_first = sorted(self.special, key=len, reverse=True)
-        self.cut = re.compile("(" + ("|".join(map(re.escape, longest_first)) or "(?!)") + ")")
-
-    def split(self, words: list[str]) -> list[list[str]]:
-        """Each word normalized and split as the file says, in the file's byte alphabet. The
-        words hold no white space, so they are joined by spaces and normalized together."""
-        normal = self.library.normalizer.normalize_str(" ".join(words)) if words else ""
-        library = self.library.pre_tokenizer.pre_tokenize_str
-        # The pattern alone does for printable ASCII; what counts as a letter elsewhere depends
-        # on the library's edition of Unicode.
-        return [self.parts.findall(word) if word.isascii() and word.isprintable()
-                else [part for part, _ in library(word)] for word in normal.split(" ")]
+        self.automaton.labels.update(
+            {token: label for label, token in self.words.special.items()})
+        self.known = PartTable(lambda part: self.render(self.automaton.encode(part)))
 
     def encode(self, word: str) -> list[int]:
         """The tokens of a text without white space, which may hold special tokens."""
         tokens = []
-        for part in self.cut.split(word):
-            if part in self.special:
-                tokens.append(self.special[part])
+        for part in self.words.cut.split(word):
+            if part in self.words.special:
+                tokens.append(self.words.special[part])
             elif part:
-                for piece in self.split([part])[0]:
-                    tokens += self.automaton.encode(piece)
+                for _, pieces in self.words.split([part]):
+                    for piece in pieces:
+                        tokens += self.automaton.encode(piece)
         return tokens
 
     def rendered(self, words: set[str]) -> Iterator[tuple[str, tuple[str, str]]]:
         """For each word its ids and its labels, both joined by one space. Words that differ in
         case or punctuation share the parts that they split into."""
-        plain = [word for word in words if not self.cut.search(word)]
-        known: dict[str, tuple[str, str]] = {}
-        for word, parts in zip(plain, self.split(plain)):
-            found = []
-            for part in parts:
-                if part not in known:
-                    known[part] = self.render(self.automaton.encode(part))
-                found.append(known[part])
-            yield word, found[0] if len(found) == 1 else (
-                " ".join([ids for ids, _ in found]), " ".join([labels for _, labels in found]))
+        plain = [word for word in words if not self.words.cut.search(word)]
+        known = self.known
+        for word, parts in self.words.split(plain):
+            if len(parts) == 1:
+                yield word, known[parts[0]]
+            else:
+                found = [known[part] for part in parts]
+                yield word, (" ".join([ids for ids, _ in found]),
+                             " ".join([labels for _, labels in found]))
         for word in words.difference(plain):
             yield word, self.render(self.encode(word))
 

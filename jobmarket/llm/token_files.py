@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -10,11 +9,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from jobmarket.llm.huffman import Codebook, code_lengths
 from jobmarket.llm.tasks import map_batches
 from jobmarket.llm.text import blocks
+from jobmarket.llm.word_parts import PartTable, WordParts
 from jobmarket.llm.word_table import WordTable
 from jobmarket.session import new_run_dir
 
@@ -25,20 +24,23 @@ TABLES: dict[str, WordTable] = {}
 def word_ids(tokenizer_file: str) -> WordTable:
     """Ids of whole words by the tokenizers library, as bytes, shared by a worker's tasks.
 
-    Right for tokenizers that drop white space and never join what it parts.
+    Right for tokenizers that drop white space and never join what it parts. Words share the
+    parts that they split into, so the library merges each distinct part once.
     """
     if tokenizer_file not in TABLES:
-        # Spark already runs one task per core; threads of the library's own would only compete.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def fill(words: set[str]) -> Iterator[tuple[str, bytes]]:
-            new = list(words)
-            for word, encoded in zip(new, tokenizer.encode_batch_fast(
-                    new, add_special_tokens=False)):
-                yield word, np.array(encoded.ids, ID_BYTES).tobytes()
+        words = WordParts(tokenizer_file)
+        merge = words.library.model.tokenize
+        known = PartTable(lambda part: np.array(
+            [token.id for token in merge(part)], ID_BYTES).tobytes())
+
+        def fill(new: set[str]) -> Iterator[tuple[str, bytes]]:
+            plain = [word for word in new if not words.cut.search(word)]
+            for word, parts in words.split(plain):
+                yield word, (known[parts[0]] if len(parts) == 1
+                             else b"".join([known[part] for part in parts]))
+            for word in new.difference(plain):
+                yield word, np.array(words.library.encode(
+                    word, add_special_tokens=False).ids, ID_BYTES).tobytes()
 
         TABLES[tokenizer_file] = WordTable(fill)
     return TABLES[tokenizer_file]
@@ -104,7 +106,11 @@ def write_token_files(ids: DataFrame, folder: str, shortest_limit: int = 16) ->
                      pa.array(offsets, pa.list_(pa.int64()))],
                     names=["doc_id", "n_ids", "bits", "offsets"])
 
-    (ids.transform(map_batches, pack, "doc_id long, n_ids long, bits binary, offsets array<long>")
+    # Ordering reads its input twice, so it starts from packed rows and not from the packing.
+    packed = new_run_dir(spark, "packed-ids")
+    ids.transform(map_batches, pack, "doc_id long, n_ids long, bits binary, offsets array<long>"
+                  ).write.option("compression", "none").parquet(packed)
+    (spark.read.parquet(packed)
      .repartitionByRange("doc_id", "n_ids").sortWithinPartitions("doc_id", "n_ids")
      .withColumn("part", F.spark_partition_id())
      .write.option("compression", "none").parquet(f"{folder}/blocks"))
