@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from jobmarket.operators import cleaning as C
 from jobmarket.operators import dashboard as D
+from jobmarket.operators.labeling import with_text
 from jobmarket.schemas import LABEL_SCHEMA
+from jobmarket.session import new_run_dir
 from jobmarket.sources import tables
 
 
@@ -32,8 +34,11 @@ def validate_vocabularies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_labels_job(spark: SparkSession, root: str) -> DataFrame:
-    return C.clean_labels_text(tables.job_labels(spark, root),
-                               tables.label_vocabulary(spark, root))
+    """The cleaned label table and the vocabulary report, written to a fresh run folder; returns
+    the cleaned labels as written, in text form."""
+    out = new_run_dir(spark, "clean-labels")
+    run_clean_labels(spark, root, out)
+    return with_text(spark.read.parquet(f"{out}/job_labels_clean.parquet"))
 
 
 def normalized_facet_report(spark: SparkSession, root: str) -> DataFrame:

@@ -40,9 +40,13 @@ def drop_loaded_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_load_job(spark: SparkSession, root: str) -> DataFrame:
-    """The rows the next incremental load appends (newest snapshot file, new keys only)."""
-    return L.incremental_load(tables.snapshot_rows(spark, root),
-                              tables.staging_postings(spark, root))
+    """One load of the newest snapshot file, its new rows appended to a table in a fresh run
+    folder; returns the rows it appended."""
+    target = f"{new_run_dir(spark, 'load')}/staging_postings"
+    run_incremental_load(spark, tables.snapshot_rows(spark, root), target, create=True,
+                         stored=tables.staging_postings(spark, root))
+    loaded = read_parquet_or_none(spark, target, STAGING_SCHEMA)
+    return spark.createDataFrame([], STAGING_SCHEMA) if loaded is None else loaded
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +63,13 @@ def order_posting_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_legacy_nulls(spark: SparkSession, root: str) -> DataFrame:
-    return L.repair_legacy_nulls(tables.staging_postings(spark, root))
+    """The staging table with legacy texts turned into NULL, and the rows left out for a legacy
+    id, written to a fresh run folder; returns the repaired table."""
+    out = new_run_dir(spark, "repaired-staging")
+    staging = tables.staging_postings(spark, root)
+    write_staging(L.repair_legacy_nulls(staging), f"{out}/staging_postings")
+    L.legacy_id_rows(staging).write.parquet(f"{out}/left_out")
+    return spark.read.schema(STAGING_SCHEMA).parquet(f"{out}/staging_postings")
 
 
 def staging_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +113,8 @@ class LoadReport:
 
 def run_incremental_load(spark: SparkSession, snapshots: DataFrame, staging_path: str,
                          mode: str = "append", create: bool = False,
-                         snapshot_path: str | None = None) -> LoadReport:
+                         snapshot_path: str | None = None,
+                         stored: DataFrame | None = None) -> LoadReport:
     """Load one snapshot file (default: the newest) into the staging table at
     ``staging_path``, partitioned by ingestionDate.
 
@@ -111,7 +122,8 @@ def run_incremental_load(spark: SparkSession, snapshots: DataFrame, staging_path
     nothing. ``overwrite`` replaces the whole table by the file, so no key counts as stored.
     The rows are written to a run folder first, which fixes them, and their number is compared
     with the audit before the table changes. An empty batch writes nothing in either mode. With
-    ``create`` false a missing staging table is an error.
+    ``create`` false a missing staging table is an error. ``stored`` gives the rows that count
+    as loaded when they are not those of the table written to.
     """
     staging = read_parquet_or_none(spark, staging_path)
     if staging is None and not create:
@@ -121,9 +133,9 @@ def run_incremental_load(spark: SparkSession, snapshots: DataFrame, staging_path
         snapshot_path = row.snapshot_path if row else None
     if snapshot_path is None:
         return LoadReport(None, None, 0, 0, 0, 0, 0, staging.count() if staging else 0)
-    if staging is None or mode == "overwrite":
+    if mode == "overwrite" or (staging is None and stored is None):
         stored = spark.createDataFrame([], STAGING_SCHEMA)
-    else:
+    elif stored is None:
         stored = staging
     run_dir = new_run_dir(spark, "incremental-load")
     L.incremental_load(snapshots, stored, snapshot_path).write.parquet(run_dir)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobmarket.functions.labels import label_text
 from jobmarket.operators import labeling as LB
 from jobmarket.operators import tagging as TG
 from jobmarket.operators.model import TemplateBackend, label_descriptions as call_model
@@ -43,8 +42,11 @@ def parse_label_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_responses_job(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted labels from the stored answers, in text form (one per labelled id)."""
-    return LB.with_text(LB.accepted_labels(tables.model_responses(spark, root)))
+    """Labels and rejects of the stored answers, written to a fresh run folder; returns the
+    labels as written, in text form (one per labelled id)."""
+    run_dir = new_run_dir(spark, "label-responses")
+    run_label_responses(spark, tables.model_responses(spark, root), f"{run_dir}/tables", run_dir)
+    return LB.with_text(spark.read.parquet(f"{run_dir}/labels"))
 
 
 def conform_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +63,13 @@ def duplicate_label_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_labels_json(spark: SparkSession, root: str) -> DataFrame:
-    return LB.label_json_lines(tables.job_labels(spark, root))
+    """The label table written as JSON Lines to a fresh run folder; returns the lines of the
+    files with their ids."""
+    out = f"{new_run_dir(spark, 'label-export')}/labels"
+    write_label_export(spark, root, out)
+    lines = spark.read.option("lineSep", "\n").text(out)
+    return lines.select(F.get_json_object("value", "$.job_id").alias("job_id"),
+                        F.col("value").alias("json"))
 
 
 def _newest(spark: SparkSession, root: str) -> DataFrame:
@@ -114,6 +122,19 @@ def run_incremental_label(spark: SparkSession, root: str, backend_factory=Templa
     run_dir = run_dir or new_run_dir(spark, "label-run")
     answers = call_model(model_inputs(staging, labels, prompt), backend_factory,
                          concurrency, delay_seconds)
+    return run_label_responses(spark, answers, out_root, run_dir)
+
+
+def run_label_responses(spark: SparkSession, answers: DataFrame, out_root: str,
+                        run_dir: str | None = None) -> dict:
+    """Store answers, then append the labels they give to ``job_labels`` and the failed ones,
+    with their outcome and error, to ``label_rejects``, all under ``out_root``.
+
+    The answers are stored before anything is parsed, and only the stored ones are read. Returns
+    the counts of ``outcome_counts`` and the labels appended; the run's own labels and rejects
+    stay readable under ``run_dir``.
+    """
+    run_dir = run_dir or new_run_dir(spark, "label-responses")
     answers.write.parquet(f"{run_dir}/responses")
     stored = spark.read.parquet(f"{run_dir}/responses")
     stored.write.mode("append").parquet(table_path(out_root, "model_responses"))
@@ -189,22 +210,25 @@ def offline_labels(staging: DataFrame, labels: DataFrame, vocabulary: DataFrame)
 
 
 def offline_label_job(spark: SparkSession, root: str) -> DataFrame:
-    """The labels the offline labeller would append, in text form."""
-    recs = offline_labels(tables.staging_postings(spark, root), _labels(spark, root),
-                          tables.label_vocabulary(spark, root))
-    return recs.select("job_id", label_text().alias("label"))
+    """One run of the offline labeller over the tables of ``root``, its output written to a
+    fresh run folder; returns the labels it appended, in text form."""
+    run_dir = new_run_dir(spark, "offline-label")
+    run_offline_label(spark, root, f"{run_dir}/tables", f"{run_dir}/labels")
+    return LB.with_text(spark.read.parquet(f"{run_dir}/labels"))
 
 
-def run_offline_label(spark: SparkSession, root: str) -> int:
-    """Append offline labels for every pending id; a second run appends nothing."""
+def run_offline_label(spark: SparkSession, root: str, out_root: str | None = None,
+                      run_dir: str | None = None) -> int:
+    """Append offline labels for every pending id to the label table under ``out_root``
+    (default: ``root``, where a second run appends nothing). ``run_dir`` keeps this run's."""
     recs = offline_labels(tables.staging_postings(spark, root), _labels(spark, root),
                           tables.label_vocabulary(spark, root))
-    run_dir = new_run_dir(spark, "offline-label")
+    run_dir = run_dir or new_run_dir(spark, "offline-label")
     recs.select(*LABEL_SCHEMA.fieldNames()).write.parquet(run_dir)
     fixed = spark.read.parquet(run_dir)
     n = fixed.count()
     if n:
-        fixed.write.mode("append").parquet(table_path(root, "job_labels"))
+        fixed.write.mode("append").parquet(table_path(out_root or root, "job_labels"))
     return n
 
 

@@ -13,6 +13,9 @@ from jobmarket.session import new_run_dir
 from jobmarket.sources import tables
 from jobmarket.sources.files import read_parquet_or_none, replace_days
 
+ARCHIVE_SCHEMA = ("source_file string, html string, captured_at timestamp, path string, "
+                  "captured_on date")
+
 
 def scan_html_pages(spark: SparkSession, root: str) -> DataFrame:
     return P.scan_html_pages(tables.page_files(spark, root))
@@ -23,6 +26,7 @@ def extract_job_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    """The postings that ``run_parse_pages`` writes, with the day of their snapshot."""
     return P.parsed_postings(tables.page_files(spark, root))
 
 
@@ -37,7 +41,10 @@ def extract_job_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_pages_job(spark: SparkSession, root: str) -> DataFrame:
-    return P.archive_pages(tables.page_files(spark, root))
+    """The page archive written to a fresh run folder; returns its rows."""
+    archive = f"{new_run_dir(spark, 'archive')}/pages"
+    run_archive_pages(spark, tables.page_files(spark, root), archive)
+    return read_archive(spark, archive)
 
 
 def first_seen_jobs(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +60,10 @@ def page_file_name(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_capture_job(spark: SparkSession, root: str) -> DataFrame:
-    return CR.captured_pages(tables.card_sightings(spark, root))
+    """Captured cards and the counts per run, written to a fresh run folder; returns the cards."""
+    out = new_run_dir(spark, "crawl-capture")
+    run_crawl_capture(spark, tables.card_sightings(spark, root), out)
+    return spark.read.parquet(f"{out}/captured_pages.parquet")
 
 
 # --- jobs ------------------------------------------------------------------------------
@@ -128,7 +138,8 @@ def run_archive_pages(spark: SparkSession, files: DataFrame, archive_path: str)
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """The page archive: (source_file, html, captured_at), one row per page name."""
-    return spark.read.parquet(archive_path).select("source_file", "html", "captured_at")
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path).select(
+        "source_file", "html", "captured_at")
 
 
 def run_crawl_capture(spark: SparkSession, sightings: DataFrame, out_dir: str,

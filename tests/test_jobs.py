@@ -232,3 +232,16 @@ def test_training_examples_job_writes_the_filtered_examples(spark, sf_small):
     assert rows_of(written) == rows_of(want)
     assert written.where(F.col("n_tokens") <= 0).count() == 0
     assert written.columns[-2:] == ["n_tokens", "over_window"]
+
+
+def test_label_responses_stores_labels_and_rejects(spark, warehouse):
+    out = f"{warehouse}/from_answers"
+    answers = tables.model_responses(spark, warehouse)
+    counts = labeling.run_label_responses(spark, answers, out)
+    outcomes = labeling.parse_label_json(spark, warehouse)
+    labels = tables.job_labels(spark, out)
+    assert labels.count() == counts["labelled"] == labels.select("job_id").distinct().count()
+    rejects = tables.read_table(spark, out, "label_rejects")
+    assert rejects.count() == outcomes.where("outcome != 'ok'").count()
+    assert rejects.where("outcome = 'ok' OR outcome IS NULL").count() == 0
+    assert tables.model_responses(spark, out).count() == answers.count()
