@@ -81,7 +81,7 @@ def label_descriptions(prompts: DataFrame, backend_factory: BackendFactory,
     """
     rows = prompts.select("job_id", "prompt", F.col("sendable").cast("boolean"))
     if concurrency:
-        rows = rows.repartition(concurrency, "job_id")
+        rows = rows.repartition(concurrency, "job_id", "prompt")
     return rows.mapInArrow(_caller(backend_factory, delay_seconds), RESPONSE_SCHEMA)
 
 

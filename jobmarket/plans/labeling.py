@@ -85,14 +85,22 @@ def extract_experience_years(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_descriptions(spark: SparkSession, root: str) -> DataFrame:
-    """Answers of the stand-in template model for every pending id (blank ones skipped)."""
-    staging = tables.staging_postings(spark, root)
-    return call_model(model_inputs(staging, _labels(spark, root)), TemplateBackend,
+    """Answers of the stand-in template model for every staged description, labelled or not."""
+    return call_model(description_inputs(tables.staging_postings(spark, root)), TemplateBackend,
                       concurrency=spark.sparkContext.defaultParallelism)
 
 
 # --- model inputs and the model job ------------------------------------------------------
 
+def description_inputs(staging: DataFrame, prompt: str | None = None) -> DataFrame:
+    """(job_id, prompt, sendable) per distinct description of each posting, so that a text
+    staged on many days is sent once; blank ones give one row marked not sendable."""
+    text = F.when(LB.has_text(F.col("job_description")), F.col("job_description"))
+    descriptions = staging.select("job_id", text.alias("job_description")).distinct()
+    return LB.build_label_prompt(descriptions, prompt).select(
+        "job_id", "prompt", F.col("prompt").isNotNull().alias("sendable"))
+
+
 def model_inputs(staging: DataFrame, labels: DataFrame, prompt: str | None = None) -> DataFrame:
     """(job_id, prompt, sendable) per pending id: the prompt over its newest non-blank
     description, or a row marked not sendable when it has none."""

@@ -11,7 +11,7 @@ from jobmarket.operators.dashboard import top_n
 from jobmarket.operators.load import order_posting_columns
 from jobmarket.operators.pages import page_failures, parsed_postings, scan_html_pages
 from jobmarket.operators.tagging import tag_terms
-from jobmarket.plans import ingest, pages
+from jobmarket.plans import ingest, labeling, pages
 from jobmarket.schemas import LABEL_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
 
 LANGUAGES = "required_qualifications.technical_skills.programming_languages.general_purpose"
@@ -138,3 +138,16 @@ def test_further_columns_stay(spark):
     ordered = order_posting_columns(df)
     assert ordered.columns == ["job_id", "job_title", "a.b", "z"]
     assert order_posting_columns(ordered).columns == ordered.columns
+
+
+def test_every_description_is_answered(spark, tmp_path):
+    day = datetime.date(2025, 5, 1)
+    staged = [("1", "labelled", day), ("1", "labelled", day + datetime.timedelta(1)),
+              ("1", "edited", day), ("2", "pending", day), ("3", " ", day), ("3", None, day)]
+    rows = spark.createDataFrame(staged, "job_id string, job_description string, ingestionDate date")
+    rows.select(*(F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in STAGING_SCHEMA)).write.parquet(f"{tmp_path}/staging_postings.parquet")
+    label_table(spark, [label("1", ["Python"])]).write.parquet(f"{tmp_path}/job_labels.parquet")
+    answers = labeling.label_descriptions(spark, str(tmp_path)).collect()
+    assert sorted((r.job_id, r.status) for r in answers) == [
+        ("1", "ok"), ("1", "ok"), ("2", "ok"), ("3", "skipped")]
