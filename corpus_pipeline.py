@@ -26,13 +26,17 @@ def _staying(documents: DataFrame, kept: DataFrame, text_key: Column, same_text:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sets ``lang`` to the language found in the text and drops texts that have none."""
+    """Sets ``lang`` to the language found in the text and drops texts without a letter.
+
+    Where no language can be told, as when no text had one to learn from, ``lang`` stays.
+    """
     model = language.learn(docs.where(~held_out()))
     packed = docs.withColumn("_row", F.struct(*docs.columns))
     found = language.predict_languages(packed, model, "_row")
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(
-        *(F.col("lang_pred").alias("lang") if name == "lang" else F.col("_row")[name].alias(name)
-          for name in docs.columns))
+    told = F.col("lang_pred") != language.UNKNOWN
+    return found.where(told | F.col("_row")["text"].rlike(r"\p{L}")).select(
+        *(F.when(told, F.col("lang_pred")).otherwise(F.col("_row")["lang"]).alias("lang")
+          if name == "lang" else F.col("_row")[name].alias(name) for name in docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The corpus pipeline on small tables made up for the test."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 from tests.llm.test_documents import BASE, SCHEMA, TEXTS, documents, empty
 
@@ -33,3 +35,11 @@ def test_empty_corpus(spark, empty, tmp_path):
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{number}")
         docs = spark.read.parquet(f"{tmp_path}/{number}")
     assert docs.count() == 0
+
+
+def test_documents_stay_when_no_language_can_be_learned(spark, documents, tmp_path):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    found = pipeline.identify_languages(spark, unlabelled, str(tmp_path)).collect()
+    assert {row["doc_id"] for row in found} == {
+        i for i, text in enumerate(TEXTS) if text and any(map(str.isalpha, text))}
+    assert {row["lang"] for row in found} == {None}
