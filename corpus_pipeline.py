@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.llm import bpe, exact_dedup, language, mixing, simhash
@@ -12,17 +12,16 @@ from jobmarket.session import new_run_dir
 from jobmarket.sources.tables import read_table
 
 
-def _staying(documents: DataFrame, kept: DataFrame, text_key: Column, same_text: Column) -> DataFrame:
-    """The documents whose ``doc_id`` and ``text_key`` are in ``kept`` (``doc_id``, ``key``).
+def _staying(documents: DataFrame, kept: DataFrame) -> DataFrame:
+    """One document for each ``doc_id`` and ``digest`` of its text in ``kept``.
 
-    Of rows that repeat an id, one stays for each ``same_text``. Rows travel packed, so columns
-    of any name pass.
+    Rows travel packed, so columns of any name pass.
     """
     ident = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    rows = documents.select(ident.alias("id"), text_key.alias("key"), same_text.alias("same"),
+    rows = documents.select(ident.alias("id"), exact_dedup.text_digest(F.col("text")).alias("digest"),
                             F.struct("*").alias("row"))
-    return (rows.join(kept.select(ident.alias("id"), "key"), ["id", "key"], "left_semi")
-            .dropDuplicates(["id", "key", "same"]).select("row.*"))
+    return (rows.join(kept.select(ident.alias("id"), "digest"), ["id", "digest"], "left_semi")
+            .dropDuplicates(["id", "digest"]).select("row.*"))
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,16 +42,18 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keeps one document of each text."""
     table = "digests_" + new_run_dir(spark, "index").rsplit("-", 1)[1]
     verdicts = exact_dedup.deduplicate(docs, exact_dedup.DigestIndex(spark, table))
-    digest = exact_dedup.text_digest(F.col("text"))
-    return _staying(docs, verdicts.where("kept").select("doc_id", F.col("digest").alias("key")),
-                    digest, F.lit(0))
+    return _staying(docs, verdicts.where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return _staying(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        "doc_id", F.lit(0).alias("key")), F.lit(0), F.xxhash64("text"))
+    """Keeps one document of each group of near duplicates, that with the smallest id.
+
+    Where ids are missing or shared, the digest of the text decides.
+    """
+    texts = docs.select("doc_id", "text", exact_dedup.text_digest(F.col("text")).alias("digest"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest")).alias("first")
+    groups = simhash.near_groups(texts, carried=("digest",))
+    return _staying(docs, groups.groupBy("group").agg(first).select("first.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

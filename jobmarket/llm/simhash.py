@@ -11,6 +11,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from jobmarket.llm.components import connected_components
 from jobmarket.llm.tasks import map_batches
@@ -45,19 +46,25 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def _fingerprint_batches(batches: Iterator[pa.RecordBatch], shingle_words: int):
+def _fingerprint_batches(batches: Iterator[pa.RecordBatch], shingle_words: int,
+                         carried: tuple[str, ...]):
     for batch in batches:
         for block in blocks(batch, "text"):
             bits = [fingerprint(text, shingle_words) for text in block.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(np.array(bits, np.uint64).view(np.int64))],
-                names=["doc_id", "fp"])
+                [block.column("doc_id"), pa.array(np.array(bits, np.uint64).view(np.int64)),
+                 *map(block.column, carried)], names=["doc_id", "fp", *carried])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint as a signed long, for each row."""
-    return documents.select("doc_id", "text").transform(map_batches,
-        partial(_fingerprint_batches, shingle_words=shingle_words), "doc_id long, fp long")
+def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                 carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id`` and ``fp``, the fingerprint as a signed long, for each row, followed by the
+    ``carried`` columns as they are."""
+    rows = documents.select("doc_id", "text", *carried)
+    schema = StructType([StructField("doc_id", LongType()), StructField("fp", LongType()),
+                         *(rows.schema[name] for name in carried)])
+    return rows.transform(map_batches, partial(
+        _fingerprint_batches, shingle_words=shingle_words, carried=carried), schema)
 
 
 def tree_slices(trees: int) -> list[int]:
@@ -156,15 +163,11 @@ def linked_groups(points: np.ndarray, max_bits: int) -> np.ndarray:
 
 
 def _shard_links(batches: Iterator[pa.RecordBatch], max_bits: int):
-    """Links between the documents of each shard, one per member of a group at most."""
+    """Links between the fingerprints of each shard, one per member of a group at most."""
     for batch in batches:
         for row in range(batch.num_rows):
-            members = batch.column("members")[row].values
-            ids = members.field("rep").to_numpy(zero_copy_only=False)
-            points = members.field("fp").to_numpy(zero_copy_only=False).view(np.uint64)
-            points, first, back = np.unique(points, return_index=True, return_inverse=True)
-            group = linked_groups(points, max_bits)[back]
-            a, b = ids, ids[first[group]]
+            a = np.unique(batch.column("members")[row].values.to_numpy(zero_copy_only=False))
+            b = a[linked_groups(a.view(np.uint64), max_bits)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
 
@@ -176,6 +179,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     Returns for each row ``doc_id``, ``fp`` and ``component_id``, the smallest id that can be
     reached over links of at most ``max_bits`` differing bits. No pair is missed.
+    """
+    return near_groups(documents, shingle_words, max_bits, trees, shard_rows).select(
+        "doc_id", "fp", "component_id")
+
+
+def near_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                max_bits: int = MAX_BITS, trees: int | None = None,
+                shard_rows: int = SHARD_ROWS, carried: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of ``near_duplicates`` with ``group``, a fingerprint that stands for the group
+    whatever ids its documents have, and the ``carried`` columns.
 
     Equal fingerprints are merged first, so copies of any number count once. The others are
     dealt to shards by a forest of vantage-point trees, each over a slice of the bits: of two
@@ -188,24 +201,27 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     spark = documents.sparkSession
     trees = trees or max_bits + 1
     folder = new_run_dir(spark, "fingerprints")
-    fingerprints(documents, shingle_words).write.parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
-    rows.groupBy("fp").agg(F.min("doc_id").alias("rep")).write.parquet(f"{folder}/distinct")
-    distinct = spark.read.parquet(f"{folder}/distinct")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    rows = stored(fingerprints(documents, shingle_words, carried), "rows")
+    distinct = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("rep")), "distinct")
     levels = min(DEEPEST, max(0, math.ceil(math.log2(max(1, distinct.count()) / shard_rows))))
     leaves = []
     for tree, mask in enumerate(tree_slices(trees)):
         _, near = shard_paths(F.col("fp"), mask, levels, max_bits // trees)
         leaves.append(F.transform(near, lambda path: F.struct(
             F.lit(tree).alias("tree"), path.alias("path"))))
-    shards = (distinct.where("rep is not null")
-              .select("fp", "rep", F.explode(F.concat(*leaves)).alias("leaf"))
-              .groupBy("leaf").agg(F.collect_list(F.struct("rep", "fp")).alias("members"))
+    shards = (distinct.select("fp", F.explode(F.concat(*leaves)).alias("leaf"))
+              .groupBy("leaf").agg(F.collect_list("fp").alias("members"))
               .where(F.size("members") > 1).select("members"))
     links = shards.transform(map_batches, partial(_shard_links, max_bits=max_bits), "a long, b long")
-    groups = connected_components(links)
-    named = distinct.join(groups, F.col("rep") == F.col("node"), "left").select(
-        "fp", F.coalesce("component", "rep").alias("component_id"))
-    named.write.parquet(f"{folder}/named")
-    return rows.join(spark.read.parquet(f"{folder}/named"), "fp").select(
-        "doc_id", "fp", "component_id")
+    linked = stored(distinct.join(connected_components(links), F.col("fp") == F.col("node"))
+                    .select("fp", "rep", F.col("component").alias("group")), "linked")
+    smallest = stored(linked.groupBy("group").agg(F.min("rep").alias("component_id")), "smallest")
+    named = stored(linked.join(smallest, "group").select("fp", "group", "component_id").unionByName(
+        distinct.join(linked, "fp", "left_anti").select(
+            "fp", F.col("fp").alias("group"), F.col("rep").alias("component_id"))), "named")
+    return rows.join(named, "fp").select("doc_id", "fp", "component_id", "group", *carried)

@@ -43,3 +43,11 @@ def test_documents_stay_when_no_language_can_be_learned(spark, documents, tmp_pa
     assert {row["doc_id"] for row in found} == {
         i for i, text in enumerate(TEXTS) if text and any(map(str.isalpha, text))}
     assert {row["lang"] for row in found} == {None}
+
+
+def test_near_copies_with_missing_or_shared_ids(spark, tmp_path):
+    other = " ".join(reversed(BASE.split()))
+    rows = [(None, BASE), (None, BASE + " more"), (7, other), (7, other + " more"), (None, "a b c")]
+    docs = spark.createDataFrame([(i, text, None, None, 0, "") for i, text in rows], SCHEMA)
+    kept = [row["text"] for row in pipeline.drop_near_copies(spark, docs, str(tmp_path)).collect()]
+    assert sorted(text.removesuffix(" more") for text in kept) == sorted([BASE, other, "a b c"])
