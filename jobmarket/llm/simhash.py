@@ -21,6 +21,7 @@ from jobmarket.session import new_run_dir
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SHARD_ROWS = 2_000  # fingerprints that a shard of a tree should hold
+BLOCK_ROWS = 20_000  # larger shards are compared in blocks of about so many
 LEAF_ROWS = 512
 DEEPEST = 12
 
@@ -172,21 +173,41 @@ def _shard_links(batches: Iterator[pa.RecordBatch], max_bits: int):
                 [pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
 
 
+def in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
+    """Adds ``low`` and ``high``, the numbers of two blocks, to the fingerprints (``fp``) of each
+    shard (``leaf``), so that any two of a shard meet under some pair of blocks.
+
+    Shards of up to ``block_rows`` are one block. In a larger one, each fingerprint is repeated
+    for every other block, so no task holds more than two blocks however large the shard is.
+    """
+    large = members.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") > block_rows).select(
+        "leaf", F.ceil(F.col("n") / block_rows).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
+    pairs = F.when(F.col("blocks").isNull(), F.array(F.struct(
+        F.lit(0).alias("low"), F.lit(0).alias("high")))).otherwise(F.transform(
+            F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != own),
+            lambda other: F.struct(F.least(own, other).alias("low"),
+                                   F.greatest(own, other).alias("high"))))
+    return members.join(F.broadcast(large), "leaf", "left").select(
+        "leaf", "fp", F.explode(pairs).alias("pair")).select("leaf", "fp", "pair.*")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     max_bits: int = MAX_BITS, trees: int | None = None,
-                    shard_rows: int = SHARD_ROWS) -> DataFrame:
+                    shard_rows: int = SHARD_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Groups of documents (``doc_id``, ``text``) whose fingerprints differ in few bits.
 
     Returns for each row ``doc_id``, ``fp`` and ``component_id``, the smallest id that can be
     reached over links of at most ``max_bits`` differing bits. No pair is missed.
     """
-    return near_groups(documents, shingle_words, max_bits, trees, shard_rows).select(
+    return near_groups(documents, shingle_words, max_bits, trees, shard_rows, block_rows).select(
         "doc_id", "fp", "component_id")
 
 
 def near_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                 max_bits: int = MAX_BITS, trees: int | None = None,
-                shard_rows: int = SHARD_ROWS, carried: tuple[str, ...] = ()) -> DataFrame:
+                shard_rows: int = SHARD_ROWS, block_rows: int = BLOCK_ROWS,
+                carried: tuple[str, ...] = ()) -> DataFrame:
     """The rows of ``near_duplicates`` with ``group``, a fingerprint that stands for the group
     whatever ids its documents have, and the ``carried`` columns.
 
@@ -196,7 +217,8 @@ def near_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     differing bits, so each tree only has to search within that radius. With the default of
     max_bits + 1 trees the radius is 0 and no fingerprint lies near a border; with fewer trees,
     fingerprints near a border query the shards on both sides. Within a shard a local tree over
-    all 64 bits finds exact pairs. The depth of the trees follows the number of fingerprints.
+    all 64 bits finds exact pairs. The depth of the trees follows the number of fingerprints;
+    shards that stay large are compared block against block.
     """
     spark = documents.sparkSession
     trees = trees or max_bits + 1
@@ -214,8 +236,9 @@ def near_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
         _, near = shard_paths(F.col("fp"), mask, levels, max_bits // trees)
         leaves.append(F.transform(near, lambda path: F.struct(
             F.lit(tree).alias("tree"), path.alias("path"))))
-    shards = (distinct.select("fp", F.explode(F.concat(*leaves)).alias("leaf"))
-              .groupBy("leaf").agg(F.collect_list("fp").alias("members"))
+    members = distinct.select("fp", F.explode(F.concat(*leaves)).alias("leaf"))
+    shards = (in_blocks(members, block_rows).groupBy("leaf", "low", "high")
+              .agg(F.collect_list("fp").alias("members"))
               .where(F.size("members") > 1).select("members"))
     links = shards.transform(map_batches, partial(_shard_links, max_bits=max_bits), "a long, b long")
     linked = stored(distinct.join(connected_components(links), F.col("fp") == F.col("node"))

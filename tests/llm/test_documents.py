@@ -251,6 +251,19 @@ def test_near_duplicates(documents, empty, trees):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_large_shards_are_compared_in_blocks(spark, documents):
+    shard = spark.range(300).selectExpr("id as fp", "id div 290 as leaf")
+    held = {}
+    for row in simhash.in_blocks(shard, 50).collect():
+        held.setdefault((row["leaf"], row["low"], row["high"]), set()).add(row["fp"])
+    assert max(map(len, held.values())) < 150
+    met = {(a, b) for part in held.values() for a in part for b in part}
+    assert met == {(a, b) for a in range(300) for b in range(300) if a // 290 == b // 290}
+    whole = simhash.near_duplicates(documents, shard_rows=1000)
+    parted = simhash.near_duplicates(documents, shard_rows=1000, block_rows=5)
+    assert sorted(parted.collect()) == sorted(whole.collect())
+
+
 def test_linked_groups_on_dense_and_chained_points():
     import numpy as np
     points = {rng.getrandbits(64) for _ in range(700)}
