@@ -17,6 +17,7 @@ from jobmarket.llm import (
     language,
     mixing,
     outliers,
+    search,
     simhash,
     token_counts,
     token_files,
@@ -119,3 +120,9 @@ def token_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
         "compression", "zstd").parquet(ids)
     token_files.write_token_files(spark.read.parquet(ids), f"{folder}/files")
     return token_files.token_file_summary(spark, f"{folder}/files")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.best_matches(read_table(spark, root, "documents"),
+                               read_table(spark, root, "benchmark"))
