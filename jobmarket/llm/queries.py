@@ -17,6 +17,7 @@ from jobmarket.llm import (
     language,
     mixing,
     outliers,
+    overlap,
     search,
     simhash,
     token_counts,
@@ -126,3 +127,8 @@ def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return search.best_matches(read_table(spark, root, "documents"),
                                read_table(spark, root, "benchmark"))
+
+
+def overlapping_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles."""
+    return overlap.overlap_groups(read_table(spark, root, "documents"))

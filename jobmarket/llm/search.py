@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmarket.llm.tasks import map_batches
-from jobmarket.llm.text import blocks
+from jobmarket.llm.text import blocks, word_lists
 from jobmarket.session import new_run_dir
 
 # ASCII letters and digits and all bytes beyond ASCII form terms; the rest parts them.
@@ -25,15 +25,9 @@ CELLS = 2_000_000  # scores and postings that a task holds at once
 NO_ID = np.iinfo(np.int64).max
 
 
-def term_lists(text: bytes | None, size: int = 1 << 22) -> Iterator[list[bytes]]:
-    """The terms of a UTF-8 text, in order, in lists that cover about ``size`` bytes each."""
-    plain = (text or b"").translate(TERM_BYTES)
-    start = 0
-    while start < len(plain):
-        stop = plain.find(b" ", start + size)
-        stop = stop if stop >= 0 else len(plain)
-        yield plain[start:stop].split()
-        start = stop
+def term_lists(text: bytes | None) -> Iterator[list[bytes]]:
+    """The terms of a UTF-8 text, in order, in lists of bounded length."""
+    return word_lists((text or b"").translate(TERM_BYTES))
 
 
 class ItemIndex:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
+ONE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def words(text: Column) -> Column:
@@ -27,6 +29,16 @@ def without_spaces(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE, "")
 
 
+def word_lists(text: bytes, size: int = 1 << 22) -> Iterator[list[bytes]]:
+    """The words of a UTF-8 text, in order, in lists that cover about ``size`` bytes each."""
+    start = 0
+    while start < len(text):
+        space = ONE_SPACE.search(text, start + size)
+        stop = space.start() if space else len(text)
+        yield text[start:stop].split()
+        start = stop
+
+
 def blocks(batch: pa.RecordBatch, column: str, limit: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """The batch in consecutive slices of about ``limit`` bytes of ``column``, one row at least,
     so that what Python builds from a slice stays small."""

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobmarket.llm import search, structure
+from jobmarket.llm.text import word_lists
 from tests.conftest import rows_of
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -67,9 +68,9 @@ def test_search_of_empty_tables(spark):
     assert search.best_matches(documents, items.limit(0)).count() == 0
 
 
-def test_terms_of_a_long_text_do_not_depend_on_the_slices():
-    text = ("Word été " * 300).encode()
-    assert sum(search.term_lists(text, 7), []) == sum(search.term_lists(text), [])
+def test_words_of_a_long_text_do_not_depend_on_the_slices():
+    text = ("Word\tété  \n" * 300).encode()
+    assert sum(word_lists(text, 7), []) == sum(word_lists(text), []) == text.split()
 
 
 LEGAL = re.compile("(s?(ua)+)?")
