@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from jobmarket.llm.tasks import map_batches
 from jobmarket.llm.text import blocks
 from jobmarket.llm.word_parts import PartTable, WordParts
-from jobmarket.llm.word_table import WordTable
+from jobmarket.llm.word_values import ValueTable, strings_by_number
 
 START = -1
+ID_BYTES = np.dtype("<u4")
 
 
 class MergeAutomaton:
@@ -34,6 +36,7 @@ class MergeAutomaton:
         # Tokens by what they spell at the end of a word.
         self.final = {label.removesuffix(suffix): token for label, token in vocab.items()
                       if label.endswith(suffix)}
+        self.longest = max(map(len, self.final), default=0)
         # For each start of a token: the tokens that spell a part of it from its first character
         # on, longest first, with their lengths.
         inner = {label: token for label, token in vocab.items()
@@ -90,7 +93,7 @@ class MergeAutomaton:
         untried: list[tuple[int, Iterator[tuple[int, int]]]] = []
         state, start = START, 0
         while start < end:
-            token = final.get(word[start:])
+            token = final.get(word[start:]) if end - start <= self.longest else None
             if token is not None:
                 allowed = table.get(state * width + token)
                 if allowed is None:
@@ -139,7 +142,12 @@ class AutomatonTokenizer:
             model.get("end_of_word_suffix") or "")
         self.automaton.labels.update(
             {token: label for label, token in self.words.special.items()})
-        self.known = PartTable(lambda part: self.render(self.automaton.encode(part)))
+        self.known = PartTable(lambda part: packed(self.automaton.encode(part)))
+        self.table = ValueTable(self.packed_words)
+        # What each id stands for, as text to join: its label and its decimal digits.
+        self.ids = range(max(self.automaton.labels) + 1)
+        self.labels = pa.array([" " + self.automaton.labels.get(i, "") for i in self.ids], pa.large_string())
+        self.digits = pa.array([f" {i}" for i in self.ids], pa.large_string())
 
     def encode(self, word: str) -> list[int]:
         """The tokens of a text without white space, which may hold special tokens."""
@@ -153,23 +161,13 @@ class AutomatonTokenizer:
                         tokens += self.automaton.encode(piece)
         return tokens
 
-    def rendered(self, words: set[str]) -> Iterator[tuple[str, tuple[str, str]]]:
-        """For each word its ids and its labels, both joined by one space. Words that differ in
-        case or punctuation share the parts that they split into."""
-        plain = [word for word in words if not self.words.cut.search(word)]
-        known = self.known
-        for word, parts in self.words.split(plain):
-            if len(parts) == 1:
-                yield word, known[parts[0]]
-            else:
-                found = [known[part] for part in parts]
-                yield word, (" ".join([ids for ids, _ in found]),
-                             " ".join([labels for _, labels in found]))
-        for word in words.difference(plain):
-            yield word, self.render(self.encode(word))
+    def packed_words(self, words: set[str]) -> Iterator[tuple[str, bytes]]:
+        """For each word its ids."""
+        return self.words.values(words, self.known, lambda word: packed(self.encode(word)))
+
 
-    def render(self, tokens: list[int]) -> tuple[str, str]:
-        return " ".join(map(str, tokens)), " ".join(self.automaton.decode(tokens))
+def packed(ids: list[int]) -> bytes:
+    return np.array(ids, ID_BYTES).tobytes()
 
 
 LOADED: dict[str, AutomatonTokenizer] = {}
@@ -182,9 +180,6 @@ def loaded(path: str) -> AutomatonTokenizer:
     return LOADED[path]
 
 
-TABLES: dict[str, WordTable] = {}
-
-
 def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encodes each text (``doc_id``, ``text``) and decodes the ids again.
 
@@ -195,19 +190,16 @@ def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     every executor.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = TABLES.setdefault(
-            tokenizer_file, WordTable(loaded(tokenizer_file).rendered, 700_000))
+        tokenizer = loaded(tokenizer_file)
         for batch in batches:
             for block in blocks(batch, "text"):
-                ids, decoded = [], []
-                for words in table.split(block.column("text").to_pylist()):
-                    pairs = [table[word] for word in words]
-                    ids.append(" ".join([pair[0] for pair in pairs]))
-                    decoded.append(" ".join([pair[1] for pair in pairs]))
-                counts = [text.count(" ") + 1 if text else 0 for text in ids]
+                data, offsets = tokenizer.table.joined(
+                    tokenizer.words.spaced(block.column("text")))
+                ids, offsets = np.frombuffer(data, ID_BYTES), offsets // ID_BYTES.itemsize
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("doc_id"), pa.array(counts, pa.int64()),
-                     pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
+                    [block.column("doc_id"), pa.array(np.diff(offsets)),
+                     strings_by_number(tokenizer.digits, ids, offsets),
+                     strings_by_number(tokenizer.labels, ids, offsets)],
                     names=["doc_id", "n_tokens", "ids", "decoded"])
 
     return documents.select("doc_id", "text").transform(

@@ -23,7 +23,7 @@ GROUPS = 32  # coordinates of a point
 LEAF_ROWS = 64
 BLOCK_ROWS = 10_000  # more members of a page are compared in blocks of about so many
 HASH, COUNT = np.dtype("<u8"), np.dtype("<i4")
-GOLDEN = 0x9E3779B97F4A7C15
+ODD = 0x9E3779B97F4A7C15
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -44,42 +44,55 @@ def shingle_set(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> np.nd
         return words
     total = np.zeros(len(words) - size + 1, HASH)
     for place in range(size):
-        total += mixed(words[place:len(words) - size + place + 1] + np.uint64(place + 1))
+        total += words[place:len(words) - size + place + 1] * np.uint64(ODD ** (place + 1) % 2**64)
     return np.unique(mixed(total))
 
 
 class Slices:
     """Where linked sets have to agree.
 
-    Shingles are dealt to slices by their hash. Two sets that link differ in so few shingles
-    that, with more slices than that, at least one slice holds the same in both. How many may
-    differ follows from the size, so sizes fall into bands, each a step of 1 / similarity wide:
-    linked sets lie in the same or in neighbouring bands, and meet in the higher one.
+    Shingles are dealt to slices by their hash. Two sets that link differ in few shingles, so of
+    any more slices at least one holds the same in both. How many may differ follows from the
+    size: sizes fall into bands, linked sets lie in the same band or in neighbouring ones, and
+    meet in the higher one.
     """
 
     def __init__(self, similarity: int = SIMILARITY):
         self.similarity = similarity
+        step = max(150, -(-10_000 // similarity))  # percent
         self.edges = [1]
         while self.edges[-1] < 1 << 40:
-            self.edges.append(max(self.edges[-1] + 1, -(-100 * self.edges[-1] // similarity)))
+            self.edges.append(-(-step * self.edges[-1] // 100))
+
+    def differing(self, sizes: int) -> int:
+        """In how many shingles linked sets can differ whose sizes add up to ``sizes``."""
+        return (100 - self.similarity) * sizes // (100 + self.similarity)
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """A key for what each slice of a set holds, in its own band and in the next."""
-        band = int(np.searchsorted(self.edges, len(hashes), side="right")) - 1
+        """Keys for what slices of a set hold, in its own band and, if a linked set can lie
+        there, in the next.
+
+        The first slices that are not empty suffice, one more than can differ. Whichever of two
+        linked sets needs fewer slices for that, they agree in one of those. A set with too few
+        also has keys for its empty slices, where two such sets may agree.
+        """
+        size = len(hashes)
+        band = int(np.searchsorted(self.edges, size, side="right")) - 1
+        partner = 100 * size // self.similarity  # the largest set that can link
         found = [np.zeros(0, HASH)]
         for number in (band, band + 1):
             largest = self.edges[number + 1] - 1
-            differing = (100 - self.similarity) * 2 * largest // (100 + self.similarity)
-            if not differing:
-                continue  # only equal sets link
-            slices = differing + 3 + differing // 16
+            most = self.differing(2 * largest)
+            if not most or partner < self.edges[number]:
+                continue  # only equal sets link, or none
+            slices = most + 3 + most // 16
             part = ((hashes >> np.uint64(8)) % np.uint64(slices)).astype(np.int64)
             held = np.zeros(slices, HASH)
             np.add.at(held, part, hashes)
             used = np.flatnonzero(np.bincount(part, minlength=slices))
-            if len(used) <= differing:  # the slice that agrees may be an empty one
-                used = np.arange(slices)
-            found.append(mixed(held[used] + np.uint64(GOLDEN) * (
+            needed = self.differing(size + min(partner, largest)) + 1
+            used = used[:needed] if len(used) >= needed else np.arange(slices)
+            found.append(mixed(held[used] + np.uint64(ODD) * (
                 used.astype(HASH) + np.uint64(number << 40))))
         return np.concatenate(found)
 
@@ -167,49 +180,59 @@ class CountTree:
         """Whether two sets whose sizes add up to ``sizes`` link if they share ``overlap``."""
         return (100 + self.similarity) * overlap >= self.similarity * sizes
 
-    def matches(self, row: int) -> np.ndarray:
-        """The points that may link with one, itself included."""
-        point, size = self.points[row], self.sizes[row]
-        found, todo = [], [self.root]
+    def matches(self, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of one of the given points and one that may link with it, itself included."""
+        found, todo = [], [(self.root, asking)]
         while todo:
-            top, smallest, rows, pages = todo.pop()
-            if not self.enough(np.minimum(top, point).sum(), size + smallest):
-                continue
-            todo.extend(pages)
-            if rows is not None:
-                shared = np.minimum(self.points[rows], point).sum(axis=1)
-                found.append(rows[self.enough(shared, size + self.sizes[rows])])
-        return np.concatenate(found)
-
-
-def first_pairs(tree: CountTree) -> list[tuple[int, int]]:
+            (top, smallest, rows, pages), asking = todo.pop()
+            bound = np.minimum(self.points[asking], top).sum(axis=1)
+            asking = asking[self.enough(bound, self.sizes[asking] + smallest)]
+            if len(asking):
+                todo.extend((page, asking) for page in pages)
+                if rows is not None:
+                    shared = np.minimum(self.points[asking][:, None], self.points[rows]).sum(axis=2)
+                    one, other = np.nonzero(self.enough(
+                        shared, self.sizes[asking][:, None] + self.sizes[rows]))
+                    found.append((asking[one], rows[other]))
+        one, other = zip(*found)
+        return np.concatenate(one), np.concatenate(other)
+
+
+def first_pairs(tree: CountTree) -> np.ndarray:
     """Links to look at first: the first point with all that may link with it, then the first of
     the rest, and so on. Dense groups give one pair per member instead of all pairs."""
-    left = np.ones(len(tree.points), dtype=bool)
     pairs = []
-    for row in range(len(left)):
-        if left[row]:
-            left[row] = False
-            near = tree.matches(row)
-            near = near[left[near]]
-            left[near] = False
-            pairs += [(row, other) for other in near.tolist()]
-    return pairs
-
-
-def pairs_between(tree: CountTree, labels: np.ndarray) -> list[tuple[int, int]]:
+    left = np.arange(len(tree.points))
+    while len(left) > 1:
+        one, other = tree.matches(left[:LEAF_ROWS])
+        taken = np.zeros(len(tree.points), dtype=bool)
+        for row in left[:LEAF_ROWS].tolist():
+            if not taken[row]:
+                taken[row] = True
+                near = other[one == row]
+                near = near[~taken[near] & (near > row)]
+                taken[near] = True
+                pairs.append(np.stack([np.full(len(near), row), near], axis=1))
+        left = left[~taken[left]]
+    return np.concatenate(pairs)
+
+
+def pairs_between(tree: CountTree, labels: np.ndarray) -> np.ndarray:
     """All pairs with different labels that may link. Points with the most common label only
     answer, so a large group costs nothing by itself."""
     names, counts = np.unique(labels, return_counts=True)
+    asking = np.flatnonzero(labels != names[counts.argmax()])
     pairs = []
-    for row in np.flatnonzero(labels != names[counts.argmax()]).tolist():
-        near = tree.matches(row)
-        pairs += [(row, other) for other in near[labels[near] != labels[row]].tolist()]
-    return pairs
+    for start in range(0, len(asking), LEAF_ROWS):
+        one, other = tree.matches(asking[start:start + LEAF_ROWS])
+        apart = labels[one] != labels[other]
+        pairs.append(np.stack([one[apart], other[apart]], axis=1))
+    return np.concatenate(pairs)
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        found = [np.zeros((0, 2), np.int64)]
         for row in range(batch.num_rows):
             members = batch.column("members")[row].values
             nodes = members.field("node").to_numpy()
@@ -218,9 +241,10 @@ def _candidates(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[
             labels = members.field("label")
             pairs = (first_pairs(tree) if labels.null_count
                      else pairs_between(tree, labels.to_numpy()))
-            ends = nodes[np.array(pairs, np.int64).reshape(-1, 2)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ends.min(axis=1)), pa.array(ends.max(axis=1))], names=["a", "b"])
+            found.append(nodes[pairs])
+        ends = np.concatenate(found)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ends.min(axis=1)), pa.array(ends.max(axis=1))], names=["a", "b"])
 
 
 def _links(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
@@ -274,8 +298,9 @@ def overlap_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
              .where(F.size("nodes") > 1).select("nodes").distinct())
     members = stored(pages.select(F.monotonically_increasing_id().alias("page"), "nodes"),
                      "pages").select("page", F.explode("nodes").alias("node"))
-    used = rows.join(members.select("node").distinct(), "node", "left_semi")
-    first = used.groupBy("node").agg(F.min("row").alias("row"))
+    # Written first, so that Spark knows its size and moves the whole sets only if it is large.
+    first = stored(rows.select("node", "row").join(members.select("node").distinct(), "node")
+                   .groupBy("node").agg(F.min("row").alias("row")), "first")
     nodes = stored(rows.select("row", "node", "point", "hashes").join(first, ["row", "node"],
                                                                       "left_semi"), "nodes")
 

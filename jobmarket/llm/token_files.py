@@ -14,50 +14,51 @@ from jobmarket.llm.huffman import Codebook, code_lengths
 from jobmarket.llm.tasks import map_batches
 from jobmarket.llm.text import blocks
 from jobmarket.llm.word_parts import PartTable, WordParts
-from jobmarket.llm.word_table import WordTable
+from jobmarket.llm.word_values import ValueTable
 from jobmarket.session import new_run_dir
 
 ID_BYTES = np.dtype("<u4")
-TABLES: dict[str, WordTable] = {}
 
 
-def word_ids(tokenizer_file: str) -> WordTable:
+class LibraryTokenizer:
     """Ids of whole words by the tokenizers library, as bytes, shared by a worker's tasks.
 
-    Right for tokenizers that drop white space and never join what it parts. Words share the
-    parts that they split into, so the library merges each distinct part once.
+    Right for tokenizers that drop white space and never join what it parts.
     """
-    if tokenizer_file not in TABLES:
-        words = WordParts(tokenizer_file)
-        merge = words.library.model.tokenize
-        known = PartTable(lambda part: np.array(
-            [token.id for token in merge(part)], ID_BYTES).tobytes())
 
-        def fill(new: set[str]) -> Iterator[tuple[str, bytes]]:
-            plain = [word for word in new if not words.cut.search(word)]
-            for word, parts in words.split(plain):
-                yield word, (known[parts[0]] if len(parts) == 1
-                             else b"".join([known[part] for part in parts]))
-            for word in new.difference(plain):
-                yield word, np.array(words.library.encode(
-                    word, add_special_tokens=False).ids, ID_BYTES).tobytes()
+    def __init__(self, path: str):
+        self.words = WordParts(path)
+        merge = self.words.library.model.tokenize
+        packed = [number.tobytes() for number in np.arange(
+            self.words.library.get_vocab_size(), dtype=ID_BYTES)]
+        parts = PartTable(lambda part: b"".join([packed[token.id] for token in merge(part)]))
+        self.table = ValueTable(lambda new: self.words.values(new, parts, self.encode))
 
-        TABLES[tokenizer_file] = WordTable(fill)
-    return TABLES[tokenizer_file]
+    def encode(self, word: str) -> bytes:
+        return np.array(self.words.library.encode(word, add_special_tokens=False).ids,
+                        ID_BYTES).tobytes()
+
+
+LOADED: dict[str, LibraryTokenizer] = {}
 
 
 def token_ids(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian, 32 bits each) of each text, with the end id
     appended. NULL counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_ids(tokenizer_file)
-        end = np.array([end_id], ID_BYTES).tobytes()
+        if tokenizer_file not in LOADED:
+            LOADED[tokenizer_file] = LibraryTokenizer(tokenizer_file)
+        tokenizer = LOADED[tokenizer_file]
         for batch in batches:
             for block in blocks(batch, "text"):
-                ids = [b"".join(map(table.__getitem__, words)) + end
-                       for words in table.split(block.column("text").to_pylist())]
-                yield pa.RecordBatch.from_arrays(
-                    [block.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+                data, offsets = tokenizer.table.joined(
+                    tokenizer.words.spaced(block.column("text")))
+                offsets = offsets // ID_BYTES.itemsize
+                ids = np.insert(np.frombuffer(data, ID_BYTES), offsets[1:], end_id)
+                offsets = (offsets + np.arange(len(offsets))) * ID_BYTES.itemsize
+                yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.Array.from_buffers(
+                    pa.large_binary(), block.num_rows, [None, *map(pa.py_buffer, (offsets, ids))])
+                    .cast(pa.binary())], names=["doc_id", "ids"])
 
     return documents.select("doc_id", "text").transform(map_batches, run, "doc_id long, ids binary")
 

@@ -7,6 +7,8 @@ import os
 import re
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -45,10 +47,23 @@ class WordParts:
         # Whether normalizing Latin text is no more than lower-casing it.
         latin = "".join(char for char in map(chr, range(0x250)) if LATIN.fullmatch(char))
         self.lowers = self.library.normalizer.normalize_str(latin) == latin.lower()
+        # Marks that always begin a part of their own after a lower-case letter.
+        self.marks = "".join(mark for mark in ".,;:!?" if self.pattern.findall(
+            "a" + mark) == ["a", mark])
         self.special = {x["content"]: x["id"] for x in self.content["added_tokens"]}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.cut = re.compile("(" + ("|".join(map(re.escape, longest_first)) or "(?!)") + ")")
 
+    def spaced(self, texts: pa.Array) -> pa.Array:
+        """Texts with the same parts and fewer different words: marks stand apart from the words
+        before them, and A-Z are lower-cased where the file does so anyway."""
+        if self.marks:
+            texts = pc.replace_substring_regex(texts, f"(\\p{{Ll}})([{self.marks}])", r"\1 \2")
+        if self.lowers and not any(pc.any(pc.match_substring(texts, token, ignore_case=True)).as_py()
+                                   for token in self.special):
+            texts = pc.ascii_lower(texts)
+        return texts
+
     def split(self, words: list[str]) -> Iterator[tuple[str, list[str]]]:
         """Each word with its parts in the file's byte alphabet, in any order. The words hold no
         special token."""
@@ -71,10 +86,24 @@ class WordParts:
                 self.library.normalizer.normalize_str(word))]
 
 
+    def values(self, words: set[str], parts: PartTable,
+               whole: Callable[[str], bytes]) -> Iterator[tuple[str, bytes]]:
+        """Each word with the values of its parts, joined; ``whole`` gives that of a word with a
+        special token. Only words of several parts use the table, as they share them."""
+        plain = words
+        if self.cut.search(" ".join(words)):
+            plain = {word for word in words if not self.cut.search(word)}
+        for word, found in self.split(list(plain)):
+            yield word, (parts.value(found[0]) if len(found) == 1
+                         else b"".join([parts[part] for part in found]))
+        for word in words.difference(plain):
+            yield word, whole(word)
+
+
 class PartTable(dict):
     """Part to value, computed when first asked for. Beyond ``limit`` parts it starts anew."""
 
-    def __init__(self, value: Callable[[str], object], limit: int = 400_000):
+    def __init__(self, value: Callable[[str], object], limit: int = 200_000):
         super().__init__()
         self.value, self.limit = value, limit
 

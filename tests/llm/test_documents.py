@@ -8,6 +8,8 @@ import uuid
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -134,6 +136,21 @@ def test_bpe_round_trip(documents, empty):
     assert bpe.round_trip(empty, path).count() == 0
 
 
+def test_tokenizers_equal_the_library_on_odd_texts():
+    path = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    # Made-up texts of marks, cases, white space of all kinds and special tokens.
+    pieces = [*"abXZ.,;:!?'\"-()<|> \t\n\r\x1c\x85\xa0\u2003\u3000éİßſKΣς\u0301\u03070½日語🙂\u200d\ufeff\x00",
+              "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "...", "don't.", "Hello,"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 25))) for _ in range(3000)] + [None, LONG]
+    want = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    for tokenizer in (bpe.loaded(path), token_files.LibraryTokenizer(path)):
+        tokenizer.table.limit = 50_000  # forgets most words
+        data, offsets = tokenizer.table.joined(tokenizer.words.spaced(pa.array(texts)))
+        ids = [np.frombuffer(data[a:b], "<u4").tolist() for a, b in zip(offsets, offsets[1:])]
+        assert ids == want
+
+
 def test_merge_automaton_matches_merging_by_rank():
     merges = [("a", "a"), ("a", "b"), ("b", "a"), ("aa", "ab"), ("aa", "aa"), ("ba", "b"),
               ("ab", "ab")]

@@ -76,7 +76,7 @@ def test_tree_finds_all_that_may_link():
     for row in range(0, 900, 90):
         shared = np.minimum(points, points[row]).sum(axis=1)
         want = np.flatnonzero(185 * shared >= 85 * (points.sum(axis=1) + points[row].sum()))
-        assert sorted(tree.matches(row)) == want.tolist()
+        assert sorted(tree.matches(np.array([row]))[1]) == want.tolist()
 
 
 def test_linked_sets_agree_in_a_slice():
