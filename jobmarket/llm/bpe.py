@@ -14,6 +14,7 @@ from jobmarket.llm.word_parts import PartTable, WordParts
 from jobmarket.llm.word_values import ValueTable, strings_by_number
 
 START = -1
+MOST_ARCS = 300_000  # looked up and kept
 ID_BYTES = np.dtype("<u4")
 
 
@@ -87,6 +88,8 @@ class MergeAutomaton:
         Follows the longest arc first and goes back where none leads on. Every prefix of a word
         has one accepted sequence, so no position is tried twice.
         """
+        if len(self.table) > MOST_ARCS:
+            self.table.clear()
         end, width = len(word), self.width
         arcs, final, table = self.arcs, self.final, self.table
         tokens: list[int] = []

@@ -24,6 +24,7 @@ LEAF_ROWS = 64
 BLOCK_ROWS = 10_000  # more members of a page are compared in blocks of about so many
 HASH, COUNT = np.dtype("<u8"), np.dtype("<i4")
 ODD = 0x9E3779B97F4A7C15
+MARKS = 4_194_301  # a prime: the most that the driver hears of the rows in use
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -151,6 +152,13 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["key", "node"])
 
 
+def _marked(batches: Iterator[pa.RecordBatch], marks) -> Iterator[pa.RecordBatch]:
+    """The rows in use and few others, so that a join need not move all whole sets."""
+    marked = np.unpackbits(marks.value).astype(bool)
+    for batch in batches:
+        yield batch.filter(pa.array(marked[batch.column("row").to_numpy() % MARKS]))
+
+
 class CountTree:
     """An R-tree over points, the counts of a set's shingles per group.
 
@@ -298,11 +306,14 @@ def overlap_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
              .where(F.size("nodes") > 1).select("nodes").distinct())
     members = stored(pages.select(F.monotonically_increasing_id().alias("page"), "nodes"),
                      "pages").select("page", F.explode("nodes").alias("node"))
-    # Written first, so that Spark knows its size and moves the whole sets only if it is large.
     first = stored(rows.select("node", "row").join(members.select("node").distinct(), "node")
                    .groupBy("node").agg(F.min("row").alias("row")), "first")
-    nodes = stored(rows.select("row", "node", "point", "hashes").join(first, ["row", "node"],
-                                                                      "left_semi"), "nodes")
+    marked = np.zeros(MARKS, dtype=bool)
+    marked[first.select(F.pmod("row", F.lit(MARKS)).alias("mark")).distinct().toPandas()["mark"]] = True
+    marks = spark.sparkContext.broadcast(np.packbits(marked))
+    nodes = stored(rows.select("row", "node", "point", "hashes").transform(
+        map_batches, partial(_marked, marks=marks), "row long, node long, point binary, hashes binary")
+        .join(first, ["row", "node"], "left_semi"), "nodes")
 
     def compared(members: DataFrame, name: str, known: DataFrame | None = None) -> DataFrame:
         """Pairs that may link, with whether they do; ``members`` has their pages and labels."""

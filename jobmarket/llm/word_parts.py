@@ -103,7 +103,7 @@ class WordParts:
 class PartTable(dict):
     """Part to value, computed when first asked for. Beyond ``limit`` parts it starts anew."""
 
-    def __init__(self, value: Callable[[str], object], limit: int = 200_000):
+    def __init__(self, value: Callable[[str], object], limit: int = 100_000):
         super().__init__()
         self.value, self.limit = value, limit
 

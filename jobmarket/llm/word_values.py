@@ -21,7 +21,7 @@ class ValueTable:
     the texts, and never changes a result.
     """
 
-    def __init__(self, fill: Callable[[set[str]], Iterable[tuple[str, bytes]]], limit: int = 40 << 20):
+    def __init__(self, fill: Callable[[set[str]], Iterable[tuple[str, bytes]]], limit: int = 30 << 20):
         self.fill, self.limit = fill, limit
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
