@@ -57,10 +57,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats and leaves out documents so that sources reach their target weights."""
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
-                       F.struct("*").alias("row"))
-    return mixing.mixed(rows).select("row.*")
+    """Repeats and leaves out documents so that sources reach their target weights.
+
+    Copies are dealt by id, source and size, so texts move once, to be repeated. Rows that share
+    id, source and text are one document, taken as often as all of them together.
+    """
+    ident = F.to_json(F.struct("doc_id", "source"))
+    digest = exact_dedup.text_digest(F.col("text"))
+    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                        digest.alias("digest"))
+    taken = (mixing.systematic_copies(sizes).where("copies > 0")
+             .groupBy(ident.alias("id"), "digest").agg(F.sum("copies").cast("int").alias("copies")))
+    rows = docs.select(ident.alias("id"), digest.alias("digest"), F.struct("*").alias("row"))
+    return (rows.join(taken, ["id", "digest"]).dropDuplicates(["id", "digest"])
+            .select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
