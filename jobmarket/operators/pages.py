@@ -167,33 +167,33 @@ def snapshot_day(path: Column) -> Column:
     return F.try_to_date(F.nullif(day, F.lit("")), "yyyy-MM-dd")
 
 
-def parsed_postings(files: DataFrame, keep_without_id: bool = False,
-                    fields: dict | None = None) -> DataFrame:
-    """Postings of the valid pages, each with the day of its landing folder; rows without an
-    id are dropped unless ``keep_without_id``."""
-    rows = extract_job_fields(valid_pages(files), fields)
-    if not keep_without_id:
-        rows = rows.where(F.col("job_id").isNotNull() & (F.col("job_id") != ""))
+def postings_by_day(read: DataFrame, keep_without_id: bool = False) -> DataFrame:
+    """Postings of ``extract_job_fields``, each with the day of its landing folder; rows without
+    an id are dropped unless ``keep_without_id``."""
+    rows = read if keep_without_id else read.where(has_id(F.col("job_id")))
     return rows.select(*POSTING_COLUMNS, snapshot_day(F.col("path")).alias("snapshot_day"))
 
 
-def page_failures(files: DataFrame, fields: dict | None = None) -> DataFrame:
+def page_failures(files: DataFrame, read: DataFrame | None = None,
+                  keep_without_id: bool = False) -> DataFrame:
     """(path, source_file, reason) for every page file that no daily snapshot holds.
 
     The reason is the file's status, or ``unreadable`` for markup that gave no row,
-    ``no_job_id``, or ``undated`` when the landing folder names no day.
+    ``no_job_id``, or ``undated`` when the landing folder names no day. ``read`` has the rows of
+    ``extract_job_fields`` for the files, if they are at hand.
     """
     pages = scan_html_pages(files)
-    read = extract_job_fields(pages.where(F.col("status") == "ok"), fields).select(
-        "path", has_id(F.col("job_id")).alias("_has_id"))
+    if read is None:
+        read = extract_job_fields(pages.where(F.col("status") == "ok"))
+    found = read.select("path", (has_id(F.col("job_id")) | F.lit(keep_without_id)).alias("_kept"))
     reason = (
         F.when(F.col("status") != "ok", F.col("status"))
-        .when(F.col("_has_id").isNull(), F.lit("unreadable"))
-        .when(~F.col("_has_id"), F.lit("no_job_id"))
+        .when(F.col("_kept").isNull(), F.lit("unreadable"))
+        .when(~F.col("_kept"), F.lit("no_job_id"))
         .when(snapshot_day(F.col("path")).isNull(), F.lit("undated"))
     )
     return (
-        pages.select("path", "source_file", "status").join(read, "path", "left")
+        pages.select("path", "source_file", "status").join(found, "path", "left")
         .select("path", "source_file", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

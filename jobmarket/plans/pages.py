@@ -5,13 +5,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobmarket.operators import crawl as CR
 from jobmarket.operators import pages as P
-from jobmarket.schemas import POSTING_COLUMNS, SNAPSHOT_PREFIX, SNAPSHOT_SUFFIX
+from jobmarket.operators.load import date_from_filename
+from jobmarket.schemas import POSTING_COLUMNS, POSTING_SCHEMA, SNAPSHOT_PREFIX, SNAPSHOT_SUFFIX
 from jobmarket.session import new_run_dir
 from jobmarket.sources import tables
-from jobmarket.sources.files import read_parquet_or_none, replace_days
+from jobmarket.sources.files import (
+    read_parquet_or_none,
+    read_snapshots,
+    replace_days,
+    write_named_tables,
+)
 
 ARCHIVE_SCHEMA = ("source_file string, html string, captured_at timestamp, path string, "
                   "captured_on date")
@@ -26,8 +33,16 @@ def extract_job_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_pages_job(spark: SparkSession, root: str) -> DataFrame:
-    """The postings that ``run_parse_pages`` writes, with the day of their snapshot."""
-    return P.parsed_postings(tables.page_files(spark, root))
+    """The daily snapshots of all page files, written to a fresh run folder; returns their rows,
+    each with the day of its snapshot."""
+    out = f"{new_run_dir(spark, 'snapshots')}/raw"
+    report = run_parse_pages(spark, tables.page_files(spark, root), out)
+    if not report["rows_per_day"]:
+        return spark.createDataFrame([], T.StructType(
+            [*POSTING_SCHEMA.fields, T.StructField("snapshot_day", T.DateType())]))
+    rows = read_snapshots(spark, f"{out}/{SNAPSHOT_PREFIX}*{SNAPSHOT_SUFFIX}")
+    return rows.select(*POSTING_COLUMNS,
+                       date_from_filename(F.col("snapshot_path")).alias("snapshot_day"))
 
 
 def page_failure_report(spark: SparkSession, root: str) -> DataFrame:
@@ -72,27 +87,25 @@ def run_parse_pages(spark: SparkSession, files: DataFrame, out_dir: str,
                     keep_without_id: bool = False) -> dict:
     """Write one snapshot per landing day, ``<out_dir>/jobboard_scrap_<day>.parquet``.
 
-    Pages are parsed once into a run folder partitioned by day (fixing the Python step's
-    output and cutting the lineage); each day present is then written over its snapshot, so
-    a rerun replaces that day and a day with no postings writes nothing. Pages that reach no
-    snapshot are written to ``<out_dir>/page_failures.parquet`` with the reason. Returns the
-    page statuses and rows per day.
+    Each page is parsed once, into a run folder; snapshots and failures come from there. One Spark
+    job writes all days. A rerun replaces the snapshots of its days, and a day with no postings
+    writes nothing. Pages that reach no snapshot are written to ``<out_dir>/page_failures.parquet``
+    with the reason. Returns the page statuses and rows per day.
     """
     run_dir = new_run_dir(spark, "parse-pages")
-    statuses = P.scan_html_pages(files).groupBy("status").count()
-    P.parsed_postings(files, keep_without_id).write.partitionBy("snapshot_day").parquet(
-        f"{run_dir}/postings")
-    parsed = spark.read.parquet(f"{run_dir}/postings")
-    per_day = {r.snapshot_day: r["count"] for r in parsed.groupBy("snapshot_day").count().collect()
-               if r.snapshot_day is not None}
-    for day in sorted(per_day):
-        name = f"{SNAPSHOT_PREFIX}{day.isoformat()}{SNAPSHOT_SUFFIX}"
-        (parsed.where(F.col("snapshot_day") == F.lit(day)).select(*POSTING_COLUMNS)
-         .write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}"))
-    P.page_failures(files).write.mode("overwrite").parquet(
+    P.extract_job_fields(P.valid_pages(files)).write.parquet(f"{run_dir}/read")
+    read = spark.read.parquet(f"{run_dir}/read")
+    postings = P.postings_by_day(read, keep_without_id)
+    name = F.concat(F.lit(SNAPSHOT_PREFIX), F.col("snapshot_day").cast("string"),
+                    F.lit(SNAPSHOT_SUFFIX))
+    write_named_tables(postings.select(*POSTING_COLUMNS, name.alias("snapshot")), "snapshot", out_dir,
+                       "job_id")
+    P.page_failures(files, read, keep_without_id).write.mode("overwrite").parquet(
         f"{out_dir.rstrip('/')}/page_failures.parquet")
-    return {"statuses": {r.status: r["count"] for r in statuses.collect()},
-            "rows_per_day": {d.isoformat(): n for d, n in per_day.items()}}
+    statuses = P.scan_html_pages(files).groupBy("status").count().collect()
+    per_day = postings.where("snapshot_day is not null").groupBy("snapshot_day").count().collect()
+    return {"statuses": {r.status: r["count"] for r in statuses},
+            "rows_per_day": {r.snapshot_day.isoformat(): r["count"] for r in per_day}}
 
 
 def run_archive_pages(spark: SparkSession, files: DataFrame, archive_path: str) -> int:

@@ -8,6 +8,9 @@ folder of them into DataFrames whose columns match the package's tables: pages a
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -87,3 +90,37 @@ def replace_days(rows: DataFrame, path: str, day: str, days: list, *order: str)
     nothing = rows.sparkSession.createDataFrame([], rows.drop(day).schema)
     for emptied in sorted(set(days) - left):
         nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{day}={emptied.isoformat()}")
+
+
+def write_named_tables(rows: DataFrame, name: str, out_dir: str, *order: str) -> list[str]:
+    """Write one Parquet table per value of the column ``name`` as ``<out_dir>/<value>``, and return
+    the values. A table that exists is replaced; no row, no table.
+
+    One Spark job writes them all, clustered by ``order``, into a folder of ``out_dir`` that readers
+    skip. Each table then moves to its place, so a reader meets the old one or the new one, never a
+    part. The replaced tables move to ``<out_dir>/_replaced-<run>`` and stay there.
+    """
+    spark, run = rows.sparkSession, uuid.uuid4().hex[:12]
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    out_dir = out_dir.rstrip("/")
+    (rows.where(F.col(name).isNotNull()).repartitionByRange(name, *order)
+     .sortWithinPartitions(name, *order).write.partitionBy(name).parquet(f"{out_dir}/_new-{run}"))
+    files = path_of(out_dir).getFileSystem(spark._jsc.hadoopConfiguration())
+    written = []
+    for found in files.listStatus(path_of(f"{out_dir}/_new-{run}")):
+        key, _, value = found.getPath().getName().partition("=")
+        if key != name:
+            continue
+        value = unquote(value)
+        target = path_of(f"{out_dir}/{value}")
+        if files.exists(target):
+            files.mkdirs(path_of(f"{out_dir}/_replaced-{run}"))
+            _move(files, target, path_of(f"{out_dir}/_replaced-{run}/{value}"))
+        _move(files, found.getPath(), target)
+        written.append(value)
+    return sorted(written)
+
+
+def _move(files, source, target) -> None:
+    if not files.rename(source, target):
+        raise OSError(f"cannot move {source} to {target}")

@@ -1,12 +1,15 @@
 """Loading snapshot files into staging as they land, with Structured Streaming.
 
 Files are read as a stream with the fixed posting schema; each micro-batch dates its files by
-name, skips and records the files whose name is not exactly ``jobboard_scrap_<date>.parquet``
-with a real date, keeps one row per (job_id, date) and appends only keys that staging does
-not hold yet. The key probe reads only the days the batch's files name, so on a
-day-partitioned staging table a batch touches a few partitions, not the whole history. Progress lives in the checkpoint; because every batch anti-joins against the
-table as it is when the batch runs, a batch replayed after a failure, a restart, or the same
-file landing twice appends nothing new. Late files simply load under their own date.
+name and skips and records the files whose name is not exactly ``jobboard_scrap_<date>.parquet``
+with a real date. Of all rows of a day and id, the one with the smallest ``source_file`` stays,
+in whatever batches they come: a ledger beside the stream's progress names the keys that the
+stream loaded, and a later, smaller row replaces such a row. A key that staging holds from
+elsewhere is never touched. Days that only gain new keys are appended to; only a day with a key to
+compare is written anew, so a batch touches a few partitions, not the whole history.
+
+A batch enters its keys in the ledger before it changes staging, so one that is replayed after a
+failure finds its own rows and changes nothing, like a restart or a file that lands twice.
 """
 
 from __future__ import annotations
@@ -24,7 +27,15 @@ from jobmarket.schemas import (
     STAGING_COLUMNS,
     STAGING_SCHEMA,
 )
-from jobmarket.sources.files import read_parquet_or_none, snapshot_location, write_staging
+from jobmarket.session import new_run_dir
+from jobmarket.sources.files import (
+    read_parquet_or_none,
+    replace_days,
+    snapshot_location,
+    write_staging,
+)
+
+KEY_SCHEMA = "job_id string, ingestionDate date"
 
 
 def exact_file_date(path: Column, prefix: str = SNAPSHOT_PREFIX,
@@ -49,19 +60,22 @@ def snapshot_stream(spark: SparkSession, pattern: str,
     )
 
 
-def new_rows(batch: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Rows of a micro-batch to append: valid-dated files only, ids present, one row per
-    (job_id, date) with the smallest source_file, keys not in ``stored_keys``."""
-    dated = L.conform_staging(batch, exact_file_date(F.col("snapshot_path")))
-    accepted = dated.where(L.has_id(F.col("job_id")) & F.col("ingestionDate").isNotNull())
-    rest = [c for c in accepted.columns if c not in ("job_id", "ingestionDate", "source_file")]
+def first_rows(rows: DataFrame) -> DataFrame:
+    """One row per (job_id, date): the one with the smallest source_file, NULL last."""
+    rest = [c for c in STAGING_COLUMNS if c not in (*L.KEY, "source_file")]
     ranked = F.struct(F.col("source_file").isNull().alias("_n"),
                       F.col("source_file").alias("source_file"), *[F.col(c) for c in rest])
-    one = (
-        accepted.groupBy("job_id", "ingestionDate").agg(F.min(ranked).alias("_r"))
-        .select("job_id", "ingestionDate", "_r.source_file", *[f"_r.{c}" for c in rest])
+    return (
+        rows.groupBy(*L.KEY).agg(F.min(ranked).alias("_r"))
+        .select(*L.KEY, "_r.source_file", *[f"_r.{c}" for c in rest]).select(*STAGING_COLUMNS)
     )
-    return one.join(stored_keys, L.KEY, "left_anti").select(*STAGING_COLUMNS)
+
+
+def accepted_rows(batch: DataFrame) -> DataFrame:
+    """The dated rows of a micro-batch that may be loaded: valid-dated files, ids present, one row
+    per (job_id, date)."""
+    dated = L.conform_staging(batch, exact_file_date(F.col("snapshot_path")))
+    return first_rows(dated.where(L.has_id(F.col("job_id")) & F.col("ingestionDate").isNotNull()))
 
 
 def skipped_files(batch: DataFrame) -> DataFrame:
@@ -72,33 +86,50 @@ def skipped_files(batch: DataFrame) -> DataFrame:
     )
 
 
-def batch_loader(staging_path: str, skipped_path: str, also_stored: DataFrame | None = None):
-    """The foreachBatch function: append new keys to staging, record skipped files."""
+def batch_loader(staging_path: str, skipped_path: str, ledger_path: str,
+                 also_stored: DataFrame | None = None):
+    """The foreachBatch function: load a batch's rows into staging, record skipped files."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            # The days this batch's files name: at most one per file, so a small list.
-            days = [r.d for r in batch.select(exact_file_date(F.col("snapshot_path")).alias("d"))
-                    .where(F.col("d").isNotNull()).distinct().collect()]
-            on_days = F.col("ingestionDate").isin(*days) if days else F.lit(False)
-            current = read_parquet_or_none(spark, staging_path, STAGING_SCHEMA)
-            stored = [] if current is None else [L.stored_keys(current.where(on_days))]
-            if also_stored is not None:
-                stored.append(also_stored.where(on_days).select(*L.KEY))
-            if stored:
-                keys = stored[0]
-                for more in stored[1:]:
-                    keys = keys.unionByName(more)
-            else:
-                keys = spark.createDataFrame([], "job_id string, ingestionDate date")
-            rows = new_rows(batch, keys)
-            write_staging(rows, staging_path, "append")
-            skipped_files(batch).write.mode("overwrite").parquet(
-                f"{skipped_path}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        run_dir = new_run_dir(spark, "stream-batch")
+        accepted_rows(batch).write.parquet(f"{run_dir}/rows")
+        skipped_files(batch).write.mode("overwrite").parquet(f"{skipped_path}/batch_id={batch_id}")
+        rows = spark.read.parquet(f"{run_dir}/rows")
+        # The days this batch's files name: at most one per file, so a small list.
+        days = [r.ingestionDate for r in rows.select("ingestionDate").distinct().collect()]
+        on_days = F.col("ingestionDate").isin(*days) if days else F.lit(False)
+
+        def keys(table: DataFrame | None) -> DataFrame:
+            if table is None:
+                return spark.createDataFrame([], KEY_SCHEMA)
+            return table.where(on_days).select(*L.KEY).distinct()
+
+        staged = read_parquet_or_none(spark, staging_path, STAGING_SCHEMA)
+        entry = f"{ledger_path}/batch_id={batch_id}"
+        if read_parquet_or_none(spark, entry, KEY_SCHEMA) is None:
+            # Keys of earlier batches are the stream's own; others in staging are not to be touched.
+            own = keys(read_parquet_or_none(spark, ledger_path, KEY_SCHEMA))
+            foreign = keys(staged).join(own, L.KEY, "left_anti").unionByName(keys(also_stored))
+            (rows.select(*L.KEY).join(foreign, L.KEY, "left_anti").write.parquet(entry))
+        rows = rows.join(spark.read.schema(KEY_SCHEMA).parquet(entry), L.KEY, "left_semi")
+        if staged is None:
+            write_staging(rows, staging_path)
+            return
+        known = staged.where(on_days).join(rows.select(*L.KEY), L.KEY, "left_semi")
+        compared = [r.ingestionDate for r in known.select("ingestionDate").distinct().collect()]
+        to_compare = F.col("ingestionDate").isin(*compared) if compared else F.lit(False)
+        if compared:
+            day = staged.where(to_compare).select(*STAGING_COLUMNS)
+            merged = day.join(rows.select(*L.KEY), L.KEY, "left_anti").select(
+                *STAGING_COLUMNS).unionByName(first_rows(
+                    known.select(*STAGING_COLUMNS).unionByName(rows.where(to_compare).select(
+                        *STAGING_COLUMNS))))
+            merged.write.parquet(f"{run_dir}/merged")
+        write_staging(rows.where(~to_compare), staging_path)
+        if compared:
+            replace_days(spark.read.parquet(f"{run_dir}/merged"), staging_path, "ingestionDate",
+                         compared, "job_id")
 
     return load
 
@@ -116,7 +147,8 @@ def start_snapshot_load(spark: SparkSession, pattern: str, staging_path: str,
     """
     writer = (
         snapshot_stream(spark, pattern, max_files_per_trigger).writeStream
-        .foreachBatch(batch_loader(staging_path, skipped_path, also_stored))
+        .foreachBatch(batch_loader(
+            staging_path, skipped_path, f"{checkpoint_path}/loaded_keys", also_stored))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

@@ -9,7 +9,13 @@ from jobmarket.functions.html import compile_fields, extract_fields
 from jobmarket.operators.cleaning import clean_labels, skill_pairs_by_role
 from jobmarket.operators.dashboard import top_n
 from jobmarket.operators.load import order_posting_columns
-from jobmarket.operators.pages import page_failures, parsed_postings, scan_html_pages
+from jobmarket.operators.pages import (
+    extract_job_fields,
+    page_failures,
+    postings_by_day,
+    scan_html_pages,
+    valid_pages,
+)
 from jobmarket.operators.tagging import tag_terms
 from jobmarket.plans import ingest, labeling, pages
 from jobmarket.schemas import LABEL_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
@@ -94,7 +100,7 @@ def test_every_page_is_in_a_snapshot_or_reported(spark):
     reasons = {r.source_file: r.reason for r in page_failures(files).collect()}
     assert reasons == {"b.html": "undated", "c.html": "no_job_id", "d.html": "empty",
                        "e.html": "not_html"}
-    stored = parsed_postings(files).where("snapshot_day is not null").count()
+    stored = postings_by_day(extract_job_fields(valid_pages(files))).where("snapshot_day is not null").count()
     assert stored + len(reasons) == scan_html_pages(files).count()
 
 
