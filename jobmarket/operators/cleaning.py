@@ -232,6 +232,46 @@ def skill_share_by_week(staging: DataFrame, labels: DataFrame,
     )
 
 
+def named_skills(labels: DataFrame, vocabulary: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` and ``standard`` for each item of a label's lists that equals a spelling of its
+    path, ignoring case and surrounding white space."""
+    tagged = F.array(*[F.struct(F.lit(p).alias("path"), F.col(p).alias("items"))
+                       for p in list_leaves()])
+    rows = labels.select(F.struct(*columns).alias("row"), F.inline(tagged))
+    keys = rows.select("row", "path", F.explode("items").alias("raw")).select(
+        "row", _vocab_key(F.col("path"), trim_space(F.col("raw"))).alias("key"))
+    return keys.join(vocabulary_lookup(vocabulary), "key").select("row.*", "standard")
+
+
+def match_postings(enriched: DataFrame, vocabulary: DataFrame, known: list[str]) -> DataFrame:
+    """How far a person's skills cover what each posting asks for: ``job_id``, ``required``,
+    ``matched``, ``coverage`` and ``missing``, sorted.
+
+    ``known`` may name a skill by its term or any of its aliases. A posting's skills are those of
+    all its labels, each once; one without a standard skill keeps its row. The vocabulary bounds the
+    skills of a posting, and copies of rows are dropped map-side.
+    """
+    asked = named_skills(enriched, vocabulary, "job_id").distinct()
+    own = F.lower(trim_space(F.col("form"))).isin([skill.strip().lower() for skill in known])
+    mastered = skill_vocabulary(vocabulary).where(own).select(
+        F.lower("term").alias("standard"), F.lit(True).alias("mastered")).distinct()
+    counts = asked.join(mastered, "standard", "left").groupBy("job_id").agg(
+        F.count("*").alias("required"), F.count("mastered").alias("matched"),
+        F.array_sort(F.collect_list(F.when(F.col("mastered").isNull(), F.col("standard")))).alias("missing"))
+    none = F.array().cast("array<string>")
+    return enriched.select("job_id").distinct().join(counts, "job_id", "left").select(
+        "job_id", F.coalesce("required", F.lit(0)).alias("required"),
+        F.coalesce("matched", F.lit(0)).alias("matched"),
+        F.try_divide("matched", "required").alias("coverage"),
+        F.coalesce("missing", none).alias("missing"))
+
+
+def missing_skills(matches: DataFrame) -> DataFrame:
+    """The skills that a person lacks, with the number of postings that ask for each."""
+    return matches.select(F.explode("missing").alias("skill")).groupBy("skill").agg(
+        F.count("*").alias("postings"))
+
+
 def skill_pairs_by_role(labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(role_title, rank, skill_a, skill_b, postings): how many postings of a role title name
     both of two standard skills.
@@ -240,17 +280,9 @@ def skill_pairs_by_role(labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
     all its labels with that title. Pairs form inside one posting's set of skills, which the
     vocabulary bounds, and are counted map-side.
     """
-    tagged = F.array(*[F.struct(F.lit(p).alias("path"), F.col(p).alias("items"))
-                       for p in list_leaves()])
-    role = F.col("job_summary.role_title").alias("role_title")
-    named = (
-        labels.where(F.col("job_id").isNotNull()).select("job_id", role, F.inline(tagged))
-        .where(F.col("role_title").isNotNull())
-        .select("job_id", "role_title", "path", F.explode("items").alias("raw"))
-        .select("job_id", "role_title",
-                _vocab_key(F.col("path"), trim_space(F.col("raw"))).alias("key"))
-        .join(vocabulary_lookup(vocabulary), "key")
-    )
+    role = F.col("job_summary.role_title")
+    named = named_skills(labels.where(F.col("job_id").isNotNull() & role.isNotNull()), vocabulary,
+                         "job_id", role.alias("role_title"))
     sets = named.groupBy("role_title", "job_id").agg(
         F.array_sort(F.collect_set("standard")).alias("skills"))
     pairs = F.flatten(F.transform("skills", lambda a, i: F.transform(

@@ -1,15 +1,15 @@
 """Loose JSON exports: validate one object per file and compact them into one table.
 
-The object test is native (see ``jobmarket.functions.json``). Compaction stages the accepted
-objects one per line and lets Spark's JSON reader infer the union of their keys across all
-files in one distributed pass; values whose types disagree between files widen to text.
+The object test is native (see ``jobmarket.functions.json``). The columns of the compacted table are
+the keys that occur, found by an aggregation over all files. A column whose values are all texts,
+all whole numbers or all booleans gets that type; any other holds each value as text: numbers digit for
+digit, objects and lists as compact JSON. So no key and no value is rounded, widened or dropped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from jobmarket.functions.json import (
     duplicate_keys_allowed,
@@ -50,28 +50,46 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return with_object(records).where(F.col("_obj").isNull()).select("source_file", "json")
 
 
-def accepted_lines(records: DataFrame) -> DataFrame:
-    """(source_file, line): each accepted object re-written as one compact line."""
-    return (
-        with_object(records).where(F.col("_obj").isNotNull())
-        .select("source_file", F.to_json(F.col("_obj")).alias("line"))
-    )
+def accepted_records(records: DataFrame) -> DataFrame:
+    """(source_file, values, types) of each accepted file: the text of every value by key, as
+    written, and the name of its type."""
+    text = strip_json_space(strip_bom(F.col("json")))
+    types = F.transform_values(F.from_json(text, "map<string,variant>"), lambda _, v: F.coalesce(
+        F.substring_index(F.schema_of_variant(v), "<", 1), F.lit("VOID")))
+    return with_object(records).where(F.col("_obj").isNotNull()).select(
+        "source_file", F.from_json(text, "map<string,string>").alias("values"), types.alias("types"))
 
 
-def compact(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """One row per accepted file: source_file, then every key of ``schema`` in sorted
-    order, NULL where a file lacks it. A source_file key in the data replaces the file
-    name."""
-    keys = sorted(f.name for f in schema.fields)
-    parsed = lines.select(
-        "source_file",
-        F.from_json("line", schema).alias("_r"),
-        F.json_object_keys("line").alias("_keys"),
-    )
-    cols = [F.col(f"_r.`{k}`").alias(k) for k in keys if k != "source_file"]
-    if "source_file" in keys:
-        own = F.when(F.array_contains("_keys", "source_file"),
-                     F.col("_r.source_file").cast("string")).otherwise(F.col("source_file"))
-    else:
-        own = F.col("source_file")
-    return parsed.select(own.alias("source_file"), *cols)
+def record_columns(accepted: DataFrame) -> list[tuple[str, str]]:
+    """Every key that occurs, sorted, with the type of its column. The list is the width of the
+    table, so it fits wherever the table's schema does."""
+    kinds = F.collect_set(F.when(F.col("type") != "VOID", F.col("type")))
+    found = accepted.select(F.explode("types").alias("key", "type")).groupBy("key").agg(
+        kinds.alias("kinds")).collect()
+    column_type = {("BIGINT",): "bigint", ("BOOLEAN",): "boolean"}
+    return sorted((row.key, column_type.get(tuple(row.kinds), "string")) for row in found)
+
+
+def column_names(keys: list[str]) -> list[str]:
+    """Column names for sorted keys: the keys themselves. Spark and most readers take names that
+    differ in case only for one, so of such keys all but the first get a number."""
+    taken: set[str] = {"source_file"}
+    names = []
+    for key in keys:
+        name, number = key, 2
+        while name.lower() in taken and key != "source_file":
+            name, number = f"{key}_{number}", number + 1
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
+def compact(accepted: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """One row per accepted file: source_file, then a column for every key, NULL where a file
+    lacks it. A source_file key in the data replaces the file name."""
+    own = F.when(F.map_contains_key("values", F.lit("source_file")), F.element_at(
+        "values", F.lit("source_file"))).otherwise(F.col("source_file"))
+    return accepted.select(own.alias("source_file"), *(
+        F.element_at("values", F.lit(key)).cast(kind).alias(name)
+        for (key, kind), name in zip(columns, column_names([key for key, _ in columns]))
+        if key != "source_file"))

@@ -1,9 +1,7 @@
 """Fine-tuning examples: each labelled posting as a chat with its label as the answer.
 
 The answer text is rendered natively from the label schema, field by field, in the JSON style
-of Python's ``json.dumps`` with ``ensure_ascii=False`` (", " and ": " separators). Token
-counting is the one step that runs Python: an Arrow-batched UDF around a byte-level BPE
-tokenizer loaded once per worker.
+of Python's ``json.dumps`` with ``ensure_ascii=False`` (", " and ": " separators).
 """
 
 from __future__ import annotations
@@ -12,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobmarket.functions.tokens import token_count
-from jobmarket.schemas import LABEL_BODY_SCHEMA
+from jobmarket.functions.tokens import with_token_counts
+from jobmarket.operators.labeling import is_real_id, newest_descriptions
+from jobmarket.schemas import LABEL_BODY_SCHEMA, leaf_paths
 
 DEFAULT_SYSTEM_PROMPT = (
     "You extract structured information from job postings. Answer with one JSON object "
@@ -92,10 +91,39 @@ def build_training_examples(labels: DataFrame, descriptions: DataFrame,
     )
 
 
-def filter_training_examples(examples: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """Examples with a non-blank input and output, each with its token count and whether it
-    exceeds the training window."""
-    kept = examples.where(
-        F.col("user_turn").rlike(r"(?U)\S") & F.col("assistant_turn").rlike(r"(?U)\S"))
-    counted = kept.withColumn("n_tokens", token_count(F.col("chat_text")))
-    return counted.withColumn("over_window", F.col("n_tokens") > F.lit(max_tokens))
+def holds_something(schema: T.StructType = LABEL_BODY_SCHEMA) -> Column:
+    """Whether a label states any fact: a scalar that is not NULL or a list that is not empty."""
+    found = [F.coalesce(F.size(path) > 0, F.lit(False)) if isinstance(dtype, T.ArrayType)
+             else F.col(path).isNotNull() for path, dtype in leaf_paths(schema)]
+    return F.array_contains(F.array(*found), True)
+
+
+def filter_training_examples(labels: DataFrame, descriptions: DataFrame,
+                             system: str = DEFAULT_SYSTEM_PROMPT, max_tokens: int = MAX_TOKENS,
+                             vocabulary: str | None = None) -> DataFrame:
+    """Examples with something to read and something to answer, each with its token count and
+    whether it exceeds the training window. Descriptions are never blank; a label that holds
+    nothing teaches nothing and is left out."""
+    examples = build_training_examples(labels.where(holds_something()), descriptions, system)
+    return with_token_counts(examples, "chat_text", vocabulary).withColumn(
+        "over_window", F.col("n_tokens") > max_tokens)
+
+
+def first_seen_between(staging: DataFrame, after: str | None, until: str | None) -> DataFrame:
+    """(job_id, first_date) of the postings first staged later than ``after`` and not later than
+    ``until``; None sets no bound. Neighbouring ranges share no posting."""
+    first = staging.where(is_real_id(F.col("job_id"))).groupBy("job_id").agg(
+        F.min("ingestionDate").alias("first_date"))
+    if after is not None:
+        first = first.where(F.col("first_date") > F.lit(after).cast("date"))
+    return first if until is None else first.where(F.col("first_date") <= F.lit(until).cast("date"))
+
+
+def new_training_examples(cleaned: DataFrame, staging: DataFrame, after: str | None,
+                          until: str | None, system: str = DEFAULT_SYSTEM_PROMPT) -> DataFrame:
+    """Examples from cleaned labels for postings first seen in a range of days, with that day.
+    Labels that hold nothing give no example."""
+    examples = build_training_examples(cleaned.where(holds_something()), newest_descriptions(staging),
+                                       system)
+    return examples.join(first_seen_between(staging, after, until), "job_id").select(
+        "job_id", "first_date", "user_turn", "assistant_turn", "chat_text")

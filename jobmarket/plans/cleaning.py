@@ -72,3 +72,16 @@ def skill_pairs_by_role(spark: SparkSession, root: str) -> DataFrame:
     """The standard skills that postings of each role title name together."""
     return C.skill_pairs_by_role(tables.job_labels(spark, root),
                                  tables.label_vocabulary(spark, root))
+
+
+def match_postings_job(spark: SparkSession, root: str,
+                       known: tuple[str, ...] = ("Python", "SQL")) -> DataFrame:
+    """How far known skills cover each current posting, and the skills worth learning next, written
+    to a fresh run folder; returns the postings."""
+    out = new_run_dir(spark, "matches")
+    enriched = D.latest_enriched(tables.staging_postings(spark, root), tables.job_labels(spark, root))
+    C.match_postings(enriched, tables.label_vocabulary(spark, root), list(known)).write.parquet(
+        f"{out}/postings")
+    matches = spark.read.parquet(f"{out}/postings")
+    C.missing_skills(matches).write.parquet(f"{out}/missing_skills")
+    return matches

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobmarket.operators import evaluation as EV
 from jobmarket.operators import labeling as LB
 from jobmarket.operators import tagging as TG
 from jobmarket.operators.model import TemplateBackend, label_descriptions as call_model
@@ -90,6 +91,11 @@ def label_descriptions(spark: SparkSession, root: str) -> DataFrame:
                       concurrency=spark.sparkContext.defaultParallelism)
 
 
+def evaluate_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """How well the stored answers agree with the accepted labels, per field."""
+    return EV.evaluate_model(tables.model_responses(spark, root), tables.job_labels(spark, root))
+
+
 # --- model inputs and the model job ------------------------------------------------------
 
 def description_inputs(staging: DataFrame, prompt: str | None = None) -> DataFrame:

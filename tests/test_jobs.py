@@ -121,6 +121,25 @@ def test_compact_json_union_of_keys(spark):
     assert got == [("a.json", None, 1), ("x", 2, None)]
 
 
+def test_compact_json_keeps_every_key_and_value(spark):
+    # Made-up exported records.
+    records = spark.createDataFrame([
+        ("a.json", '{"Title":"x", "empty":{}, "v":1.0, "n":1, "ok":true, "nothing":null}'),
+        ("b.json", '\ufeff {"title":"y", "v":1.10, "n":12345678901, "a b.c":[1, {"k": 2.50}]}'),
+        ("c.json", '{"TITLE":"z", "v":"text", "n":null, "ok":false}'),
+        ("d.json", "{}")], "source_file string, json string")
+    out = exports.compact_json_records(spark, records)
+    assert [f.simpleString() for f in out.schema] == [
+        "source_file:string", "TITLE:string", "Title_2:string", "a b.c:string", "empty:string",
+        "n:bigint", "nothing:string", "ok:boolean", "title_3:string", "v:string"]
+    rows = {r[0]: tuple(r)[1:] for r in out.collect()}
+    assert rows == {
+        "a.json": (None, "x", None, "{}", 1, None, True, None, "1.0"),
+        "b.json": (None, None, '[1,{"k":2.5}]', None, 12345678901, None, None, "y", "1.10"),
+        "c.json": ("z", None, None, None, None, None, False, None, "text"),
+        "d.json": (None,) * 9}
+
+
 def test_dashboard_refresh_equals_queries(spark, sf_small):
     from jobmarket.plans import dashboard
     from tests.conftest import rows_of
