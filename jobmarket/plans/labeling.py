@@ -1,8 +1,8 @@
 """Labelling queries over a table folder, and the labelling jobs (model and offline).
 
-The model job stores every raw answer before anything is parsed, so a task retried after a
-lost executor, or a later action, never calls the model again for the same run; labels,
-rejects and counts are all read back from the stored answers.
+The model job stores its raw answers batch by batch before anything is parsed, so a later action or
+a run that starts again never repeats a stored call; labels, rejects and counts are all read back
+from the stored answers.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from jobmarket.operators import evaluation as EV
 from jobmarket.operators import labeling as LB
 from jobmarket.operators import tagging as TG
-from jobmarket.operators.model import TemplateBackend, label_descriptions as call_model
+from jobmarket.operators.model import CALLS_PER_BATCH, TemplateBackend, answer_in_batches
 from jobmarket.schemas import LABEL_BODY_SCHEMA, LABEL_SCHEMA
 from jobmarket.session import new_run_dir, table_path
 from jobmarket.sources import tables
@@ -86,9 +86,11 @@ def extract_experience_years(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_descriptions(spark: SparkSession, root: str) -> DataFrame:
-    """Answers of the stand-in template model for every staged description, labelled or not."""
-    return call_model(description_inputs(tables.staging_postings(spark, root)), TemplateBackend,
-                      concurrency=spark.sparkContext.defaultParallelism)
+    """Answers of the stand-in template model for every staged description, labelled or not, read
+    from the ledger of a fresh run folder."""
+    return answer_in_batches(description_inputs(tables.staging_postings(spark, root)),
+                             TemplateBackend, f"{new_run_dir(spark, 'answers')}/ledger",
+                             spark.sparkContext.defaultParallelism, calls_per_batch=5_000)
 
 
 def evaluate_model_job(spark: SparkSession, root: str) -> DataFrame:
@@ -121,11 +123,13 @@ def model_inputs(staging: DataFrame, labels: DataFrame, prompt: str | None = Non
 def run_incremental_label(spark: SparkSession, root: str, backend_factory=TemplateBackend,
                           concurrency: int = 4, delay_seconds: float = 0.0,
                           prompt: str | None = None, out_root: str | None = None,
-                          run_dir: str | None = None) -> dict:
+                          run_dir: str | None = None, ledger_path: str | None = None,
+                          calls_per_batch: int = CALLS_PER_BATCH) -> dict:
     """Label every pending posting once and append the accepted labels.
 
-    Steps: pending ids and prompts, model calls written once to ``model_responses`` (the
-    stored answers), classification, conformed labels appended to ``job_labels`` and the
+    Model calls go through the ledger at ``ledger_path`` (default: ``label_answers`` under
+    ``out_root``), which keeps every batch of answers: a run that was stopped starts again without
+    repeating a stored call. Then follow ``model_responses`` (the run's answers), classification, conformed labels appended to ``job_labels`` and the
     rest written to ``label_rejects``, all under ``out_root`` (default: ``root``). Failed
     ids stay unlabelled, so the next run retries them and only them. Returns the run's
     counts; the run's accepted labels stay readable under ``<run_dir>/labels``.
@@ -134,8 +138,10 @@ def run_incremental_label(spark: SparkSession, root: str, backend_factory=Templa
     staging = tables.staging_postings(spark, root)
     labels = _labels(spark, root)
     run_dir = run_dir or new_run_dir(spark, "label-run")
-    answers = call_model(model_inputs(staging, labels, prompt), backend_factory,
-                         concurrency, delay_seconds)
+    answers = answer_in_batches(
+        model_inputs(staging, labels, prompt), backend_factory,
+        ledger_path or table_path(out_root, "label_answers"), concurrency, delay_seconds,
+        calls_per_batch)
     return run_label_responses(spark, answers, out_root, run_dir)
 
 
@@ -172,7 +178,7 @@ def incremental_label_job(spark: SparkSession, root: str) -> DataFrame:
     run_dir = new_run_dir(spark, "label-run")
     run_incremental_label(spark, root, TemplateBackend,
                           concurrency=spark.sparkContext.defaultParallelism,
-                          out_root=f"{run_dir}/tables", run_dir=run_dir)
+                          out_root=f"{run_dir}/tables", run_dir=run_dir, calls_per_batch=5_000)
     return LB.with_text(spark.read.parquet(f"{run_dir}/labels"))
 
 

@@ -6,12 +6,24 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from jobmarket.operators import cleaning as C
 from jobmarket.operators import dashboard as D
-from jobmarket.plans import cleaning, dashboard, ingest, labeling, pages
+from jobmarket.operators import load as L
+from jobmarket.plans import dashboard, ingest, labeling, pages
 from jobmarket.schemas import FACETS, GENERAL_PURPOSE_PATH
+from jobmarket.sources import tables
 from tests.conftest import rows_of
 
 
+def incremental_load(spark, root):
+    """The rows that a load appends, before they are written."""
+    return L.incremental_load(tables.snapshot_rows(spark, root), tables.staging_postings(spark, root))
+
+
+def clean_labels(spark, root):
+    return C.clean_labels(tables.job_labels(spark, root), tables.label_vocabulary(spark, root))
+
+
 def plan_of(df):
     df.collect()
     return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
@@ -46,7 +58,7 @@ def test_flagship_reads_one_label_leaf(spark, partitioned):
 
 
 def test_load_probe_reads_the_file_day(spark, partitioned):
-    plan = plan_of(ingest.incremental_load_job(spark, partitioned))
+    plan = plan_of(incremental_load(spark, partitioned))
     assert "PartitionFilters: [isnotnull(ingestionDate" in plan
 
 
@@ -58,8 +70,8 @@ def test_facet_report_scans_labels_once(spark, partitioned):
 
 
 @pytest.mark.parametrize("query", [
-    dashboard.facet_report, dashboard.kpi_summary, ingest.incremental_load_job,
-    labeling.parse_label_json, labeling.tag_skills, cleaning.clean_labels_job,
+    dashboard.facet_report, dashboard.kpi_summary, incremental_load,
+    labeling.parse_label_json, labeling.tag_skills, clean_labels,
     pages.first_seen_jobs, ingest.staging_duplicate_keys,
 ])
 def test_no_python_outside_extraction_model_and_tokens(spark, partitioned, query):
