@@ -16,7 +16,7 @@ POSITION_BITS = 26  # of a word in its text; the rest of a long holds the hash o
 FEATURES = 4
 CORE_SHARE = 0.75  # of a group's rows that the estimate rests on
 STEPS = 6
-SMALLEST_GROUP = 100  # smaller groups are estimated together with others of their language
+SMALLEST_GROUP = 100  # smaller groups are judged by their whole language, or by all rows
 REJECTED = 1e-7  # share of a normal group beyond the limit
 # The smallest spread a feature counts with, so that a group of nearly equal texts, or one in
 # which a statistic is mostly 0, does not turn small differences into outliers.
@@ -177,6 +177,34 @@ def robust_distances(rows: DataFrame, folder: str) -> DataFrame:
     return rows.join(params, "cell").withColumn("distance", _distance())
 
 
+def estimation_cells(groups: DataFrame) -> DataFrame:
+    """The estimates that the rows of each group (``lang``, ``source``, ``n``) take part in, as
+    ``cells``: the one that judges them is marked ``judged``.
+
+    Rows also enter the estimate of their language, or that of all rows, where a smaller group
+    needs it. Without 100 rows in all there is no estimate.
+    """
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    in_language = Window.partitionBy("lang")
+    own = F.col("n") >= SMALLEST_GROUP
+    language = F.col("lang_rows") >= SMALLEST_GROUP
+    sized = groups.withColumn("lang_rows", F.sum("n").over(in_language)).withColumn(
+        "small_inside", F.max(~own).over(in_language))
+    rest = not sized.where(~language).isEmpty()
+
+    def cell(level: str, judged: Column, *keys: str) -> Column:
+        key = F.xxhash64(F.lit(level), *keys, *(F.isnull(key) for key in keys))
+        return F.struct(key.alias("cell"), judged.alias("judged"))
+
+    cells = F.array(
+        F.when(own, cell("source", F.lit(True), "lang", "source")),
+        F.when(language & F.col("small_inside"), cell("language", ~own, "lang")),
+        F.when(F.lit(rest), cell("all", ~own & ~language)))
+    return sized.where(F.lit(total >= SMALLEST_GROUP)).select(
+        F.col("lang").alias("_lang"), F.col("source").alias("_source"),
+        F.array_compact(cells).alias("cells"))
+
+
 def judge_quality(documents: DataFrame) -> DataFrame:
     """Judges every row (``doc_id``, ``text``, ``lang``, ``source``) by base rules and by its
     distance from its language and source.
@@ -186,9 +214,9 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     the logarithm of the mean word length and of the percentages of symbols, repeated lines and
     repeated words. Rows that fail the base rules are in no estimate and have no distance.
 
-    Groups under 100 rows are estimated together with the others of their language; rows of a
-    language that has fewer even so, and of none, are judged by the base rules alone. NULL
-    languages and sources are groups like any other.
+    A group under 100 rows is judged by an estimate over its whole language, and where that has
+    fewer too, by one over all rows. Only a table with under 100 usable rows is judged by the base
+    rules alone. NULL languages and sources are groups like any other.
     """
     folder = new_run_dir(documents.sparkSession, "quality")
     spark = documents.sparkSession
@@ -201,22 +229,18 @@ def judge_quality(documents: DataFrame) -> DataFrame:
         F.log1p(100 * F.col(c) / n)
         for c in ("n_symbols", "n_dup_lines", "n_repeat_words"))]
     good = counts.where(~F.col("base_failed"))
-    size = F.sum("n").over(Window.partitionBy("lang", "small"))
-    own = F.when(~F.col("small"), F.col("source"))
-    cells = (good.groupBy("lang", "source").agg(F.count("*").alias("n"))
-             .withColumn("small", F.col("n") < SMALLEST_GROUP)
-             .withColumn("pooled", F.when(F.col("small"), size).otherwise(F.col("n")))
-             .where(F.col("pooled") >= SMALLEST_GROUP)
-             .select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.xxhash64(
-                 "lang", F.isnull("lang"), own, F.isnull(own), "small").alias("cell")))
+    groups = good.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    groups.write.parquet(f"{folder}/groups")
+    cells = estimation_cells(spark.read.parquet(f"{folder}/groups"))
     (counts.join(cells, ~F.col("base_failed") & F.col("lang").eqNullSafe(F.col("_lang"))
                  & F.col("source").eqNullSafe(F.col("_source")), "left")
      .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-             "base_failed", "cell", *(x.alias(f"x{i}") for i, x in enumerate(per_word)))
+             "base_failed", "cells", *(x.alias(f"x{i}") for i, x in enumerate(per_word)))
      .write.parquet(f"{folder}/vectors"))
     vectors = spark.read.parquet(f"{folder}/vectors")
-    measured = robust_distances(vectors.where("cell is not null"), folder).unionByName(
-        vectors.where("cell is null").withColumn("distance", F.lit(None).cast("double")),
+    judged = robust_distances(vectors.select("*", F.inline("cells")), folder).where("judged")
+    measured = judged.unionByName(
+        vectors.where("cells is null").withColumn("distance", F.lit(None).cast("double")),
         allowMissingColumns=True)
     limit = chi_square_bound(1 - REJECTED, FEATURES)
     return measured.select(

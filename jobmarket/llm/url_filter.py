@@ -61,6 +61,7 @@ class DigestArray:
             [verdict == "block" for verdict in rules.column("verdict").to_pylist()], dtype=bool))
         paths = {len(text) - text.find(b"/") for text in texts if b"/" in text}
         self.path_lengths = sorted(paths, reverse=True)
+        self.longest_host = max((len(text.partition(b"/")[0].decode()) for text in texts), default=0)
 
     def find(self, strings: list[bytes]) -> np.ndarray:
         """The position of each string, or -1. All keys are searched together; equal keys are
@@ -98,11 +99,12 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def _candidates(host: str, path: str, lengths: list[int]) -> list[bytes]:
-    """Every string by which a rule could fit: the host and its parent domains, each with the
-    beginnings of the path that rules have, longest first."""
-    labels = host.split(".")
-    hosts = [".".join(labels[i:]).encode() for i in range(len(labels))] if host else []
+def _candidates(host: str, path: str, lengths: list[int], longest_host: int) -> list[bytes]:
+    """Every string by which a rule could fit: the host and its parent domains, as far as rules
+    have hosts of that length, each with the beginnings of the path that rules have, longest
+    first."""
+    tail = ("." + host)[-longest_host - 1:] if host else ""
+    hosts = [tail[i + 1:].encode() for i, char in enumerate(tail) if char == "."]
     full = path.encode()
     return sorted((name + full[:length] for name in hosts for length in lengths
                    if length <= len(full)), key=len, reverse=True)
@@ -120,8 +122,10 @@ def judge_urls(pages: DataFrame, files: list[str]) -> DataFrame:
         rules = _load(tuple(files))
         for batch in batches:
             for block in blocks(batch, "path", 200_000):
-                options = [_candidates(host, path, rules.path_lengths) for host, path in zip(
-                    block.column("host").to_pylist(), block.column("path").to_pylist())]
+                options = [
+                    _candidates(host, path, rules.path_lengths, rules.longest_host)
+                    for host, path in zip(block.column("host").to_pylist(),
+                                          block.column("path").to_pylist())]
                 found = iter(rules.find([text for row in options for text in row]).tolist())
                 names, verdicts = [], []
                 for row in options:

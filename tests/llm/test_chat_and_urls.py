@@ -73,7 +73,8 @@ RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "al
 URLS = [None, "", "no scheme", "http://", "http://example.com", "http://example.com/",
         "HTTPS://WWW.Example.COM/en/x?q=/en/", "http://a.example.com/en/1", "http://example.com/en",
         "http://badexample.com/en/", "x://y.net/es/#z", "x://y.net/ES/", "a://net/es/b://c.com/",
-        "http://host.org?x", "http://sub.host.org/deep/er", "http://É.com/é"]
+        "http://host.org?x", "http://sub.host.org/deep/er", "http://É.com/é",
+        "http://" + "a." * 20_000 + "example.com/en/", "http://..com/", "http://com./", "http://./"]
 
 
 def test_url_rules(spark, tmp_path):

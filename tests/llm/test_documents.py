@@ -83,15 +83,23 @@ def test_text_statistics(documents):
         assert tuple(found[i][3:]) == want, text[:40]
 
 
-def test_outliers_are_rejected_and_small_groups_kept(spark):
-    rows = [(i, prose(100), "en", "s", None, None) for i in range(300)]
-    rows += [(900 + i, " ".join(w + "###" for w in prose(100).split()), "en", "s", None, None)
-             for i in range(30)]
-    rows += [(2000, " ".join(w + "###" for w in prose(100).split()), "fr", None, None, None)]
+def test_outliers_are_rejected_in_groups_of_any_size(spark):
+    def odd(n):
+        return " ".join(word + "###" for word in prose(n).split())
+
+    groups = [("en", "s", 300, 30), ("en", "small", 20, 9), ("en", None, 0, 3), ("fr", "s", 30, 5),
+              (None, None, 4, 1)]
+    rows, bad = [], set()
+    for lang, source, good, outliers_in in groups:
+        for i in range(good + outliers_in):
+            if i >= good:
+                bad.add(len(rows))
+            rows.append((len(rows), odd(100) if i >= good else prose(100), lang, source, None, None))
     found = by_id(outliers.judge_quality(spark.createDataFrame(rows, SCHEMA)))
-    assert [i for i in range(300) if not found[i]["kept"]] == []
-    assert not any(found[900 + i]["kept"] for i in range(30))
-    assert found[2000]["kept"] and found[2000]["distance"] is None
+    assert len(found) == len(rows)
+    assert {i for i, row in found.items() if not row["kept"]} == bad
+    few = outliers.judge_quality(spark.createDataFrame(rows[320:340], SCHEMA)).collect()
+    assert len(few) == 20 and all(row["kept"] and row["distance"] is None for row in few)
 
 
 def test_base_rules(documents, empty):
