@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.llm.order import AT, written_in_order
@@ -58,9 +58,10 @@ COSTS = np.array([[[MOVES[r, a, b].cost if (r, a, b) in MOVES else FAR for b in
 LAST = np.array([0.0 if state in ENDS else INSERT for state in range(3)] + [FAR])
 
 
-def role_number(role: str | None) -> int:
-    name = (role or "").strip().lower()
-    return ROLES.index(name) if name in ROLES else 3
+def role_number(role: Column) -> Column:
+    """The place of a role in ``ROLES``, ignoring letter case and white space around it; else 3."""
+    name = F.lower(F.regexp_replace(role, r"(?U)^\s+|\s+$", ""))
+    return F.coalesce(*(F.when(name == known, i) for i, known in enumerate(ROLES)), F.lit(3))
 
 
 def chunk_costs(roles: list[int]) -> np.ndarray:
@@ -149,7 +150,7 @@ def _rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = batch.slice(start, 64).to_pylist()
             done = []
             for row in rows:
-                roles = [role_number(turn["role"]) for turn in row["turns"]]
+                roles = [turn["number"] for turn in row["turns"]]
                 texts = [turn["text"] for turn in row["turns"]]
                 first, last, ends = row["first"], row["last"], row["ends"]
                 if first is None:  # the whole conversation is in this chunk
@@ -173,10 +174,10 @@ def repair_chats(turns: DataFrame) -> DataFrame:
     programming over the automaton's states finds the lowest total. Returns ``conv_id``,
     ``part``, ``n_turns``, ``chat``, ``cost``, ``merged``, ``relabelled`` and ``inserted``.
 
-    Turns are sorted over the cluster and repaired in chunks of 256 rows. A conversation that
-    spans chunks is solved from their cost matrices, which multiply like any step of the
-    program, and yields one row per chunk: its ``chat`` texts in order of ``part`` form the
-    whole. So no conversation has to fit in one task.
+    Turns are sorted over the cluster and repaired in chunks of up to 256 rows. A conversation of up
+    to 256 turns is one chunk and one row. A longer one spans chunks and is solved from their cost
+    matrices, which multiply like any step of the program; it yields one row per chunk, and its
+    ``chat`` texts in order of ``part`` form the whole. So no conversation has to fit in one task.
 
     A NULL or other role fits any at the cost of a change, NULL text is empty, NULL turns come
     first, rows with equal turns follow in order of role and text, and all rows without an id
@@ -186,17 +187,21 @@ def repair_chats(turns: DataFrame) -> DataFrame:
     folder = new_run_dir(spark, "chats")
     ordered = written_in_order(turns.select("conv_id", "turn", "role", "text"),
                                "conv_id", "turn", "role", F.xxhash64("text"))
-    chunked = ordered.withColumn("chunk", F.shiftright(AT, CHUNK_BITS))
-    number = F.lit(3)
-    for i, name in enumerate(ROLES):
-        number = F.when(F.lower(F.trim("role")) == name, i).otherwise(number)
-    pieces = chunked.groupBy("conv_id", "chunk").agg(F.count("*").alias("n"))
-    several = pieces.groupBy("conv_id").agg(F.count("*").alias("chunks")).where("chunks > 1")
-    roles = (chunked.join(several.select(F.col("conv_id").alias("_id")),
-                          F.col("conv_id").eqNullSafe(F.col("_id")), "left_semi")
-             .groupBy("conv_id", "chunk").agg(F.transform(
-                 F.array_sort(F.collect_list(F.struct(AT, number.alias("role")))),
-                 lambda x: x["role"]).alias("roles")))
+    numbered = ordered.withColumn("number", role_number(F.col("role"))).drop("role")
+    place = F.shiftright(AT, CHUNK_BITS)
+    spread = (numbered.groupBy("conv_id", place.alias("chunk")).agg(F.count("*").alias("n"))
+              .groupBy("conv_id").agg(F.count("*").alias("chunks"), F.sum("n").alias("n"))
+              .where("chunks > 1"))
+    spread.select(F.col("conv_id").alias("_id"), (F.col("n") > 1 << CHUNK_BITS).alias("long")
+                  ).write.parquet(f"{folder}/spread")
+    spread = spark.read.parquet(f"{folder}/spread")
+    # Short conversations that cross the border of a chunk come together in one of their own.
+    chunked = (numbered.join(spread, F.col("conv_id").eqNullSafe(F.col("_id"))
+                             & F.col("long").isNotNull(), "left")
+               .withColumn("chunk", F.when(F.coalesce("long", F.lit(True)), place).otherwise(-1)))
+    roles = (chunked.where("long").groupBy("conv_id", "chunk").agg(F.transform(
+                 F.array_sort(F.collect_list(F.struct(AT, "number"))),
+                 lambda x: x["number"]).alias("roles")))
     (roles.transform(map_batches, _summaries, "conv_id long, chunk long, costs array<double>")
      .groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("chunk", "costs")))
                              .alias("chunks"))
@@ -206,7 +211,7 @@ def repair_chats(turns: DataFrame) -> DataFrame:
         F.col("conv_id").alias("_id"), F.col("chunk").alias("_chunk"), "first", "last", "ends",
         "part")
     return (chunked.groupBy("conv_id", "chunk")
-            .agg(F.array_sort(F.collect_list(F.struct(AT, "role", "text"))).alias("turns"))
+            .agg(F.array_sort(F.collect_list(F.struct(AT, "number", "text"))).alias("turns"))
             .join(entries, F.col("conv_id").eqNullSafe(F.col("_id"))
                   & (F.col("chunk") == F.col("_chunk")), "left")
             .select("conv_id", "turns", "first", "last", "ends", "part")

@@ -30,10 +30,11 @@ class DigestIndex:
     def entries(self) -> DataFrame:
         if self.spark.catalog.tableExists(self.table):
             return self.spark.table(self.table)
-        return self.spark.createDataFrame([], "digest binary, keep_id long")
+        return self.spark.createDataFrame([], "digest binary, keep_id long, batch string")
 
-    def append(self, entries: DataFrame) -> None:
-        (entries.select("digest", "keep_id").repartition(self.buckets, "digest")
+    def append(self, entries: DataFrame, batch: str) -> None:
+        (entries.select("digest", "keep_id", F.lit(batch).alias("batch"))
+         .repartition(self.buckets, "digest")
          .write.bucketBy(self.buckets, "digest").sortBy("digest").format("parquet")
          .mode("append").saveAsTable(self.table))
 
@@ -46,30 +47,40 @@ def deduplicate(documents: DataFrame, index: DigestIndex) -> DataFrame:
     then the smallest id, stays; a text that the index already held stays nowhere, and
     ``keep_id`` names the earlier document. Rows that repeat an id and a text share one verdict.
 
-    Texts are read once; what follows works on the stored digests. Groups are counted map-side,
-    so copies that fill a large share of the batch cost one partial row per task, and the join
-    back to the rows is one that adaptive execution splits when a digest is that frequent.
+    Texts are read once; what follows works on the stored digests. A merge join with the index finds
+    the texts that it lacks; their documents are appended, and then the index, which holds every
+    text of the batch, decides on each of them. Groups are counted map-side, so copies that fill a
+    large share of the batch cost one partial row per task, and the join back to the rows is one
+    that adaptive execution splits when a digest is that frequent.
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "digests")
+    batch = folder.rsplit("/", 1)[1]
     documents.select(
         "doc_id", text_digest(F.col("text")).alias("digest"),
         F.coalesce(F.length("text"), F.lit(0)).alias("length"),
     ).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    groups = rows.groupBy("digest").agg(
+    rows.groupBy("digest").agg(
         F.min(F.struct(-F.col("length"), "doc_id")).getField("doc_id").alias("best_id"),
-        F.count("*").alias("group_size"))
-    known = index.entries().select("digest", F.col("keep_id").alias("known_id"))
+        F.count("*").alias("group_size")).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    known = index.entries().select("digest")
     fresh = groups.hint("merge").join(known.hint("merge"), "digest", "left_anti")
-    fresh.select("digest", F.col("best_id").alias("keep_id"), "group_size").write.parquet(
-        f"{folder}/fresh")
-    fresh = spark.read.parquet(f"{folder}/fresh")
-    repeated = groups.join(known, "digest").select(
-        "digest", F.col("known_id").alias("keep_id"), "group_size", F.lit(False).alias("fresh"))
-    verdicts = fresh.withColumn("fresh", F.lit(True)).unionByName(repeated)
-    verdicts.write.parquet(f"{folder}/verdicts")
-    index.append(fresh)
+    fresh.select("digest", F.col("best_id").alias("keep_id")).write.parquet(f"{folder}/fresh")
+    index.append(spark.read.parquet(f"{folder}/fresh"), batch)
+    (groups.hint("merge").join(index.entries().hint("merge"), "digest")
+     .select("digest", "keep_id", "group_size", (F.col("batch") == batch).alias("fresh"))
+     .write.parquet(f"{folder}/verdicts"))
     return (rows.join(spark.read.parquet(f"{folder}/verdicts"), "digest")
             .select("doc_id", "digest", "keep_id", "group_size",
                     (F.col("fresh") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept")))
+
+
+def deduplicate_table(documents: DataFrame) -> DataFrame:
+    """``deduplicate`` for a table that is a corpus of its own: its index is dropped afterwards."""
+    spark = documents.sparkSession
+    table = "digests_" + new_run_dir(spark, "index").rsplit("-", 1)[1]
+    verdicts = deduplicate(documents, DigestIndex(spark, table))
+    spark.sql(f"DROP TABLE {table}")
+    return verdicts

@@ -92,10 +92,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
-    """Which document stands for each text, judged against a new digest index."""
-    table = "digests_" + new_run_dir(spark, "index").rsplit("-", 1)[1]
-    verdicts = exact_dedup.deduplicate(
-        read_table(spark, root, "documents"), exact_dedup.DigestIndex(spark, table))
+    """Which document stands for each text, judged by an index of all texts."""
+    verdicts = exact_dedup.deduplicate_table(read_table(spark, root, "documents"))
     return verdicts.select("doc_id", "keep_id", "group_size", "kept",
                            F.lower(F.hex("digest")).alias("text_sha256"))
 

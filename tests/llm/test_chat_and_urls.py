@@ -10,6 +10,7 @@ import pytest
 from jobmarket.llm import chat, url_filter
 
 rng = random.Random(3)
+NUMBERS = {"system": 0, "user": 1, "assistant": 2}
 TURNS = "conv_id long, turn long, role string, text string"
 
 
@@ -38,7 +39,7 @@ def cheapest(roles):
 @pytest.mark.parametrize("bits", [8, 1])
 def test_repaired_chats(spark, monkeypatch, bits):
     monkeypatch.setattr(chat, "CHUNK_BITS", bits)
-    names = ["system", "user", "assistant", "tool", None, " User "]
+    names = ["system", "user", "assistant", "tool", None, " User ", "user\n", "\tSYSTEM"]
     rows = [(conv, turn, rng.choice(names), rng.choice(["hi", "", None, "é"]) if conv else "t")
             for conv in range(40) for turn in range(rng.randint(1, 9))]
     rows += rows[:3] + [(None, None, "user", "lost"), (77, 0, "system", "alone")]
@@ -56,10 +57,25 @@ def test_repaired_chats(spark, monkeypatch, bits):
         assert sum(row["n_turns"] for row in found) == len(own)
         if len({(r[1]) for r in own}) == len(own):  # else the order of equal turns matters
             assert sum(row["cost"] for row in found) == cheapest(
-                [chat.role_number(r[2]) for r in own])
+                [NUMBERS.get((r[2] or "").strip().lower(), 3) for r in own])
+        if len(own) <= 1 << bits:
+            assert len(found) == 1 and found[0]["part"] == 0
     assert chat.repair_chats(spark.createDataFrame([], TURNS)).count() == 0
 
 
+def test_short_conversations_stay_whole(spark):
+    rows = [(conv, turn, "user", "t") for conv in range(150) for turn in range(7)]
+    rows += [(None, turn, "user\n", "t") for turn in range(256)]
+    rows += [(999, turn, ("user\n", "user")[turn % 2], "t") for turn in range(600)]
+    turns = spark.createDataFrame(rows, TURNS).repartition(7)
+    found = {}
+    for row in chat.repair_chats(turns).collect():
+        found.setdefault(row["conv_id"], []).append(row)
+    assert [conv for conv, parts in found.items() if len(parts) > 1] == [999]
+    assert {sum(r["n_turns"] for r in found[conv]) for conv in range(150)} == {7}
+    assert sum(r["cost"] for r in found[None]) == 255 and sum(r["cost"] for r in found[999]) == 599
+
+
 def test_legal_chat_is_left_alone(spark):
     rows = [(1, 0, "system", "s"), (1, 1, "user", "u"), (1, 2, "assistant", "a")]
     row = chat.repair_chats(spark.createDataFrame(rows, TURNS)).first()

@@ -240,6 +240,16 @@ def test_exact_dedup_and_persistent_index(spark, documents, empty):
     assert exact_dedup.deduplicate(empty, index).count() == 0
 
 
+def test_the_index_decides_on_each_text(spark, monkeypatch):
+    index = exact_dedup.DigestIndex(spark, f"digests_{uuid.uuid4().hex}", buckets=2)
+    append = index.append
+    monkeypatch.setattr(index, "append", lambda entries, batch: append(
+        entries.withColumn("keep_id", F.col("keep_id") + 1), batch))
+    rows = spark.createDataFrame([(1, "a"), (2, "a")], "doc_id long, text string")
+    found = by_id(exact_dedup.deduplicate(rows, index))
+    assert [(found[i]["keep_id"], found[i]["kept"]) for i in (1, 2)] == [(2, False), (2, True)]
+
+
 def plain_fingerprint(text):
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     words = words_of(words)
