@@ -39,10 +39,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each text."""
-    table = "digests_" + new_run_dir(spark, "index").rsplit("-", 1)[1]
-    verdicts = exact_dedup.deduplicate(docs, exact_dedup.DigestIndex(spark, table))
-    return _staying(docs, verdicts.where("kept"))
+    """Keeps one document of each text, the longest as written, then that with the smallest id.
+
+    NULL counts as empty text, and of rows that repeat an id and a text one stays.
+    """
+    return _staying(docs, exact_dedup.deduplicate_table(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
