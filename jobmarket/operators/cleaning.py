@@ -12,8 +12,16 @@ from pyspark.sql import types as T
 
 from jobmarket.functions.labels import conformed_label_columns, label_text
 from jobmarket.operators.dashboard import facet_report
+from jobmarket.operators.labeling import is_real_id
+from jobmarket.operators.load import is_legacy_null
 from jobmarket.operators.tagging import skill_paths, skill_vocabulary
-from jobmarket.schemas import CLOSED_LIST_PATHS, FACETS, LABEL_BODY_SCHEMA, leaf_paths
+from jobmarket.schemas import (
+    CLOSED_LIST_PATHS,
+    FACETS,
+    LABEL_BODY_SCHEMA,
+    STAGING_COLUMNS,
+    leaf_paths,
+)
 
 _SEP = "\u0000"
 
@@ -30,6 +38,11 @@ def trim_space(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
+def lower_spaced(text: Column) -> Column:
+    """Lower case, with every white-space run as one space and none at the ends (Unicode)."""
+    return F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
+
+
 def location_spelling(text: Column) -> Column:
     """Trimmed, inner white-space runs as one space, each word capitalised (Unicode)."""
     return F.initcap(F.regexp_replace(trim_space(text), r"(?U)\s+", " "))
@@ -293,3 +306,50 @@ def skill_pairs_by_role(labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
     order = Window.partitionBy("role_title").orderBy(F.desc("postings"), "skill_a", "skill_b")
     return counts.select("role_title", F.row_number().over(order).alias("rank"), "skill_a",
                          "skill_b", "postings")
+
+
+def regional_skill_demand(labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """How much more or less often each standard skill is asked for in a location than anywhere.
+
+    One row per ``location`` and ``skill`` that a posting has together: ``postings``,
+    ``location_postings``, their quotient ``share``, the skill's ``market_share`` among all
+    postings, and ``ratio``, the first share over the second. A posting counts once however many
+    labels it has. The vocabulary bounds the skills of a posting, and pairs are counted map-side.
+    """
+    labelled = labels.where(F.col("job_id").isNotNull())
+    skills = named_skills(labelled, vocabulary, "job_id").distinct()
+    places = standardize_locations(labelled)
+    in_place = places.groupBy("location").agg(F.count("*").alias("location_postings"))
+    everywhere = labelled.agg(F.count_distinct("job_id")).scalar()
+    market = skills.groupBy("standard").agg((F.count("*") / everywhere).alias("market_share"))
+    share = F.col("postings") / F.col("location_postings")
+    return (places.join(skills, "job_id").groupBy("location", "standard")
+            .agg(F.count("*").alias("postings"))
+            .join(in_place, "location").join(market, "standard")
+            .select("location", F.col("standard").alias("skill"), "postings", "location_postings",
+                    share.alias("share"), "market_share", (share / F.col("market_share")).alias("ratio")))
+
+
+LOWER_CASE_COLUMNS = ["company_name", "employment_type", "experience_level", "workplace_type",
+                      "application_type"]
+
+
+def clean_postings(staging: DataFrame) -> DataFrame:
+    """One row per posting and day, with consistent text and real NULLs.
+
+    Of the stored copies the one with the smallest source_file stays, then the smallest row; a
+    grouped minimum, so copies merge map-side. The texts an old loader wrote for missing values
+    become NULL, titles and locations get their standard form, and names and types lower case. Rows
+    without a usable id are left out.
+    """
+    smallest = F.min(F.struct("source_file", F.struct(*STAGING_COLUMNS).alias("row"))).alias("first")
+    rows = (staging.where(is_real_id(F.col("job_id"))).groupBy("job_id", "ingestionDate").agg(smallest)
+            .select("first.row.*"))
+    spelling = {"job_title": clean_text, "location": location_spelling,
+                **dict.fromkeys(LOWER_CASE_COLUMNS, lower_spaced)}
+
+    def cleaned(name: str) -> Column:
+        value = F.when(~is_legacy_null(F.col(name)), F.col(name))
+        return (F.nullif(spelling[name](value), F.lit("")) if name in spelling else value).alias(name)
+
+    return rows.select("job_id", *(cleaned(name) for name in STAGING_COLUMNS[1:-1]), "ingestionDate")

@@ -9,9 +9,12 @@ large share of all rows) costs one partial row per task instead of a hot shuffle
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobmarket.operators.cleaning import lower_spaced
 from jobmarket.schemas import DEFAULT_SITE
 
 SIGHTING_COLUMNS = ["run_id", "keywords", "location", "page_num", "position", "job_id",
@@ -134,3 +137,26 @@ def captured_pages(sightings: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
         "run_id", "job_id", "page_num", "position",
         current_page_name(F.col("keywords"), F.col("location"), F.col("page_num"),
                           F.col("job_id"), site).alias("source_file"))
+
+
+def search_yield(sightings: DataFrame) -> DataFrame:
+    """Which searches bring postings that no search had found before.
+
+    Per search (``keywords`` and ``location``, ignoring letter case and stray spaces): ``runs``,
+    distinct ``postings`` and ``new_postings``, those whose earliest sighting is this search's; at
+    equal times the smaller search has it. A search that found nothing has 0. Sightings shrink to
+    one row per search and posting map-side, so a promoted posting is no hot key.
+    """
+    cards = sightings.select(
+        lower_spaced(F.col("keywords")).alias("keywords"),
+        lower_spaced(F.col("location")).alias("location"), "run_id", "seen_at",
+        F.nullif("job_id", F.lit("")).alias("job_id"))
+    search = ["keywords", "location"]
+    found = cards.where("job_id is not null").groupBy(*search, "job_id").agg(
+        F.min("seen_at").alias("seen_at"))
+    first = found.groupBy("job_id").agg(F.min(F.struct("seen_at", *search)).alias("first"))
+    counts = [cards.select(*search, "run_id").distinct().select(*search, F.lit("runs").alias("of")),
+              found.select(*search, F.lit("postings").alias("of")),
+              first.select("first.keywords", "first.location", F.lit("new_postings").alias("of"))]
+    return reduce(DataFrame.unionByName, counts).groupBy(*search).agg(*(
+        F.count_if(F.col("of") == name).alias(name) for name in ("runs", "postings", "new_postings")))

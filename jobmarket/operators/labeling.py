@@ -16,10 +16,12 @@ from pyspark.sql import types as T
 from jobmarket.functions.json import (
     duplicate_keys_allowed,
     single_object,
+    strip_bom,
     strip_json_space,
     variant_type,
 )
 from jobmarket.functions.labels import conformed_label_columns, label_text
+from jobmarket.operators.json_records import with_object
 from jobmarket.schemas import LABEL_BODY_SCHEMA, LABEL_STRUCTS, LEGACY_NULL_TEXTS
 
 def has_text(col: Column) -> Column:
@@ -268,3 +270,42 @@ def label_run_summary(staging: DataFrame, labels: DataFrame, responses: DataFram
         "ok", "skipped", "model_errors", "invalid_json", "schema_errors", "calls",
         labelled.alias("labelled"),
     )
+
+
+# --- labels in backup files ------------------------------------------------------------------
+
+def label_backups(records: DataFrame) -> DataFrame:
+    """Exported JSON files (``source_file``, ``json``) judged as label backups: ``job_id`` and
+    ``raw``, the record's text, and ``reason`` where a file is none.
+
+    A backup is one JSON object with a usable id, text or whole number, and at least one label
+    part, in which every label value has the right type. Write the result before filtering by
+    ``reason``, or each use parses the files again.
+    """
+    text = strip_json_space(strip_bom(F.col("json")))
+    parsed = with_object(records)
+    obj = F.col("_obj")
+
+    def type_at(name: str) -> Column:
+        return variant_type(F.try_variant_get(obj, f"$.{name}", "variant"))
+
+    written = F.element_at(F.from_json(text, "map<string,string>"), F.lit("job_id"))
+    is_id = F.when(type_at("job_id") == "STRING", has_text(written) & is_real_id(written)).otherwise(
+        written.rlike("^-?[0-9]+$"))
+    has_part = F.greatest(*(F.coalesce(type_at(name).startswith("OBJECT"), F.lit(False))
+                            for name in LABEL_STRUCTS))
+    reason = (F.when(obj.isNull(), "not_one_object").when(~has_part, "no_label")
+              .when(~_all_types_ok(obj, LABEL_BODY_SCHEMA), "wrong_type")
+              .when(~F.coalesce(is_id, F.lit(False)), "no_job_id"))
+    return parsed.select("source_file", written.alias("job_id"), text.alias("raw"),
+                         reason.alias("reason"))
+
+
+def restored_labels(backups: DataFrame, labels: DataFrame) -> DataFrame:
+    """Conformed labels, with their ``source_file``, of the ids in ``label_backups`` that have none
+    yet; of several backups the one with the smallest file name counts."""
+    first = F.min(F.struct("source_file", "raw")).alias("first")
+    return (backups.where("reason is null").groupBy("job_id").agg(first)
+            .join(labelled_ids(labels), "job_id", "left_anti")
+            .select("job_id", "first.source_file", parsed_label(F.col("first.raw")).alias("_l"))
+            .select(*conformed_label_columns(prefix="_l."), "job_id", "source_file"))

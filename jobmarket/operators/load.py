@@ -12,7 +12,7 @@ Snapshot rows carry ``snapshot_path`` (the file they came from); see
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmarket.schemas import (
@@ -363,3 +363,30 @@ def company_hiring_activity(staging: DataFrame) -> DataFrame:
             F.count_if(F.col("last_date") == newest).cast("bigint").alias("still_open"),
         )
     )
+
+
+def parse_drift(staging: DataFrame, days: int = 7, limit: float = 0.5) -> DataFrame:
+    """Posting fields that are suddenly missing, as when the site changes its pages.
+
+    Per staged day and field: the day's rows, how many lack the field (NULL, blank or a legacy NULL
+    text), their ``share``, and ``usual_share``, that of the ``days`` staged days before. ``alert``
+    tells that the share rose above ``limit``; the first day has nothing to compare with. All fields
+    are counted in one aggregation, so the window sees one row per day and field.
+    """
+    fields = [name for name in POSTING_COLUMNS if name not in ("job_id", "source_file")]
+
+    def is_missing(name: str) -> Column:
+        value = F.col(name)
+        return value.isNull() | ~value.rlike(r"(?U)\S") | is_legacy_null(value)
+
+    counts = staging.groupBy("ingestionDate").agg(
+        F.count("*").alias("row_count"),
+        F.array(*(F.struct(F.lit(name).alias("field"), F.count_if(is_missing(name)).alias("missing"))
+                  for name in fields)).alias("fields"))
+    before = Window.partitionBy("field").orderBy("ingestionDate").rowsBetween(-days, -1)
+    return (counts.select("ingestionDate", "row_count", F.inline("fields"))
+            .withColumn("share", F.col("missing") / F.col("row_count"))
+            .withColumn("usual_share", F.sum("missing").over(before) / F.sum("row_count").over(before))
+            .select("ingestionDate", "field", "row_count", "missing", "share", "usual_share",
+                    F.coalesce((F.col("share") > limit) & (F.col("usual_share") <= limit),
+                               F.lit(False)).alias("alert")))

@@ -8,13 +8,15 @@ JVM around it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.functions import html as html_reader
 from jobmarket.functions.html import LINES, TEXT
 from jobmarket.operators.load import base_name, has_id
-from jobmarket.schemas import POSTING_COLUMNS
+from jobmarket.schemas import POSTING_COLUMNS, STAGING_COLUMNS
 from jobmarket.session import ship_with_tasks
 
 ship_with_tasks(html_reader)
@@ -174,6 +176,26 @@ def postings_by_day(read: DataFrame, keep_without_id: bool = False) -> DataFrame
     return rows.select(*POSTING_COLUMNS, snapshot_day(F.col("path")).alias("snapshot_day"))
 
 
+def corrected_postings(staging: DataFrame, read: DataFrame) -> DataFrame:
+    """Staged rows with the values that their pages give now, from rows of ``extract_job_fields``.
+
+    A row's page has its id, file name and day; of several the smallest path counts. A value that
+    the page lacks stays as stored, and so do rows without a page. ``changed`` marks rows that
+    differ from before.
+    """
+    fields = [name for name in POSTING_COLUMNS if name not in ("job_id", "source_file")]
+    keys = ["job_id", "source_file", "ingestionDate"]
+    pages = (read.where(has_id(F.col("job_id")))
+             .withColumn("ingestionDate", snapshot_day(F.col("path"))).groupBy(*keys)
+             .agg(F.min(F.struct("path", *fields)).alias("page")))
+    current = {name: F.coalesce(F.nullif(F.col(f"page.{name}"), F.lit("")), F.col(name))
+               for name in fields}
+    same = reduce(lambda a, b: a & b, (F.col(n).eqNullSafe(value) for n, value in current.items()))
+    return staging.join(pages, keys, "left").select(
+        *(current.get(name, F.col(name)).alias(name) for name in STAGING_COLUMNS),
+        (~same).alias("changed"))
+
+
 def page_failures(files: DataFrame, read: DataFrame | None = None,
                   keep_without_id: bool = False) -> DataFrame:
     """(path, source_file, reason) for every page file that no daily snapshot holds.

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from jobmarket.operators import cleaning as C
 from jobmarket.operators import dashboard as D
 from jobmarket.operators.labeling import with_text
-from jobmarket.schemas import LABEL_SCHEMA
+from jobmarket.schemas import LABEL_SCHEMA, STAGING_SCHEMA
 from jobmarket.session import new_run_dir
 from jobmarket.sources import tables
+from jobmarket.sources.files import write_staging
 
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
@@ -85,3 +86,16 @@ def match_postings_job(spark: SparkSession, root: str,
     matches = spark.read.parquet(f"{out}/postings")
     C.missing_skills(matches).write.parquet(f"{out}/missing_skills")
     return matches
+
+
+def regional_skill_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Skills by location, against the market as a whole."""
+    return C.regional_skill_demand(tables.job_labels(spark, root),
+                                   tables.label_vocabulary(spark, root))
+
+
+def clean_postings_job(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned postings, written by day to a fresh run folder; returns them as written."""
+    out = f"{new_run_dir(spark, 'clean-postings')}/postings_clean"
+    write_staging(C.clean_postings(tables.staging_postings(spark, root)), out)
+    return spark.read.schema(STAGING_SCHEMA).parquet(out)

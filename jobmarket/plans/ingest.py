@@ -89,6 +89,11 @@ def label_coverage_by_date(spark: SparkSession, root: str) -> DataFrame:
                                     tables.job_labels(spark, root, missing_ok=True))
 
 
+def parse_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per staged day, the posting fields missing more often than before."""
+    return L.parse_drift(tables.staging_postings(spark, root))
+
+
 def reposted_postings(spark: SparkSession, root: str) -> DataFrame:
     return L.reposted_postings(tables.staging_postings(spark, root))
 

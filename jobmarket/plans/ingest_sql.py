@@ -163,3 +163,21 @@ FROM staging_postings WHERE job_id NOT IN ('None', 'nan')
 GROUP BY job_id
 HAVING count(DISTINCT reposted_info) >= 2 OR count(DISTINCT applicant_count) >= 2
 """
+
+PARSE_DRIFT_SQL = r"""
+WITH fields AS (
+    UNPIVOT (SELECT ingestionDate, COLUMNS(* EXCLUDE (job_id, source_file, ingestionDate))
+                    IS NULL OR regexp_full_match(COLUMNS(* EXCLUDE (job_id, source_file, ingestionDate)),
+                                                 '[\s\x{a0}]*|None|nan') AS "\0"
+             FROM staging_postings)
+    ON COLUMNS(* EXCLUDE (ingestionDate)) INTO NAME field VALUE lacking),
+days AS (
+    SELECT ingestionDate, field, count(*) AS row_count, count_if(lacking) AS missing
+    FROM fields GROUP BY ALL),
+usual AS (
+    SELECT *, missing / row_count AS share, sum(missing) OVER w / sum(row_count) OVER w AS usual_share
+    FROM days WINDOW w AS (PARTITION BY field ORDER BY ingestionDate ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT ingestionDate, field, row_count, missing, share, usual_share,
+       coalesce(share > 0.5 AND usual_share <= 0.5, false) AS alert
+FROM usual
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobmarket.functions.labels import label_text
 from jobmarket.operators import evaluation as EV
 from jobmarket.operators import labeling as LB
 from jobmarket.operators import tagging as TG
@@ -258,3 +259,34 @@ def write_label_export(spark: SparkSession, root: str, out_path: str) -> None:
      .select(*LABEL_SCHEMA.fieldNames())
      .write.mode("overwrite").option("ignoreNullFields", "false").option("encoding", "UTF-8")
      .json(out_path))
+
+
+def restore_labels_job(spark: SparkSession, root: str) -> DataFrame:
+    """Labels found only in backup files, written to a fresh run folder; returns them in text form,
+    each with its file."""
+    run_dir = new_run_dir(spark, "restored-labels")
+    run_restore_labels(spark, root, f"{run_dir}/tables", run_dir)
+    return spark.read.parquet(f"{run_dir}/labels").select(
+        "job_id", "source_file", label_text().alias("label"))
+
+
+def run_restore_labels(spark: SparkSession, root: str, out_root: str | None = None,
+                       run_dir: str | None = None) -> dict:
+    """Append the labels that only the backup files of ``root`` hold to the label table under
+    ``out_root`` (default: ``root``, where a second run appends nothing).
+
+    Under ``run_dir`` stay this run's ``labels`` and ``rejects``, the files that are no backups,
+    with the reason. Returns the number of both.
+    """
+    run_dir = run_dir or new_run_dir(spark, "restored-labels")
+    LB.label_backups(tables.json_files(spark, root)).write.parquet(f"{run_dir}/files")
+    files = spark.read.parquet(f"{run_dir}/files")
+    rejects = files.where("reason is not null").select("source_file", "reason")
+    rejects.write.parquet(f"{run_dir}/rejects")
+    LB.restored_labels(files, _labels(spark, root)).write.parquet(f"{run_dir}/labels")
+    restored = spark.read.parquet(f"{run_dir}/labels")
+    counts = {"restored": restored.count(), "rejected": rejects.count()}
+    if counts["restored"]:
+        restored.select(*LABEL_SCHEMA.fieldNames()).write.mode("append").parquet(
+            table_path(out_root or root, "job_labels"))
+    return counts

@@ -10,7 +10,13 @@ from pyspark.sql import types as T
 from jobmarket.operators import crawl as CR
 from jobmarket.operators import pages as P
 from jobmarket.operators.load import date_from_filename
-from jobmarket.schemas import POSTING_COLUMNS, POSTING_SCHEMA, SNAPSHOT_PREFIX, SNAPSHOT_SUFFIX
+from jobmarket.schemas import (
+    POSTING_COLUMNS,
+    POSTING_SCHEMA,
+    SNAPSHOT_PREFIX,
+    SNAPSHOT_SUFFIX,
+    STAGING_SCHEMA,
+)
 from jobmarket.session import new_run_dir
 from jobmarket.sources import tables
 from jobmarket.sources.files import (
@@ -18,6 +24,7 @@ from jobmarket.sources.files import (
     read_snapshots,
     replace_days,
     write_named_tables,
+    write_staging,
 )
 
 ARCHIVE_SCHEMA = ("source_file string, html string, captured_at timestamp, path string, "
@@ -45,6 +52,39 @@ def parse_pages_job(spark: SparkSession, root: str) -> DataFrame:
                        date_from_filename(F.col("snapshot_path")).alias("snapshot_day"))
 
 
+def reparse_postings_job(spark: SparkSession, root: str) -> DataFrame:
+    """The staging table with every posting corrected by its captured page, written by day to a
+    fresh run folder; returns it as written."""
+    out = new_run_dir(spark, "reparsed")
+    read = extract_job_fields(spark, root)
+    write_staging(P.corrected_postings(tables.staging_postings(spark, root), read),
+                  f"{out}/staging_postings")
+    return spark.read.schema(STAGING_SCHEMA).parquet(f"{out}/staging_postings")
+
+
+def run_reparse_postings(spark: SparkSession, files: DataFrame, staging_path: str) -> int:
+    """Correct the staging table at ``staging_path`` by reading the page files again, and return the
+    number of rows that changed.
+
+    Only days with pages are read and only days with changed rows are replaced, so a second run
+    rewrites nothing.
+    """
+    run_dir = new_run_dir(spark, "reparsed")
+    P.extract_job_fields(P.valid_pages(files)).write.parquet(f"{run_dir}/pages")
+    read = spark.read.parquet(f"{run_dir}/pages")
+    captured = read.select(P.snapshot_day(F.col("path")).alias("ingestionDate")).distinct()
+    staging = spark.read.schema(STAGING_SCHEMA).parquet(staging_path).join(
+        captured, "ingestionDate", "left_semi")
+    P.corrected_postings(staging, read).write.parquet(f"{run_dir}/corrected")
+    corrected = spark.read.parquet(f"{run_dir}/corrected")
+    changed = corrected.where("changed").groupBy("ingestionDate").agg(F.count("*").alias("n")).collect()
+    if changed:
+        days = [row.ingestionDate for row in changed]
+        replace_days(corrected.where(F.col("ingestionDate").isin(days)).drop("changed"),
+                     staging_path, "ingestionDate", days, "job_id")
+    return sum(row.n for row in changed)
+
+
 def page_failure_report(spark: SparkSession, root: str) -> DataFrame:
     """Every page file that reaches no daily snapshot, with the reason."""
     return P.page_failures(tables.page_files(spark, root))
@@ -70,6 +110,11 @@ def crawl_summary(spark: SparkSession, root: str) -> DataFrame:
     return CR.crawl_summary(tables.card_sightings(spark, root))
 
 
+def search_yield_report(spark: SparkSession, root: str) -> DataFrame:
+    """Searches by the postings that they were the first to find."""
+    return CR.search_yield(tables.card_sightings(spark, root))
+
+
 def page_file_name(spark: SparkSession, root: str) -> DataFrame:
     return CR.page_file_names(tables.card_sightings(spark, root))
 

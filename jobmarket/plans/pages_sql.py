@@ -109,3 +109,18 @@ SELECT run_id, job_id, page_num, position,
     || '.html' AS source_file
 FROM first
 """
+
+SEARCH_YIELD_SQL = r"""
+WITH cards AS (
+    SELECT trim(regexp_replace(lower(keywords), '\s+', ' ', 'g')) AS keywords,
+           trim(regexp_replace(lower(location), '\s+', ' ', 'g')) AS location,
+           run_id, seen_at, nullif(job_id, '') AS job_id
+    FROM card_sightings),
+firsts AS (
+    SELECT keywords, location FROM cards WHERE job_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY seen_at, keywords, location) = 1)
+SELECT keywords, location, count(DISTINCT run_id) AS runs, count(DISTINCT job_id) AS postings,
+       (SELECT count(*) FROM firsts f
+        WHERE f.keywords = c.keywords AND f.location = c.location) AS new_postings
+FROM cards c GROUP BY keywords, location
+"""

@@ -86,6 +86,8 @@ CASES = [
     (cleaning.clean_labels_job, cleaning_sql.CLEAN_LABELS_JOB_SQL),
     (labeling.conform_labels, labeling_sql.CONFORM_LABELS_SQL),
     (labeling.label_responses_job, labeling_sql.LABEL_RESPONSES_JOB_SQL),
+    (pages.search_yield_report, pages_sql.SEARCH_YIELD_SQL),
+    (ingest.parse_drift_report, ingest_sql.PARSE_DRIFT_SQL),
 ]
 
 
