@@ -113,32 +113,46 @@ def extract_job_id(link: Column) -> Column:
 FIELD_NAMES = [c for c in POSTING_COLUMNS if c not in ("job_id", "source_file")]
 
 
-def _extractor(fields: dict):
+def _extractor(fields: dict, block_bytes: int = 1_000_000):
+    """Reads pages one by one and hands on their values every ``block_bytes`` of markup, so a
+    worker's memory does not follow the number of pages in an Arrow batch."""
     import pyarrow as pa
+    import pyarrow.compute as pc
 
     compile_fields, extract_fields = html_reader.compile_fields, html_reader.extract_fields
     names = [c for c in FIELD_NAMES if c in fields]
 
+    def slices(htmls):
+        """Row numbers in runs of about ``block_bytes`` of markup, one row at least."""
+        start, size = 0, 0
+        for i, length in enumerate(pc.binary_length(htmls).to_pylist()):
+            if size and size + (length or 0) > block_bytes:
+                yield range(start, i)
+                start, size = i, 0
+            size += length or 0
+        yield range(start, len(htmls))
+
     def run(batches):
         compiled = compile_fields(fields)
         for batch in batches:
-            htmls = batch.column("html").to_pylist()
-            cols = {n: [] for n in names}
-            keep = []
-            for i, html in enumerate(htmls):
-                try:
-                    values = extract_fields(html, compiled)
-                except Exception:  # page_failures reports pages that give no row
-                    continue
-                keep.append(i)
+            htmls = batch.column("html")
+            for rows in slices(htmls):
+                cols = {n: [] for n in names}
+                keep = []
+                for i in rows:
+                    try:
+                        values = extract_fields(htmls[i].as_py(), compiled)
+                    except Exception:  # page_failures reports pages that give no row
+                        continue
+                    keep.append(i)
+                    for n in names:
+                        cols[n].append(values.get(n))
+                idx = pa.array(keep, type=pa.int64())
+                out = {"path": batch.column("path").take(idx),
+                       "source_file": batch.column("source_file").take(idx)}
                 for n in names:
-                    cols[n].append(values.get(n))
-            idx = pa.array(keep, type=pa.int64())
-            out = {"path": batch.column("path").take(idx),
-                   "source_file": batch.column("source_file").take(idx)}
-            for n in names:
-                out[n] = pa.array(cols[n], type=pa.string())
-            yield pa.RecordBatch.from_pydict(out)
+                    out[n] = pa.array(cols[n], type=pa.string())
+                yield pa.RecordBatch.from_pydict(out)
 
     schema = ", ".join(["path string", "source_file string"] + [f"{n} string" for n in names])
     return run, schema

@@ -1,6 +1,9 @@
 """Page extraction with the default field map: known fields rendered into the job board's
 layout come back out, also when elements are missing, empty or wrapped in other markup."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +93,20 @@ def test_snapshot_day_from_folder(spark):
                                 ("/landing/job_pages/x/a.html",)], "path string")
     got = [r.d for r in df.select(P.snapshot_day(F.col("path")).alias("d")).collect()]
     assert [str(d) for d in got] == ["2025-05-01", "None"]
+
+
+def test_reading_pages_needs_no_memory_for_the_whole_batch():
+    # Made-up pages with much markup and one field.
+    link = "<div class='job-details-jobs-unified-top-card__job-title'><h1><a href='/jobs/{0}'>{0}</a></h1></div>"
+    htmls = [None, *(f"<html>{link.format(i)}<p>{'x' * 300_000}</p></html>" for i in range(40))]
+    names = [str(i) for i in range(len(htmls))]
+    batch = pa.RecordBatch.from_pydict({"path": names, "source_file": names, "html": htmls})
+    run, _ = P._extractor(P.DEFAULT_FIELDS)
+    tracemalloc.start()
+    try:
+        titles = [title for out in run([batch]) for title in out.column("job_title").to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert titles == [str(i) for i in range(40)]
+    assert peak < 6_000_000  # the batch holds 12 MB of markup
