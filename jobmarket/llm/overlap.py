@@ -19,7 +19,7 @@ from jobmarket.session import new_run_dir
 
 SHINGLE_WORDS = 4
 SIMILARITY = 85  # percent of the union that two documents have to share
-GROUPS = 32  # coordinates of a point
+GROUPS = 256  # coordinates of a point; fewer let texts pass that share much less
 LEAF_ROWS = 64
 BLOCK_ROWS = 10_000  # more members of a page are compared in blocks of about so many
 HASH, COUNT = np.dtype("<u8"), np.dtype("<i4")
@@ -98,38 +98,34 @@ class Slices:
         return np.concatenate(found)
 
 
-def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in blocks(batch, "text"):
-            found = [shingle_set(text, shingle_words)
-                     for text in block.column("text").cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([
-                block.column("doc_id"), pa.array(map(len, found), pa.int64()),
-                pa.array([np.uint64(xxhash.xxh64_intdigest(x.tobytes())).view(np.int64)
-                          if len(x) else None for x in found], pa.int64()),
-                pa.array([np.bincount(x % np.uint64(GROUPS), minlength=GROUPS).astype(
-                    COUNT).tobytes() for x in found], pa.binary()),
-                pa.array([x.tobytes() for x in found], pa.binary())],
-                names=["doc_id", "n_shingles", "node", "point", "hashes"])
+def node_id(hashes: np.ndarray) -> int | None:
+    """The number of a set, the same for equal ones; the empty set has none."""
+    return int(np.uint64(xxhash.xxh64_intdigest(hashes.tobytes())).view(np.int64)) if len(hashes) else None
 
 
-def _keys(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
-    """The keys of each set, of copies that a task meets mostly once."""
+def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int,
+          similarity: int) -> Iterator[pa.RecordBatch]:
+    """Size, node and keys of each text's set; copies that a task meets again mostly have no keys."""
     slices, seen = Slices(similarity), set()
     for batch in batches:
-        for block in blocks(batch, "hashes"):
-            keys, nodes = [np.zeros(0, HASH)], []
-            for node, hashes in zip(*(block.column(x).to_pylist() for x in ("node", "hashes"))):
-                if node is not None and node not in seen:
-                    seen.add(node)
-                    keys.append(slices.keys(np.frombuffer(hashes, HASH)))
-                    nodes.append(node)
+        for block in blocks(batch, "text"):
+            sizes, nodes, keys = [], [], [np.zeros(0, HASH)]
+            for text in block.column("text").cast(pa.binary()):
+                hashes = shingle_set(text.as_py(), shingle_words)
+                node = node_id(hashes)
+                sizes.append(len(hashes))
+                nodes.append(node)
+                keys.append(keys[0] if node is None or node in seen else slices.keys(hashes))
+                seen.add(node)
             if len(seen) > 1_000_000:
                 seen.clear()
+            ends = np.cumsum(list(map(len, keys)))
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate(keys).view(np.int64)),
-                pa.array(np.repeat(np.array(nodes, np.int64), list(map(len, keys[1:]))))],
-                names=["key", "node"])
+                block.column("doc_id"), block.column("row"), pa.array(sizes, pa.int64()),
+                pa.array(nodes, pa.int64()),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                         pa.array(np.concatenate(keys).view(np.int64)))],
+                names=["doc_id", "row", "n_shingles", "node", "keys"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,11 +148,27 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["key", "node"])
 
 
-def _marked(batches: Iterator[pa.RecordBatch], marks) -> Iterator[pa.RecordBatch]:
-    """The rows in use and few others, so that a join need not move all whole sets."""
-    marked = np.unpackbits(marks.value).astype(bool)
+def _marked(batches: Iterator[pa.RecordBatch], marks, shingle_words: int) -> Iterator[pa.RecordBatch]:
+    """The whole sets of the rows in use and few others, repeated rows of a task mostly once."""
+    marked, seen = np.unpackbits(marks.value).astype(bool), set()
     for batch in batches:
-        yield batch.filter(pa.array(marked[batch.column("row").to_numpy() % MARKS]))
+        used = batch.filter(pa.array(marked[batch.column("row").to_numpy() % MARKS]))
+        for block in blocks(used, "text"):
+            ids, found = [], []
+            for row, text in zip(block.column("row").to_pylist(),
+                                 block.column("text").cast(pa.binary())):
+                if row not in seen:
+                    seen.add(row)
+                    ids.append(row)
+                    found.append(shingle_set(text.as_py(), shingle_words))
+            if len(seen) > 1_000_000:
+                seen.clear()
+            yield pa.RecordBatch.from_arrays([
+                pa.array(ids, pa.int64()), pa.array(map(node_id, found), pa.int64()),
+                pa.array([np.bincount(x % np.uint64(GROUPS), minlength=GROUPS).astype(
+                    COUNT).tobytes() for x in found], pa.binary()),
+                pa.array([x.tobytes() for x in found], pa.binary())],
+                names=["row", "node", "point", "hashes"])
 
 
 class CountTree:
@@ -168,7 +180,9 @@ class CountTree:
     """
 
     def __init__(self, points: np.ndarray, similarity: int = SIMILARITY):
-        self.points, self.sizes = points, points.sum(axis=1)
+        self.sizes = points.sum(axis=1, dtype=np.int64)
+        # No sum of minima exceeds the largest size, and short numbers add up several times faster.
+        self.points = points.astype(np.min_scalar_type(self.sizes.max(initial=0)))
         self.similarity = similarity
         self.root = self._page(np.arange(len(points)))
 
@@ -184,6 +198,10 @@ class CountTree:
                                              self._page(rows[order[half:]]))
         return top, smallest, rows, ()
 
+    def _shared(self, points: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The most that sets with these counts can share."""
+        return np.minimum(points, others).sum(axis=-1, dtype=self.points.dtype).astype(np.int64)
+
     def enough(self, overlap, sizes):
         """Whether two sets whose sizes add up to ``sizes`` link if they share ``overlap``."""
         return (100 + self.similarity) * overlap >= self.similarity * sizes
@@ -193,12 +211,12 @@ class CountTree:
         found, todo = [], [(self.root, asking)]
         while todo:
             (top, smallest, rows, pages), asking = todo.pop()
-            bound = np.minimum(self.points[asking], top).sum(axis=1)
+            bound = self._shared(self.points[asking], top)
             asking = asking[self.enough(bound, self.sizes[asking] + smallest)]
             if len(asking):
                 todo.extend((page, asking) for page in pages)
                 if rows is not None:
-                    shared = np.minimum(self.points[asking][:, None], self.points[rows]).sum(axis=2)
+                    shared = self._shared(self.points[asking][:, None], self.points[rows])
                     one, other = np.nonzero(self.enough(
                         shared, self.sizes[asking][:, None] + self.sizes[rows]))
                     found.append((asking[one], rows[other]))
@@ -245,14 +263,15 @@ def _candidates(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[
             members = batch.column("members")[row].values
             nodes = members.field("node").to_numpy()
             points = np.frombuffer(b"".join(members.field("point").to_pylist()), COUNT)
-            tree = CountTree(points.reshape(-1, GROUPS).astype(np.int64), similarity)
+            tree = CountTree(points.reshape(-1, GROUPS), similarity)
             labels = members.field("label")
             pairs = (first_pairs(tree) if labels.null_count
                      else pairs_between(tree, labels.to_numpy()))
             found.append(nodes[pairs])
-        ends = np.concatenate(found)
+        # Sets that are alike meet in many pages.
+        ends = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ends.min(axis=1)), pa.array(ends.max(axis=1))], names=["a", "b"])
+            [pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
 
 
 def _links(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
@@ -284,7 +303,8 @@ def overlap_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     that are still in different groups.  A page with very many members is compared block by block.
 
     NULL texts and texts without a word have no shingle and link with nothing. A NULL id counts
-    only where its whole group has no other. Sets are held as 64-bit hashes.
+    only where its whole group has no other. Sets are held as 64-bit hashes. ``documents`` is read
+    twice: whole sets are stored only for texts that share a page with another.
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "overlap")
@@ -293,14 +313,13 @@ def overlap_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    rows = stored(documents.select("doc_id", "text").transform(
-        map_batches, partial(_sets, shingle_words=shingle_words),
-        "doc_id long, n_shingles long, node long, point binary, hashes binary")
-        .withColumn("row", F.monotonically_increasing_id()), "sets")
-    keys = rows.select("node", "hashes").transform(
-        map_batches, partial(_keys, similarity=similarity), "key long, node long")
-    shared = stored(keys.repartition("key").sortWithinPartitions("key", "node").transform(
-        map_batches, _shared, "key long, node long"), "shared")
+    texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    rows = stored(texts.transform(
+        map_batches, partial(_sets, shingle_words=shingle_words, similarity=similarity),
+        "doc_id long, row long, n_shingles long, node long, keys array<long>"), "sets")
+    shared = stored(rows.select(F.explode("keys").alias("key"), "node").repartition("key")
+                    .sortWithinPartitions("key", "node").transform(
+                        map_batches, _shared, "key long, node long"), "shared")
     pages = (in_blocks(shared.select(F.col("key").alias("leaf"), F.col("node").alias("fp")), block_rows)
              .groupBy("leaf", "low", "high").agg(F.array_sort(F.collect_set("fp")).alias("nodes"))
              .where(F.size("nodes") > 1).select("nodes").distinct())
@@ -311,8 +330,9 @@ def overlap_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     marked = np.zeros(MARKS, dtype=bool)
     marked[first.select(F.pmod("row", F.lit(MARKS)).alias("mark")).distinct().toPandas()["mark"]] = True
     marks = spark.sparkContext.broadcast(np.packbits(marked))
-    nodes = stored(rows.select("row", "node", "point", "hashes").transform(
-        map_batches, partial(_marked, marks=marks), "row long, node long, point binary, hashes binary")
+    nodes = stored(texts.select("text", "row").transform(
+        map_batches, partial(_marked, marks=marks, shingle_words=shingle_words),
+        "row long, node long, point binary, hashes binary")
         .join(first, ["row", "node"], "left_semi"), "nodes")
 
     def compared(members: DataFrame, name: str, known: DataFrame | None = None) -> DataFrame:
@@ -323,12 +343,14 @@ def overlap_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
             map_batches, partial(_candidates, similarity=similarity), "a long, b long").distinct()
         if known is not None:
             pairs = pairs.join(known, ["a", "b"], "left_anti")
-        sets = nodes.select("node", "hashes")
+        pairs = stored(pairs.where("a != b"), f"{name}-pairs")
+        # Only sets of a pair move, each to its pairs.
+        ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node")).join(
+            nodes.select("node", "hashes"), "node")
         return stored(
-            stored(pairs, f"{name}-pairs")
-            .join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("left")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("hashes").alias("right")), "b")
-            .select("a", "b", "left", "right")
+            ends.groupBy("a", "b").agg(
+                F.first(F.when(F.col("node") == F.col("a"), F.col("hashes")), True).alias("left"),
+                F.first(F.when(F.col("node") == F.col("b"), F.col("hashes")), True).alias("right"))
             .transform(map_batches, partial(_links, similarity=similarity),
                        "a long, b long, linked boolean"), name)
 

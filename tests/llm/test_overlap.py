@@ -95,3 +95,14 @@ def test_empty_table(spark):
     rows = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     assert overlap.overlap_groups(rows.limit(0)).count() == 0
     assert overlap.overlap_groups(rows).collect() == [(1, 1, 1)]
+
+
+def test_texts_that_share_a_passage_are_not_compared():
+    rng = np.random.default_rng(3)
+    passage = rng.integers(0, 2**63, 240, dtype=np.uint64)
+    sets = [np.concatenate([passage, rng.integers(0, 2**63, 160, dtype=np.uint64)]) for _ in range(100)]
+    groups = np.uint64(overlap.GROUPS)
+    tree = overlap.CountTree(np.stack([
+        np.bincount((x % groups).astype(np.int64), minlength=overlap.GROUPS) for x in sets]))
+    assert len(overlap.first_pairs(tree)) == 0
+    assert len(overlap.pairs_between(tree, np.arange(100))) == 0
