@@ -8,6 +8,8 @@ digit, objects and lists as compact JSON. So no key and no value is rounded, wid
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,14 +52,40 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return with_object(records).where(F.col("_obj").isNull()).select("source_file", "json")
 
 
+def _fraction_reader():
+    @F.udf("map<string,string>")
+    def fractions(text):
+        """The numbers with a point or an exponent among an object's values, as written."""
+        class Written(str):
+            pass
+
+        if text is None:
+            return None
+        try:
+            values = json.loads(text, parse_float=Written, parse_int=len, strict=False)
+        except (ValueError, RecursionError):  # these keep the text that Spark gives
+            return None
+        return {key: str(value) for key, value in values.items() if isinstance(value, Written)}
+
+    return fractions
+
+
 def accepted_records(records: DataFrame) -> DataFrame:
     """(source_file, values, types) of each accepted file: the text of every value by key, as
-    written, and the name of its type."""
+    written, and the name of its type. Spark's readers turn 1.10 into 1.1, so Python reads the
+    objects that hold such numbers once more."""
     text = strip_json_space(strip_bom(F.col("json")))
     types = F.transform_values(F.from_json(text, "map<string,variant>"), lambda _, v: F.coalesce(
         F.substring_index(F.schema_of_variant(v), "<", 1), F.lit("VOID")))
-    return with_object(records).where(F.col("_obj").isNotNull()).select(
-        "source_file", F.from_json(text, "map<string,string>").alias("values"), types.alias("types"))
+    fractional = F.exists(F.map_values("types"), lambda t: t.rlike("^(DECIMAL|DOUBLE|FLOAT)"))
+    return (
+        with_object(records).where(F.col("_obj").isNotNull())
+        .select("source_file", text.alias("text"), F.from_json(text, "map<string,string>").alias("values"),
+                types.alias("types"))
+        .withColumn("written", _fraction_reader()(F.when(fractional, F.col("text"))))
+        .select("source_file", F.transform_values("values", lambda key, value: F.coalesce(
+            F.element_at("written", key), value)).alias("values"), "types")
+    )
 
 
 def record_columns(accepted: DataFrame) -> list[tuple[str, str]]:
